@@ -1,0 +1,81 @@
+"""Stored tables that survive interrupted writes.
+
+A ``StoredTable`` keeps numbered Parquet versions under one folder
+(``v=00000001``, ``v=00000002``, ...). Spark's file committer writes a
+``_SUCCESS`` marker only after every task has committed, so a version
+without the marker is an interrupted write: readers skip it and the next
+write simply takes a new number. Readers always see the highest committed
+version, which makes "compute the new table from the current one, then
+write it" safe to stop at any point and to run again.
+
+Writing a version number that is already committed is a no-op, so a
+streaming micro-batch that is replayed after a failure (same batch id)
+cannot apply twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_PREFIX = "v="
+_MARKER = "_SUCCESS"
+
+
+class StoredTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return hadoop_path.getFileSystem(conf), hadoop_path
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/{_PREFIX}{version:08d}"
+
+    def is_committed(self, version: int) -> bool:
+        fs, marker = self._fs_path(f"{self.version_path(version)}/{_MARKER}")
+        return bool(fs.exists(marker))
+
+    def committed_versions(self) -> list[int]:
+        fs, root = self._fs_path(self.path)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_PREFIX):
+                version = int(name[len(_PREFIX):])
+                if self.is_committed(version):
+                    found.append(version)
+        return sorted(found)
+
+    def current_version(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
+
+    def read(self) -> DataFrame:
+        """The current committed version, or an empty table before any write."""
+        version = self.current_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
+
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        """Commit ``df`` as ``version`` (default: one past the current).
+
+        Returns the version number. An already committed version is left as
+        it is, which makes replays idempotent.
+        """
+        if version is None:
+            current = self.current_version()
+            version = 1 if current is None else current + 1
+        if not self.is_committed(version):
+            df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+                self.version_path(version)
+            )
+        return version
