@@ -21,6 +21,7 @@ GROWTH_FIT_SCHEMA = (
     "entity string, points bigint, first_date date, last_confirmed bigint, "
     "capacity double, growth_rate double, midpoint_date date, rmse double, r_squared double"
 )
+GROWTH_FIT_COLUMNS = [c.split()[0] for c in GROWTH_FIT_SCHEMA.split(", ")]
 
 
 def _logistic_sse(t: np.ndarray, y: np.ndarray, rates: np.ndarray, mids: np.ndarray):
@@ -91,9 +92,6 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-GROWTH_FIT_COLUMNS = [c.split()[0] for c in GROWTH_FIT_SCHEMA.split(", ")]
-
-
 def growth_curve_fit(panel: DataFrame) -> DataFrame:
     """A logistic curve ``K / (1 + exp(-r (t - m)))`` fitted to each place's cumulative cases.
 
@@ -103,7 +101,13 @@ def growth_curve_fit(panel: DataFrame) -> DataFrame:
     rate or midpoint.
     """
     series = panel.select("entity", "date", "confirmed").where(F.col("confirmed").isNotNull())
-    return series.groupBy("entity").applyInPandas(_fit_group, GROWTH_FIT_SCHEMA)
+    # The fits are CPU-bound Python work on small inputs: spread places over
+    # a fixed number of partitions (adaptive execution would otherwise merge
+    # the small shuffle into one task). The grouped map reuses this
+    # partitioning, so it adds no shuffle of its own.
+    partitions = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = series.repartition(partitions, "entity")
+    return spread.groupBy("entity").applyInPandas(_fit_group, GROWTH_FIT_SCHEMA)
 
 
 def case_forecast(panel: DataFrame, horizon: int = 7, window_days: int = 14) -> DataFrame:

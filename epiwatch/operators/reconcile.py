@@ -92,19 +92,23 @@ def name_match_candidates(snapshot: DataFrame, census: DataFrame) -> DataFrame:
 
     Only the unmatched names (a small fraction of places) pass through the
     vectorised folding UDF; Spark's ``lower`` is not full case folding
-    (``ß`` stays ``ß``), hence the Python step. The pairing is an equi-join
-    on the folded form.
+    (``ß`` stays ``ß``), hence the Python step. The pairing is a null-safe
+    equi-join on the folded form: a plain equality would let the optimizer
+    infer ``normalised IS NOT NULL`` and push that UDF call below the
+    grouping, onto every scanned row. A NULL name cannot be unmatched on
+    both sides (both copies would group together), so null-safety pairs
+    nothing extra.
     """
     unmatched = unmatched_entities(snapshot, census).withColumn(
         "normalised", casefold_trim(F.col("entity"))
     )
     snap = unmatched.where(F.col("side") == "snapshot_only").select(
-        F.col("entity").alias("snapshot_entity"), "normalised"
+        F.col("entity").alias("snapshot_entity"), F.col("normalised").alias("snap_key")
     )
     cens = unmatched.where(F.col("side") == "census_only").select(
-        F.col("entity").alias("census_entity"), "normalised"
+        F.col("entity").alias("census_entity"), F.col("normalised").alias("normalised")
     )
-    return snap.join(cens, "normalised", "inner").select(
+    return snap.join(cens, snap["snap_key"].eqNullSafe(cens["normalised"]), "inner").select(
         "snapshot_entity", "census_entity", "normalised"
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiwatch.functions.rates import per_100_rounded
@@ -30,28 +30,27 @@ LEFT JOIN clean_panel w ON w.entity = l.entity AND w.date = l.date - INTERVAL 7
 def build_latest_snapshot(panel: DataFrame) -> DataFrame:
     """One row per place from its latest day, with ratios and the weekly change.
 
-    The latest row per place is a grouped max (one small shuffle of one
-    candidate per place and partition); last week's count is an equi-join
-    of those rows back to the panel on (place, date - 7), which the panel
-    side can serve from the partitioning its cleaning step already built.
+    One pass over the cleaned panel: a window per place (ordered by day)
+    gives both the place's last day and the count exactly 7 calendar days
+    before each row, and only the last-day rows are kept. A place holds one
+    row per day, so a window partition is bounded by the calendar length.
     """
-    rest = ["date", *SNAPSHOT_COUNTS, "region"]
+    by_day = Window.partitionBy("entity").orderBy(F.unix_date("date"))
+    whole = by_day.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    week_before = by_day.rangeBetween(-7, -7)
     latest = (
-        panel.groupBy("entity")
-        .agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_l"))
-        .select("entity", *[F.col(f"_l.{c}").alias(c) for c in rest])
+        panel.select(
+            "entity",
+            "date",
+            *SNAPSHOT_COUNTS,
+            "region",
+            F.max("date").over(whole).alias("_last_date"),
+            F.max("confirmed").over(week_before).alias("confirmed_last_week"),
+        )
+        .where(F.col("date") == F.col("_last_date"))
     )
-    week_ago = panel.select(
-        F.col("entity").alias("_entity"),
-        F.col("date").alias("_date"),
-        F.col("confirmed").alias("confirmed_last_week"),
-    )
-    on_week_ago = (F.col("entity") == F.col("_entity")) & (
-        F.date_sub(F.col("date"), 7) == F.col("_date")
-    )
-    joined = latest.join(week_ago, on_week_ago, "left")
     week_change = F.col("confirmed") - F.col("confirmed_last_week")
-    return joined.select(
+    return latest.select(
         "entity",
         *SNAPSHOT_COUNTS,
         per_100_rounded("deaths", "confirmed").alias("deaths_per_100_cases"),
