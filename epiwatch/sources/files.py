@@ -32,7 +32,8 @@ def scan_csv(
     With ``schema``, columns bind by header name (not by position): every
     field is read as text and cast to the declared type, so a missing column
     raises and a malformed value fails the cast under ANSI mode. ``inf`` and
-    ``Infinity`` both parse as +Infinity. Without ``schema`` types are
+    ``Infinity`` both parse as +Infinity, and an empty string stays apart
+    from NULL. Without ``schema`` types are
     inferred, which costs an extra pass over the data.
     """
     reader = (
@@ -44,7 +45,9 @@ def scan_csv(
     )
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    raw = reader.option("inferSchema", "false").csv(path)
+    # An unquoted empty field is NULL and a quoted one ("") the empty string,
+    # as the writer produces them; the default would read both as NULL.
+    raw = reader.option("inferSchema", "false").option("nullValue", "\u0000").csv(path)
     present = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:

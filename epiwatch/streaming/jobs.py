@@ -12,8 +12,11 @@ State is kept where Spark keeps it best:
 
 * per-key "best row" upserts merge each batch into the stored table (the
   stored table is the state, one row per key);
-* grouped running aggregates use Spark's state store, with watermarks on
-  the report day bounding how long a group stays open.
+* additive partials (rows, maxima per county and week) are added into the
+  stored table, so arrival order does not matter;
+* running aggregates over a bounded horizon (on-time province reports) use
+  Spark's state store, with a watermark on the report day bounding how
+  long a day's group and its duplicate filter stay open.
 """
 
 from __future__ import annotations
@@ -28,14 +31,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from epiwatch.functions.names import standard_name
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, with_ctes
-from epiwatch.operators.summaries import REGION_SUMMARY_SQL, WEEK_ORIGIN, region_summary
+from epiwatch.operators.summaries import REGION_SUMMARY_SQL, WEEK_ORIGIN, region_summary, week_start
 from epiwatch.plans.stages import merge_into_panel, panel_store
 from epiwatch.session import new_work_dir
 from epiwatch.sources.tables import StoredTable
 from epiwatch.streaming.sources import stream_source
 
-# How far behind the newest report day a row may arrive and still count.
-DEFAULT_DELAY = "31 days"
+# How far behind the newest report day a province row may arrive and still
+# count: reports are published up to about a month after their day.
+DEFAULT_DELAY = "45 days"
 
 REGION_TOTALS_SCHEMA = "region string, total_cases bigint, total_deaths bigint, total_recovered bigint"
 LATEST_SCHEMA = "entity string, latest_date date, confirmed bigint, deaths bigint, recovered bigint"
@@ -234,38 +238,37 @@ def stream_state_weekly_counts(
     work_dir: str | None = None,
     stream: DataFrame | None = None,
     origin: dt.date = WEEK_ORIGIN,
-    delay: str = DEFAULT_DELAY,
 ) -> DataFrame:
     """County reports per state in 7-day windows starting at ``origin``.
 
-    The state store keeps one small aggregate per (state, window, county):
-    rows and the greatest confirmed count. Distinct counties per window are
-    then the number of such keys, so no distinct aggregate (unsupported in
-    streaming) and no per-window set of ids is needed. The watermark closes
-    a window ``delay`` after newer days arrive.
+    Each micro-batch is reduced to one partial per (state, window, county):
+    its rows and greatest confirmed count. The partials are added into a
+    stored table (exactly once per batch id), and the windows are read from
+    it: rows summed, counties counted as keys, maxima combined. Distinct
+    counts need no per-window set of ids, and since the partials are stored
+    rather than held in the state store until a watermark, a report arriving
+    in any order, however late, still lands in its window.
     """
     work = work_dir or new_work_dir(spark, "stream_state_weekly_counts")
     store = _store(spark, f"{work}/county_weeks", COUNTY_WEEK_SCHEMA)
     rows = stream if stream is not None else stream_source(spark, folder, "county_daily")
-    offset = (origin - dt.date(1970, 1, 1)).days % 7
-    per_county = (
-        rows.withColumn("report_day", _report_day())
-        .withWatermark("report_day", delay)
-        .groupBy("state", F.window("report_day", "7 days", startTime=f"{offset} days"), "uid")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.max("confirmed").alias("max_confirmed"))
-    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(
-            "state",
-            F.to_date(F.col("window.start")).alias("window_start"),
-            "uid",
-            "row_count",
-            "max_confirmed",
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if store.is_committed(version):
+            return
+        partial = batch.groupBy("state", week_start("date", origin).alias("window_start"), "uid").agg(
+            F.count(F.lit(1)).alias("row_count"), F.max("confirmed").alias("max_confirmed")
+        )
+        merged = (
+            store.read()
+            .unionByName(partial)
+            .groupBy("state", "window_start", "uid")
+            .agg(F.sum("row_count").alias("row_count"), F.max("max_confirmed").alias("max_confirmed"))
         )
-        replace_rows(store, updates, ["state", "window_start", "uid"], batch_id + 1)
+        store.write(merged, version)
 
-    run_available(per_county.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
+    run_available(rows.writeStream.foreachBatch(add_batch), f"{work}/checkpoint")
     return (
         store.read()
         .groupBy("state", "window_start")
