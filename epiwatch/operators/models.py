@@ -12,8 +12,11 @@ grouped aggregate.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,10 @@ GROWTH_FIT_SCHEMA = (
 )
 GROWTH_FIT_COLUMNS = [c.split()[0] for c in GROWTH_FIT_SCHEMA.split(", ")]
 
+# The Python functions this module runs inside tasks are shipped to the
+# executors by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _logistic_sse(t: np.ndarray, y: np.ndarray, rates: np.ndarray, mids: np.ndarray):
     """Best capacity and squared error of K / (1 + exp(-r (t - m))) on a grid.

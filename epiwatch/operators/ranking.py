@@ -118,6 +118,17 @@ def top_k(
     return df.orderBy(primary, *[F.col(c).asc() for c in tie_break]).limit(k)
 
 
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given (otherwise any ``n`` rows).
+
+    For display only; with ``order_by`` it is a top-k and plans without a
+    full sort.
+    """
+    if order_by:
+        df = df.orderBy(*order_by)
+    return df.limit(n)
+
+
 def top_confirmed(snapshot: DataFrame, k: int = 10) -> DataFrame:
     """``(entity, confirmed)`` of the ``k`` largest, largest first."""
     return top_k(snapshot.select("entity", "confirmed"), "confirmed", k)

@@ -8,7 +8,10 @@ of a full outer join that shuffles both sides and cannot broadcast.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -25,6 +28,10 @@ FROM clean_snapshot s JOIN clean_census c ON s.entity = c.entity""",
 
 LARGE_MISMATCHES_SQL = f"SELECT * FROM ({RECONCILE_SQL}) WHERE confirmed_diff > 10000"
 
+# The Python functions this module runs inside tasks are shipped to the
+# executors by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 UNMATCHED_ENTITIES_SQL = with_ctes(
     CLEAN_SNAPSHOT_CTE,
     body="""SELECT entity, 'snapshot_only' AS side FROM clean_snapshot

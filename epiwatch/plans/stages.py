@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from epiwatch.operators import cleaning, metrics, ranking, summaries, timeseries
+from epiwatch.operators import cleaning, metrics, profile, ranking, summaries, timeseries
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, CLEAN_SNAPSHOT_CTE, with_ctes
 from epiwatch.plans import reports
 from epiwatch.session import new_work_dir
@@ -92,16 +92,9 @@ def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return out_dir.rstrip("/") if out_dir else new_work_dir(spark, purpose)
 
 
-def _count_rows(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count"
-    )
-
-
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each raw source as stored; an empty source gives 0."""
-    counts = [_count_rows(spark, n, read_source(spark, folder, n)) for n in SOURCE_NAMES]
-    return reduce(DataFrame.unionByName, counts)
+    return profile.row_counts({n: read_source(spark, folder, n) for n in SOURCE_NAMES})
 
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,14 +102,8 @@ def schema_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Built from the Parquet footers only; no row data is read.
     """
-    rows = []
-    for name in SOURCE_NAMES:
-        stored = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-        for position, field in enumerate(stored.fields, start=1):
-            rows.append((name, field.name, position, field.dataType.simpleString()))
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, position int, data_type string"
-    )
+    stored = {n: spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in SOURCE_NAMES}
+    return profile.schema_report(spark, stored)
 
 
 def ingest_sources(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -128,12 +115,11 @@ def ingest_sources(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     out = _out(spark, out_dir, "ingest")
     sources = {name: read_source(spark, folder, name) for name in SOURCE_NAMES}
-    counts = []
+    stored = {}
     for name, df in sources.items():
         path = write_parquet(df, f"{out}/{name}")
-        stored = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-        counts.append(_count_rows(spark, name, stored))
-    return reduce(DataFrame.unionByName, counts)
+        stored[name] = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+    return profile.row_counts(stored)
 
 
 def clean_sources(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -178,17 +164,28 @@ def mortality_report_export(spark: SparkSession, folder: str, out_dir: str | Non
 
 
 def final_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The closing stage: severity and region exports, then five headline answers.
+    """The closing stage over a data folder; see ``run_report``."""
+    out = _out(spark, out_dir, "final_report")
+    return run_report(
+        spark,
+        reports.cleaned_snapshot(spark, folder),
+        reports.cleaned_panel(spark, folder),
+        reports.world(spark, folder),
+        out,
+    )
+
 
-    Each answer is a scalar subquery, so the result always has exactly five
+def run_report(
+    spark: SparkSession, snapshot: DataFrame, panel: DataFrame, daily: DataFrame, out_dir: str
+) -> DataFrame:
+    """Export severity classes (Parquet) and regional totals (CSV), then five headline answers.
+
+    Takes the cleaned snapshot and panel and the world series. Each answer
+    is a scalar subquery, so the result always has exactly five
     ``(insight, answer)`` rows (an empty source gives a NULL answer).
     """
-    out = _out(spark, out_dir, "final_report")
-    severity_export(spark, folder, f"{out}/severity_export")
-    region_summary_export(spark, folder, f"{out}/region_summary_export")
-    snapshot = reports.cleaned_snapshot(spark, folder)
-    panel = reports.cleaned_panel(spark, folder)
-    daily = reports.world(spark, folder)
+    write_parquet(metrics.with_severity(snapshot), f"{out_dir}/severity_export/severity")
+    write_csv(summaries.region_summary(panel), f"{out_dir}/region_summary_export/region_summary")
     answers = [
         ("Highest Death Rate", ranking.highest_death_rate(snapshot).select("entity")),
         ("Fastest Recovering Region", ranking.most_recovered_region(panel).select("region")),
