@@ -27,7 +27,7 @@ from epiwatch.sources.schemas import (
     SOURCE_NAMES,
     SOURCE_SCHEMAS,
 )
-from epiwatch.sources.tables import StoredTable
+from epiwatch.sources.tables import StoredTable, month_partition
 
 
 def _with_field(schema: StructType, name: str, dtype) -> StructType:
@@ -213,18 +213,21 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str, out_dir: str | Non
 def merge_into_panel(store: StoredTable, batch: DataFrame, version: int | None = None) -> int:
     """Merge raw panel rows into a stored cleaned panel by (place, day).
 
-    The batch is renamed, combined with the stored rows and reduced with the
-    panel's preference rule, then committed as a new version. Rerunning a
-    batch, splitting it, or resuming after an interrupted write gives the
-    same table, since the rule keeps the greatest row per key.
+    Only the months the batch touches are read and rewritten: their stored
+    rows and the batch are renamed, reduced with the panel's preference rule
+    and committed as a new version holding those months. Rerunning a batch,
+    splitting it, or resuming after an interrupted write gives the same
+    table, since the rule keeps the greatest row per key.
     """
     if version is not None and store.is_committed(version):
         return version
-    merged = cleaning.clean_panel(store.read().unionByName(batch.select(*COUNTRY_DAILY.fieldNames())))
-    return store.write(merged, version)
+    rows = batch.select(*COUNTRY_DAILY.fieldNames())
+    as_of = None if version is None else version - 1
+    touched = store.partitions_of(rows) if store.partition else None
+    current = store.read(touched, as_of=as_of)
+    return store.write(cleaning.clean_panel(current.unionByName(rows)), version)
 
 
 def panel_store(spark: SparkSession, path: str) -> StoredTable:
-    """The stored cleaned panel at ``path``."""
-    return StoredTable(spark, path, COUNTRY_DAILY)
-
+    """The stored cleaned panel at ``path``, partitioned by month of the report day."""
+    return StoredTable(spark, path, COUNTRY_DAILY, month_partition("date"))

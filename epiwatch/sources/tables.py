@@ -4,29 +4,49 @@ A ``StoredTable`` keeps numbered Parquet versions under one folder
 (``v=00000001``, ``v=00000002``, ...). Spark's file committer writes a
 ``_SUCCESS`` marker only after every task has committed, so a version
 without the marker is an interrupted write: readers skip it and the next
-write simply takes a new number. Readers always see the highest committed
-version, which makes "compute the new table from the current one, then
-write it" safe to stop at any point and to run again.
+write simply takes a new number. Readers see the committed versions only,
+which makes "compute the new rows from the current ones, then write them"
+safe to stop at any point and to run again.
 
 Writing a version number that is already committed is a no-op, so a
 streaming micro-batch that is replayed after a failure (same batch id)
 cannot apply twice.
+
+A table may be partitioned by a derived column (for example the month of
+a date). A version then holds only the partitions it rewrote, and a reader
+takes each partition from the latest committed version that holds it: a
+merge touching two months rewrites two months, not the table. Versions are
+never deleted by the table itself; expiring old ones is left to the
+storage's retention policy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _PREFIX = "v="
 _MARKER = "_SUCCESS"
 
 
 class StoredTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: tuple[str, Column] | None = None,
+    ):
+        """``partition`` is ``(name, expression)``: a string column derived from the rows."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition = partition
+
+    # --- file system --------------------------------------------------------
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -34,6 +54,14 @@ class StoredTable:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hadoop_path.getFileSystem(conf), hadoop_path
 
+    def _child_dirs(self, path: str) -> list[str]:
+        fs, root = self._fs_path(path)
+        if not fs.exists(root):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+
+    # --- versions -------------------------------------------------------------
+
     def version_path(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:08d}"
 
@@ -41,16 +69,12 @@ class StoredTable:
         fs, marker = self._fs_path(f"{self.version_path(version)}/{_MARKER}")
         return bool(fs.exists(marker))
 
-    def committed_versions(self) -> list[int]:
-        fs, root = self._fs_path(self.path)
-        if not fs.exists(root):
-            return []
+    def committed_versions(self, as_of: int | None = None) -> list[int]:
         found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX):
+        for name in self._child_dirs(self.path):
+            if name.startswith(_PREFIX):
                 version = int(name[len(_PREFIX):])
-                if self.is_committed(version):
+                if (as_of is None or version <= as_of) and self.is_committed(version):
                     found.append(version)
         return sorted(found)
 
@@ -58,24 +82,72 @@ class StoredTable:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
-    def read(self) -> DataFrame:
-        """The current committed version, or an empty table before any write."""
-        version = self.current_version()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
+    # --- reading --------------------------------------------------------------
+
+    def partition_paths(
+        self, partitions: Iterable[str] | None = None, as_of: int | None = None
+    ) -> list[str]:
+        """Folder of each partition in the latest committed version holding it."""
+        name = self.partition[0]
+        wanted = None if partitions is None else {f"{name}={p}" for p in partitions}
+        latest: dict[str, str] = {}
+        for version in self.committed_versions(as_of):
+            for child in self._child_dirs(self.version_path(version)):
+                if child.startswith(f"{name}=") and (wanted is None or child in wanted):
+                    latest[child] = f"{self.version_path(version)}/{child}"
+        return sorted(latest.values())
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def read(self, partitions: Iterable[str] | None = None, as_of: int | None = None) -> DataFrame:
+        """The committed table (optionally only some partitions, or as of a version)."""
+        if self.partition is None:
+            versions = self.committed_versions(as_of)
+            if not versions:
+                return self._empty()
+            return self.spark.read.schema(self.schema).parquet(self.version_path(versions[-1]))
+        return self.read_paths(self.partition_paths(partitions, as_of))
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """Rows of the given partition folders of a partitioned table."""
+        if not paths:
+            return self._empty()
+        name = self.partition[0]
+        with_partition = StructType([*self.schema.fields, StructField(name, StringType(), True)])
+        rows = self.spark.read.schema(with_partition).option("basePath", self.path).parquet(*paths)
+        return rows.select(*self.schema.fieldNames())
+
+    # --- writing --------------------------------------------------------------
+
+    def partitions_of(self, df: DataFrame) -> list[str]:
+        """Distinct partition values of ``df`` (a handful: e.g. months touched by a batch)."""
+        name, expr = self.partition
+        return sorted(r[0] for r in df.select(expr.alias(name)).distinct().collect())
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Commit ``df`` as ``version`` (default: one past the current).
 
+        For a partitioned table ``df`` holds complete contents of the
+        partitions it covers; other partitions keep their earlier version.
         Returns the version number. An already committed version is left as
         it is, which makes replays idempotent.
         """
         if version is None:
             current = self.current_version()
             version = 1 if current is None else current + 1
-        if not self.is_committed(version):
-            df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-                self.version_path(version)
-            )
+        if self.is_committed(version):
+            return version
+        rows = df.select(*self.schema.fieldNames())
+        writer_target = self.version_path(version)
+        if self.partition is None:
+            rows.write.mode("overwrite").parquet(writer_target)
+        else:
+            name, expr = self.partition
+            rows.withColumn(name, expr).write.mode("overwrite").partitionBy(name).parquet(writer_target)
         return version
+
+
+def month_partition(date_column: str = "date") -> tuple[str, Column]:
+    """Partition by calendar month of ``date_column`` (``yyyy-MM``)."""
+    return "month", F.date_format(F.col(date_column), "yyyy-MM")

@@ -11,9 +11,10 @@ the job returns the stored result table.
 State is kept where Spark keeps it best:
 
 * per-key "best row" upserts merge each batch into the stored table (the
-  stored table is the state, one row per key);
-* additive partials (rows, maxima per county and week) are added into the
-  stored table, so arrival order does not matter;
+  stored table is the state, one row per key); stored tables keyed by day
+  are partitioned by month, so a batch rewrites only the months it touches;
+* additive partials (rows, maxima per county and week; signed regional
+  sums) are added into stored tables, so arrival order does not matter;
 * running aggregates over a bounded horizon (on-time province reports) use
   Spark's state store, with a watermark on the report day bounding how
   long a day's group and its duplicate filter stay open.
@@ -31,17 +32,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from epiwatch.functions.names import standard_name
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, with_ctes
-from epiwatch.operators.summaries import REGION_SUMMARY_SQL, WEEK_ORIGIN, region_summary, week_start
+from epiwatch.operators.summaries import REGION_SUMMARY_SQL, WEEK_ORIGIN, week_start
 from epiwatch.plans.stages import merge_into_panel, panel_store
 from epiwatch.session import new_work_dir
-from epiwatch.sources.tables import StoredTable
+from epiwatch.sources.tables import StoredTable, month_partition
 from epiwatch.streaming.sources import stream_source
 
 # How far behind the newest report day a province row may arrive and still
 # count: reports are published up to about a month after their day.
 DEFAULT_DELAY = "45 days"
 
-REGION_TOTALS_SCHEMA = "region string, total_cases bigint, total_deaths bigint, total_recovered bigint"
+REGION_SUMS_SCHEMA = (
+    "region string, n_rows bigint, sum_confirmed bigint, n_confirmed bigint, "
+    "sum_deaths bigint, n_deaths bigint, sum_recovered bigint, n_recovered bigint"
+)
 LATEST_SCHEMA = "entity string, latest_date date, confirmed bigint, deaths bigint, recovered bigint"
 LATE_REPORTS_SCHEMA = "region string, date date, confirmed bigint, deaths bigint, late_rows bigint"
 COUNTY_WEEK_SCHEMA = (
@@ -80,8 +84,8 @@ FROM (SELECT *, CAST(DATE '2023-03-01' + CAST(7 * floor((date - DATE '2023-03-01
 GROUP BY state, window_start"""
 
 
-def _store(spark: SparkSession, path: str, ddl: str) -> StoredTable:
-    return StoredTable(spark, path, spark.createDataFrame([], ddl).schema)
+def _store(spark: SparkSession, path: str, ddl: str, partition=None) -> StoredTable:
+    return StoredTable(spark, path, spark.createDataFrame([], ddl).schema, partition)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -98,10 +102,14 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def replace_rows(store: StoredTable, updates: DataFrame, keys: Sequence[str], version: int) -> int:
-    """Commit ``store`` with the rows of ``updates`` replacing those with equal ``keys``."""
+    """Commit ``store`` with the rows of ``updates`` replacing those with equal ``keys``.
+
+    Only the partitions the updates touch are read and rewritten.
+    """
     if store.is_committed(version):
         return version
-    current = store.read()
+    touched = store.partitions_of(updates) if store.partition else None
+    current = store.read(touched, as_of=version - 1)
     kept = current.join(updates.select(*keys), _null_safe_keys(current, updates, keys), "left_anti")
     return store.write(kept.unionByName(updates.select(*current.columns)), version)
 
@@ -126,6 +134,16 @@ def stream_panel_upsert(
     return store.read()
 
 
+def _signed_region_sums(panel_rows: DataFrame, sign: int) -> DataFrame:
+    """Per-row contributions to the regional sums, negated for rows being replaced."""
+    s = F.lit(sign).cast("long")
+    parts = [F.col("region"), s.alias("n_rows")]
+    for column in ("confirmed", "deaths", "recovered"):
+        parts.append((s * F.coalesce(F.col(column), F.lit(0))).alias(f"sum_{column}"))
+        parts.append((s * F.col(column).isNotNull().cast("long")).alias(f"n_{column}"))
+    return panel_rows.select(*parts)
+
+
 def stream_region_totals(
     spark: SparkSession, folder: str, work_dir: str | None = None, stream: DataFrame | None = None
 ) -> DataFrame:
@@ -133,22 +151,47 @@ def stream_region_totals(
 
     The per-key state is the stored cleaned panel: a later copy of a key
     with greater counts replaces the earlier one's contribution, an equal or
-    smaller one changes nothing. After each batch the regional totals are
-    re-derived from it and committed under the same batch id.
+    smaller one changes nothing. The regional sums are maintained
+    incrementally: each batch adds the rows of the months it rewrote and
+    subtracts the rows they replaced, with counts of non-NULL values so a
+    region whose values are all NULL reports NULL.
     """
     work = work_dir or new_work_dir(spark, "stream_region_totals")
     panel = panel_store(spark, f"{work}/panel")
-    totals = _store(spark, f"{work}/region_totals", REGION_TOTALS_SCHEMA)
+    sums = _store(spark, f"{work}/region_sums", REGION_SUMS_SCHEMA)
     rows = stream if stream is not None else stream_source(spark, folder, "country_daily")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        if sums.is_committed(version):
+            return
+        batch = batch.persist()
+        touched = panel.partitions_of(batch)
         merge_into_panel(panel, batch, version=version)
-        if not totals.is_committed(version):
-            totals.write(region_summary(panel.read()), version)
+        before = panel.read(touched, as_of=version - 1)
+        after = panel.read(touched, as_of=version)
+        delta = _signed_region_sums(after, 1).unionByName(_signed_region_sums(before, -1))
+        numeric = [c for c in delta.columns if c != "region"]
+        merged = (
+            sums.read()
+            .unionByName(delta)
+            .groupBy("region")
+            .agg(*[F.sum(c).alias(c) for c in numeric])
+            .where(F.col("n_rows") != 0)
+        )
+        sums.write(merged, version)
+        batch.unpersist()
 
     run_available(rows.writeStream.foreachBatch(update), f"{work}/checkpoint")
-    return totals.read()
+    return sums.read().select(
+        "region",
+        *[
+            F.when(F.col(f"n_{c}") > 0, F.col(f"sum_{c}")).alias(name)
+            for c, name in (
+                ("confirmed", "total_cases"), ("deaths", "total_deaths"), ("recovered", "total_recovered")
+            )
+        ],
+    )
 
 
 def stream_latest_per_place(
@@ -196,7 +239,7 @@ def stream_late_province_reports(
     work_dir: str | None = None,
     stream: DataFrame | None = None,
     on_time_days: int = 8,
-    delay: str = DEFAULT_DELAY,
+    delay: str | None = DEFAULT_DELAY,
 ) -> DataFrame:
     """Province reports per region and day, on-time rows summed, late rows counted.
 
@@ -204,16 +247,19 @@ def stream_late_province_reports(
     after its day. Identical rows count once (deduplicated in the state
     store). The watermark on the report day closes a day's group ``delay``
     after newer days arrive, which bounds the state; rows later than that
-    cannot change a closed day.
+    cannot change a closed day. With ``delay=None`` there is no watermark:
+    the result is exact for any arrival order, at the price of state that
+    grows with the feed.
     """
     work = work_dir or new_work_dir(spark, "stream_late_province_reports")
-    store = _store(spark, f"{work}/reports", LATE_REPORTS_SCHEMA)
+    store = _store(spark, f"{work}/reports", LATE_REPORTS_SCHEMA, month_partition("date"))
     rows = stream if stream is not None else stream_source(spark, folder, "province_daily")
     deadline = F.timestamp_seconds((F.unix_date("date").cast("long") + on_time_days) * 86400)
+    with_day = rows.withColumn("report_day", _report_day())
+    if delay is not None:
+        with_day = with_day.withWatermark("report_day", delay)
     marked = (
-        rows.withColumn("report_day", _report_day())
-        .withWatermark("report_day", delay)
-        .dropDuplicates([*rows.columns, "report_day"])
+        with_day.dropDuplicates([*rows.columns, "report_day"])
         .withColumn("on_time", F.col("last_update") < deadline)
     )
     per_day = marked.groupBy("region", "report_day").agg(
@@ -250,7 +296,7 @@ def stream_state_weekly_counts(
     in any order, however late, still lands in its window.
     """
     work = work_dir or new_work_dir(spark, "stream_state_weekly_counts")
-    store = _store(spark, f"{work}/county_weeks", COUNTY_WEEK_SCHEMA)
+    store = _store(spark, f"{work}/county_weeks", COUNTY_WEEK_SCHEMA, month_partition("window_start"))
     rows = stream if stream is not None else stream_source(spark, folder, "county_daily")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -260,13 +306,16 @@ def stream_state_weekly_counts(
         partial = batch.groupBy("state", week_start("date", origin).alias("window_start"), "uid").agg(
             F.count(F.lit(1)).alias("row_count"), F.max("confirmed").alias("max_confirmed")
         )
+        partial = partial.persist()
+        touched = store.partitions_of(partial)
         merged = (
-            store.read()
+            store.read(touched, as_of=version - 1)
             .unionByName(partial)
             .groupBy("state", "window_start", "uid")
             .agg(F.sum("row_count").alias("row_count"), F.max("max_confirmed").alias("max_confirmed"))
         )
         store.write(merged, version)
+        partial.unpersist()
 
     run_available(rows.writeStream.foreachBatch(add_batch), f"{work}/checkpoint")
     return (

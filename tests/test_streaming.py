@@ -8,6 +8,7 @@ whole table, whatever the split.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from epiwatch import streaming
@@ -67,10 +68,28 @@ def test_stream_resumes_to_the_full_answer(spark, sf001, scratch, name, job, sql
 
 def test_late_province_reports_in_publish_order(spark, sf001, scratch):
     feed = f"{scratch}/feed"
+    path = f"{feed}/province_daily.parquet"
     rows = read_source(spark, sf001, "province_daily")
-    rows.repartitionByRange(4, "last_update").sortWithinPartitions("last_update").write.parquet(
-        f"{feed}/province_daily.parquet"
-    )
+    ordered = rows.withColumn("_part", F.ntile(4).over(Window.orderBy("last_update")))
+    # One file per quarter of the feed, written in publish order, so the
+    # file source (which orders files by modification time) replays them
+    # in that order.
+    for part in range(1, 5):
+        ordered.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(path)
     stream = stream_source(spark, feed, "province_daily", max_files_per_trigger=1)
     result = streaming.stream_late_province_reports(spark, feed, work_dir=f"{scratch}/work", stream=stream)
     assert_same(result, duck(sf001), stream_jobs.STREAM_LATE_PROVINCE_REPORTS_SQL)
+
+
+def test_late_province_reports_without_watermark_in_any_order(spark, sf001, scratch):
+    feed = f"{scratch}/feed"
+    arrive_rest = _split_feed(spark, sf001, "province_daily", feed, parts=3, first_share=0.5)
+    work = f"{scratch}/work"
+
+    def run():
+        stream = stream_source(spark, feed, "province_daily", max_files_per_trigger=1)
+        return streaming.stream_late_province_reports(spark, feed, work_dir=work, stream=stream, delay=None)
+
+    run()
+    arrive_rest()
+    assert_same(run(), duck(sf001), stream_jobs.STREAM_LATE_PROVINCE_REPORTS_SQL)
