@@ -1,7 +1,7 @@
 """Declared schemas of the six surveillance sources.
 
 Column names are snake_case and types are fixed, so every job binds to the
-same contract and a source with a missing or retyped column fails at the
+same names and types, and a source with a missing or retyped column fails at the
 scan instead of being coerced.
 """
 

@@ -1,7 +1,7 @@
 """Streaming jobs: split arrival, resume from a checkpoint, replay.
 
 The feed is the sf0.01 country panel split into several files that arrive
-in two rounds; the final state must equal the reference answer over the
+in two waves; the final state must equal the reference SQL answer over the
 whole table, whatever the split.
 """
 
@@ -19,7 +19,7 @@ from tests.oracle import assert_same, duck
 
 
 def _split_feed(spark, source_folder, name, target, parts, first_share, seed=3):
-    """Write ``name`` as part files under ``target`` in two rounds; returns a callable for round two."""
+    """Write ``name`` as part files under ``target`` in two waves; returns a callable for the second wave."""
     rows = read_source(spark, source_folder, name).withColumn("_r", F.rand(seed))
     first = rows.where(F.col("_r") < first_share).drop("_r")
     second = rows.where(F.col("_r") >= first_share).drop("_r")
