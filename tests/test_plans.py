@@ -78,3 +78,35 @@ def test_name_folding_runs_after_the_grouping(spark, sf001):
     for block in text.split("ArrowEvalPython")[1:]:
         below = block.split("Exchange", 1)[0]
         assert "FileScan" not in below
+
+
+def test_dedupe_combines_copies_before_the_shuffle(spark, sf001):
+    text = plan_text(reports.dedupe_by_key(spark, sf001))
+    exchange = text.index("Exchange hashpartitioning")
+    assert "partial_max" in text[exchange:]
+
+
+def test_hot_key_holding_a_third_of_rows(spark, sf001):
+    """A stuck feed repeats one place-day many times; the result is unchanged
+    and the repeated key leaves each input partition as one partial row.
+
+    The repeated copies are made up for the test.
+    """
+    from pyspark.sql import functions as F
+
+    from epiwatch.operators.cleaning import clean_panel
+    from epiwatch.sources.catalog import read_source
+
+    raw = read_source(spark, sf001, "country_daily")
+    n = raw.count()
+    hot = raw.where(F.col("entity") == "US").first()
+    copies = spark.range(n // 2).select(
+        *[F.lit(hot[c]).cast(raw.schema[c].dataType).alias(c) for c in raw.columns]
+    )
+    skewed = raw.unionByName(copies).repartition(8)
+    assert copies.count() >= n // 2
+    cleaned = clean_panel(skewed)
+    assert sorted(map(tuple, cleaned.collect())) == sorted(map(tuple, clean_panel(raw).collect()))
+    cleaned.write.format("noop").mode("overwrite").save()
+    stage_rows = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in stage_rows
