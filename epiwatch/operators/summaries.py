@@ -142,6 +142,33 @@ WORLD_DAILY_ROLLUP_SQL = WORLD_DAILY_ROLLUP_SQL.format(
     d100r=rounded_ratio_sql("deaths", "recovered"),
 )
 
+STATE_WEEKLY_CTE = """
+county_new AS (
+    SELECT state, date, confirmed - lag(confirmed) OVER (PARTITION BY uid ORDER BY date) AS new_cases
+    FROM clean_county
+),
+weekly AS (
+    SELECT state,
+           DATE '2023-03-01' + CAST(7 * floor((date - DATE '2023-03-01') / 7) AS INTEGER) AS week_start,
+           sum(new_cases) AS new_cases
+    FROM county_new GROUP BY 1, 2
+)"""
+
+STATE_WEEKLY_GROWTH_SQL = with_ctes(
+    CLEAN_COUNTY_CTE,
+    STATE_WEEKLY_CTE,
+    body="""SELECT w.state, w.week_start, w.new_cases, p.new_cases AS prev_new_cases,
+       100 * (w.new_cases - p.new_cases) / nullif(p.new_cases, 0) AS growth_pct
+FROM weekly w LEFT JOIN weekly p
+  ON w.state IS NOT DISTINCT FROM p.state AND p.week_start = w.week_start - INTERVAL 7 DAY""",
+)
+
+REPORTING_LAG_SQL = """
+SELECT region, lag_days, reports, 100 * reports / sum(reports) OVER (PARTITION BY region) AS share_pct
+FROM (SELECT region, CAST(CAST(timezone('UTC', last_update) AS DATE) - date AS INTEGER) AS lag_days,
+             count(*) AS reports
+      FROM province_daily GROUP BY 1, 2)"""
+
 GEO_DENSITY_GRID_SQL = """
 SELECT CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS cell_lon,
        count(*) AS point_count, sum(confirmed) AS confirmed
@@ -287,25 +314,55 @@ def week_start(date_col: str = "date", origin: dt.date = WEEK_ORIGIN) -> Column:
     return F.date_add(F.lit(origin), (F.floor(offset / 7) * 7).cast("int"))
 
 
-def region_weekly_growth(panel: DataFrame, origin: dt.date = WEEK_ORIGIN) -> DataFrame:
-    """Weekly new cases per region and the change on the week before, in percent.
+def weekly_growth(
+    df: DataFrame, by: str, value: str = "new_cases", origin: dt.date = WEEK_ORIGIN
+) -> DataFrame:
+    """Weekly sums of ``value`` per ``by`` and the change on the week before, in percent.
 
     The previous week is looked up by calendar (exactly 7 days earlier), so a
-    region missing a week gets NULL rather than an older week's value.
+    group missing a week gets NULL rather than an older week's value. The
+    window runs over the weekly rows (one per group and week), not the input.
     """
-    weekly = panel.groupBy("region", week_start("date", origin).alias("week_start")).agg(
-        F.sum("new_cases").alias("new_cases")
+    weekly = df.groupBy(by, week_start("date", origin).alias("week_start")).agg(
+        F.sum(value).alias(value)
     )
-    seven_days_back = (
-        Window.partitionBy("region").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    )
-    prev = F.max("new_cases").over(seven_days_back)
-    return weekly.withColumn("prev_new_cases", prev).withColumn(
+    seven_days_back = Window.partitionBy(by).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    prev = f"prev_{value}"
+    return weekly.withColumn(prev, F.max(value).over(seven_days_back)).withColumn(
         "growth_pct",
-        F.try_divide(F.lit(100.0) * (F.col("new_cases") - F.col("prev_new_cases")), F.col("prev_new_cases")),
+        F.try_divide(F.lit(100.0) * (F.col(value) - F.col(prev)), F.col(prev)),
     )
 
 
+def region_weekly_growth(panel: DataFrame, origin: dt.date = WEEK_ORIGIN) -> DataFrame:
+    """Weekly new cases per region of the cleaned panel, compared with the week before."""
+    return weekly_growth(panel, "region", "new_cases", origin)
+
+
+def state_weekly_growth(county_new_cases: DataFrame, origin: dt.date = WEEK_ORIGIN) -> DataFrame:
+    """Weekly new cases per state from per-county daily new cases, compared with the week before.
+
+    Takes the output of ``timeseries.county_new_cases`` joined to its state
+    (columns state, date, new_cases).
+    """
+    return weekly_growth(county_new_cases, "state", "new_cases", origin)
+
+
+def reporting_lag(locations: DataFrame) -> DataFrame:
+    """How long reports take to publish: rows per region and whole days of delay.
+
+    ``lag_days`` is the UTC calendar day of ``last_update`` minus the report
+    day; ``share_pct`` is the share of the region's rows with that delay. The
+    result has one row per region and delay (about a month of values), so
+    the share window runs over a handful of rows per region.
+    """
+    utc_day = F.floor(F.unix_seconds(F.col("last_update")) / 86400)
+    lag = (utc_day - F.unix_date(F.col("date"))).cast("int")
+    counts = locations.groupBy("region", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("reports"))
+    region_total = F.sum("reports").over(Window.partitionBy("region"))
+    return counts.withColumn("share_pct", hundred_times_ratio("reports", region_total))
+
+
 def world_daily_rollup(panel: DataFrame) -> DataFrame:
     """The world series rebuilt from a cleaned panel (one row per place and day)."""
     counts = ["confirmed", "deaths", "recovered", "active", "new_cases", "new_deaths", "new_recovered"]

@@ -26,11 +26,6 @@ from epiwatch.operators.cleaning import (
 )
 from epiwatch.operators.ranking import latest_by
 
-WORLD_COLUMNS = (
-    "date, confirmed, deaths, recovered, active, new_cases, new_deaths, new_recovered, "
-    "deaths_per_100_cases, recovered_per_100_cases, deaths_per_100_recovered, entity_count"
-)
-
 ENTITY_SERIES_SQL = with_ctes(
     CLEAN_PANEL_CTE, body="SELECT * FROM clean_panel WHERE entity = 'USA' ORDER BY date"
 )
@@ -122,6 +117,22 @@ COUNTY_DAILY_NEW_CASES_SQL = with_ctes(
 FROM clean_county""",
 )
 
+DOUBLING_TIME_SQL = with_ctes(
+    CLEAN_PANEL_CTE,
+    body="""SELECT l.entity, l.date AS latest_date, l.confirmed AS latest_confirmed, h.half_date,
+       CAST(l.date - h.half_date AS INTEGER) AS doubling_days
+FROM (SELECT entity, date, confirmed FROM clean_panel WHERE confirmed IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY entity ORDER BY date DESC) = 1) l
+LEFT JOIN (SELECT p.entity, max(p.date) AS half_date
+           FROM clean_panel p
+           JOIN (SELECT entity, confirmed FROM clean_panel WHERE confirmed IS NOT NULL
+                 QUALIFY row_number() OVER (PARTITION BY entity ORDER BY date DESC) = 1) t
+             ON p.entity = t.entity
+           WHERE 2 * p.confirmed <= t.confirmed AND t.confirmed > 0
+           GROUP BY p.entity) h
+  ON l.entity = h.entity""",
+)
+
 PROVINCE_LATEST_SQL = """
 SELECT entity, province, date, lat, lon, confirmed, deaths, recovered, active, last_update
 FROM province_daily
@@ -252,12 +263,17 @@ def deaths_peak_date(daily: DataFrame) -> DataFrame:
     return peak_date(daily, "new_deaths")
 
 
-def county_new_cases(counties: DataFrame) -> DataFrame:
-    """Each county's daily new cases and deaths from its deduplicated cumulative counts."""
-    rows = dedupe_counties(counties.select("uid", "date", "confirmed", "deaths"))
+def county_new_cases(counties: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each county's daily new cases and deaths from its deduplicated cumulative counts.
+
+    ``keep`` carries further county columns (such as ``state``) from the
+    surviving row.
+    """
+    rows = dedupe_counties(counties.select("uid", "date", "confirmed", "deaths", *keep))
     w = Window.partitionBy("uid").orderBy("date")
     return rows.select(
         "uid",
+        *keep,
         "date",
         "confirmed",
         "deaths",
@@ -266,6 +282,34 @@ def county_new_cases(counties: DataFrame) -> DataFrame:
     )
 
 
+def doubling_time(panel: DataFrame) -> DataFrame:
+    """Days each place's cumulative confirmed count took to double, back from its latest report.
+
+    ``half_date`` is the last day on which the count was at most half the
+    latest count; ``doubling_days`` is the distance from it to the latest
+    day. NULL when the count never was that low (or the latest count is not
+    positive). One window pass per place finds the latest report; the
+    grouped step that follows reuses the window's partitioning.
+    """
+    rows = panel.where(F.col("confirmed").isNotNull()).select(
+        "entity",
+        "date",
+        "confirmed",
+        F.max(F.struct("date", "confirmed")).over(Window.partitionBy("entity")).alias("latest"),
+    )
+    at_half = (F.lit(2) * F.col("confirmed") <= F.col("latest.confirmed")) & (F.col("latest.confirmed") > 0)
+    per_place = rows.groupBy("entity").agg(
+        F.max("latest").alias("latest"), F.max(F.when(at_half, F.col("date"))).alias("half_date")
+    )
+    return per_place.select(
+        "entity",
+        F.col("latest.date").alias("latest_date"),
+        F.col("latest.confirmed").alias("latest_confirmed"),
+        "half_date",
+        F.datediff(F.col("latest.date"), F.col("half_date")).alias("doubling_days"),
+    )
+
+
 def province_latest(locations: DataFrame) -> DataFrame:
     """Each (entity, province) group's most recent report with its position.
 

@@ -198,6 +198,17 @@ def world_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.world_daily_rollup(cleaned_panel(spark, folder))
 
 
+def state_weekly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly new cases per state from the county feed, compared with the week before."""
+    new_cases = timeseries.county_new_cases(counties(spark, folder), keep=("state",))
+    return summaries.state_weekly_growth(new_cases)
+
+
+def reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Province reports per region and whole days of publish delay, with shares."""
+    return summaries.reporting_lag(locations(spark, folder))
+
+
 def geo_density_grid(spark: SparkSession, folder: str, on_date: dt.date | None = None) -> DataFrame:
     return summaries.geo_density_grid(locations(spark, folder), on_date)
 
@@ -319,6 +330,10 @@ def county_daily_new_cases(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.county_new_cases(counties(spark, folder))
 
 
+def doubling_time(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.doubling_time(cleaned_panel(spark, folder))
+
+
 def province_latest(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.province_latest(locations(spark, folder))
 

@@ -104,6 +104,9 @@ CASES = {
     "best_recovery": (reports.best_recovery, ranking.BEST_RECOVERY_SQL, True),
     "worst_recovery": (reports.worst_recovery, ranking.WORST_RECOVERY_SQL, True),
     "daily_increase_all": (reports.daily_increase_all, timeseries.DAILY_INCREASE_ALL_SQL, False),
+    "state_weekly_growth": (reports.state_weekly_growth, summaries.STATE_WEEKLY_GROWTH_SQL, False),
+    "doubling_time": (reports.doubling_time, timeseries.DOUBLING_TIME_SQL, False),
+    "reporting_lag": (reports.reporting_lag, summaries.REPORTING_LAG_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
