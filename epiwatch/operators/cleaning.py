@@ -150,6 +150,21 @@ def keep_preferred(df: DataFrame, keys: Sequence[str], prefer: Sequence[str]) ->
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
+def dedupe_by_key(
+    df: DataFrame, keys: Sequence[str] = PANEL_KEYS, prefer: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per ``keys``.
+
+    With ``prefer`` the surviving row is the greatest on those columns
+    (``keep_preferred``); without it any one copy survives
+    (``dropDuplicates``), which is cheaper but not deterministic when
+    copies differ.
+    """
+    if prefer:
+        return keep_preferred(df, keys, prefer)
+    return df.dropDuplicates(list(keys))
+
+
 def clean_panel(panel: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
     """The cleaned daily panel: aliases renamed, one row per (entity, date).
 
