@@ -9,6 +9,7 @@ the stored table rather than a second computation of it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,10 +116,15 @@ def ingest_sources(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     out = _out(spark, out_dir, "ingest")
     sources = {name: read_source(spark, folder, name) for name in SOURCE_NAMES}
-    stored = {}
-    for name, df in sources.items():
-        path = write_parquet(df, f"{out}/{name}")
-        stored[name] = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+
+    def store(name: str) -> DataFrame:
+        path = write_parquet(sources[name], f"{out}/{name}")
+        return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+
+    # The six writes are independent jobs; submitting them together lets
+    # small tables share the cluster instead of queueing behind large ones.
+    with ThreadPoolExecutor(max_workers=len(sources)) as pool:
+        stored = dict(zip(sources, pool.map(store, sources)))
     return profile.row_counts(stored)
 
 
