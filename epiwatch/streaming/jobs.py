@@ -262,16 +262,16 @@ def stream_late_province_reports(
         with_day.dropDuplicates([*rows.columns, "report_day"])
         .withColumn("on_time", F.col("last_update") < deadline)
     )
-    per_day = marked.groupBy("region", "report_day").agg(
+    # The report day is grouped both as the date and as its UTC-midnight
+    # instant: the instant carries the watermark, the date the answer.
+    per_day = marked.groupBy("region", "date", "report_day").agg(
         F.sum(F.when(F.col("on_time"), F.col("confirmed")).otherwise(F.lit(0))).alias("confirmed"),
         F.sum(F.when(F.col("on_time"), F.col("deaths")).otherwise(F.lit(0))).alias("deaths"),
         F.count(F.when(~F.col("on_time"), F.lit(1))).alias("late_rows"),
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(
-            "region", F.to_date("report_day").alias("date"), "confirmed", "deaths", "late_rows"
-        )
+        updates = batch.select("region", "date", "confirmed", "deaths", "late_rows")
         replace_rows(store, updates, ["region", "date"], batch_id + 1)
 
     run_available(per_day.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
