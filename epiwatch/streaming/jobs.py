@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,20 @@ def _store(spark: SparkSession, path: str, ddl: str, partition=None) -> StoredTa
     return StoredTable(spark, path, spark.createDataFrame([], ddl).schema, partition)
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep a micro-batch cached while a sink reads it more than once.
+
+    A lost cached block is recomputed from the batch's source files, so
+    this is only a speed-up, never a point of failure.
+    """
+    cached = df.persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a streaming write over all data available now, then stop.
 
@@ -128,7 +143,8 @@ def stream_panel_upsert(
     rows = stream if stream is not None else stream_source(spark, folder, "country_daily")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_panel(store, batch, version=batch_id + 1)
+        with persisted(batch) as rows:
+            merge_into_panel(store, rows, version=batch_id + 1)
 
     run_available(rows.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
     return store.read()
@@ -165,9 +181,9 @@ def stream_region_totals(
         version = batch_id + 1
         if sums.is_committed(version):
             return
-        batch = batch.persist()
-        touched = panel.partitions_of(batch)
-        merge_into_panel(panel, batch, version=version)
+        with persisted(batch) as rows:
+            touched = panel.partitions_of(rows)
+            merge_into_panel(panel, rows, version=version)
         before = panel.read(touched, as_of=version - 1)
         after = panel.read(touched, as_of=version)
         delta = _signed_region_sums(after, 1).unionByName(_signed_region_sums(before, -1))
@@ -180,7 +196,6 @@ def stream_region_totals(
             .where(F.col("n_rows") != 0)
         )
         sums.write(merged, version)
-        batch.unpersist()
 
     run_available(rows.writeStream.foreachBatch(update), f"{work}/checkpoint")
     return sums.read().select(
@@ -271,8 +286,9 @@ def stream_late_province_reports(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select("region", "date", "confirmed", "deaths", "late_rows")
-        replace_rows(store, updates, ["region", "date"], batch_id + 1)
+        with persisted(batch) as rows:
+            updates = rows.select("region", "date", "confirmed", "deaths", "late_rows")
+            replace_rows(store, updates, ["region", "date"], batch_id + 1)
 
     run_available(per_day.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
     return store.read()
@@ -306,16 +322,15 @@ def stream_state_weekly_counts(
         partial = batch.groupBy("state", week_start("date", origin).alias("window_start"), "uid").agg(
             F.count(F.lit(1)).alias("row_count"), F.max("confirmed").alias("max_confirmed")
         )
-        partial = partial.persist()
-        touched = store.partitions_of(partial)
-        merged = (
-            store.read(touched, as_of=version - 1)
-            .unionByName(partial)
-            .groupBy("state", "window_start", "uid")
-            .agg(F.sum("row_count").alias("row_count"), F.max("max_confirmed").alias("max_confirmed"))
-        )
-        store.write(merged, version)
-        partial.unpersist()
+        with persisted(partial) as partial_rows:
+            touched = store.partitions_of(partial_rows)
+            merged = (
+                store.read(touched, as_of=version - 1)
+                .unionByName(partial_rows)
+                .groupBy("state", "window_start", "uid")
+                .agg(F.sum("row_count").alias("row_count"), F.max("max_confirmed").alias("max_confirmed"))
+            )
+            store.write(merged, version)
 
     run_available(rows.writeStream.foreachBatch(add_batch), f"{work}/checkpoint")
     return (
