@@ -1,6 +1,7 @@
 """DataFrame -> DataFrame analyses built from Spark's own expressions.
 
 * ``cleaning``   null audit, filling, alias renaming, preferred-row dedupe, quarantine
+* ``profile``    column listing and row counts of a catalogue of tables
 * ``metrics``    row-level rates, classes and point lists
 * ``summaries``  grouped totals, shares, weekly and monthly figures
 * ``ranking``    top-k lists, per-group ranks, single answers
