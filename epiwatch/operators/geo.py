@@ -20,6 +20,11 @@ from epiwatch.operators.metrics import geo_points
 # Mean Earth radius in kilometres.
 _EARTH_RADIUS_KM = 6371.0088
 
+CLUSTER_SCHEMA = (
+    "cluster int, center_lat double, center_lon double, point_count bigint, "
+    "location_count bigint, confirmed bigint, radius_km double"
+)
+
 
 def _unit_vector(lat: str = "lat", lon: str = "lon") -> list:
     phi, lam = F.radians(F.col(lat)), F.radians(F.col(lon))
@@ -48,6 +53,8 @@ def case_clusters(
     vectors = located.select("*", *_unit_vector()).withColumn(
         "weight", F.col("confirmed").cast("double")
     )
+    if vectors.isEmpty():
+        return located.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(vectors)
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, weightCol="weight", featuresCol="features",

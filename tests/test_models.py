@@ -89,3 +89,10 @@ def test_case_clusters_cover_every_located_point(spark, sf001):
     total = geo_points(read_source(spark, sf001, "province_daily")).count()
     clusters = reports.case_clusters(spark, sf001).collect()
     assert sum(r["point_count"] for r in clusters) == total
+
+
+def test_case_clusters_of_no_points(spark):
+    empty = spark.createDataFrame([], PROVINCE_DAILY)
+    result = geo.case_clusters(empty)
+    assert result.count() == 0
+    assert [f.name for f in result.schema.fields][:3] == ["cluster", "center_lat", "center_lon"]
