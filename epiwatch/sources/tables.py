@@ -39,12 +39,19 @@ class StoredTable:
         path: str,
         schema: StructType,
         partition: tuple[str, Column] | None = None,
+        append: bool = False,
     ):
-        """``partition`` is ``(name, expression)``: a string column derived from the rows."""
+        """``partition`` is ``(name, expression)``: a string column derived from the rows.
+
+        With ``append`` every committed version adds rows (an output log, such
+        as windows published once each); otherwise a version replaces the
+        table, or the partitions it holds.
+        """
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition = partition
+        self.append = append
 
     # --- file system --------------------------------------------------------
 
@@ -97,11 +104,18 @@ class StoredTable:
                     latest[child] = f"{self.version_path(version)}/{child}"
         return sorted(latest.values())
 
+    def partition_values(self, as_of: int | None = None) -> list[str]:
+        """Values of the partitions present in the committed table."""
+        prefix = f"{self.partition[0]}="
+        return [path.rsplit("/", 1)[1][len(prefix):] for path in self.partition_paths(None, as_of)]
+
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
     def read(self, partitions: Iterable[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The committed table (optionally only some partitions, or as of a version)."""
+        if self.append:
+            return self._read_versions(self.committed_versions(as_of))
         if self.partition is None:
             versions = self.committed_versions(as_of)
             if not versions:
@@ -109,6 +123,16 @@ class StoredTable:
             return self.spark.read.schema(self.schema).parquet(self.version_path(versions[-1]))
         return self.read_paths(self.partition_paths(partitions, as_of))
 
+    def _read_versions(self, versions: list[int]) -> DataFrame:
+        if not versions:
+            return self._empty()
+        paths = [self.version_path(v) for v in versions]
+        if self.partition is None:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        name = self.partition[0]
+        with_partition = StructType([*self.schema.fields, StructField(name, StringType(), True)])
+        return self.spark.read.schema(with_partition).parquet(*paths).select(*self.schema.fieldNames())
+
     def read_paths(self, paths: list[str]) -> DataFrame:
         """Rows of the given partition folders of a partitioned table."""
         if not paths:

@@ -52,6 +52,10 @@ LATE_REPORTS_SCHEMA = "region string, date date, confirmed bigint, deaths bigint
 COUNTY_WEEK_SCHEMA = (
     "state string, window_start date, uid bigint, row_count bigint, max_confirmed bigint"
 )
+COMPLETE_WINDOW_SCHEMA = (
+    "state string, window_start date, window_end date, row_count bigint, county_count bigint, "
+    "max_confirmed bigint"
+)
 
 
 # Reference SQL (DuckDB) for the final state of each stream after the whole
@@ -85,8 +89,8 @@ FROM (SELECT *, CAST(DATE '2023-03-01' + CAST(7 * floor((date - DATE '2023-03-01
 GROUP BY state, window_start"""
 
 
-def _store(spark: SparkSession, path: str, ddl: str, partition=None) -> StoredTable:
-    return StoredTable(spark, path, spark.createDataFrame([], ddl).schema, partition)
+def _store(spark: SparkSession, path: str, ddl: str, partition=None, append: bool = False) -> StoredTable:
+    return StoredTable(spark, path, spark.createDataFrame([], ddl).schema, partition, append)
 
 
 @contextmanager
@@ -294,12 +298,65 @@ def stream_late_province_reports(
     return store.read()
 
 
+def _weekly_windows(partials: DataFrame) -> DataFrame:
+    """Windows from per-county partials: rows summed, counties counted, maxima combined."""
+    return (
+        partials.groupBy("state", "window_start")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count(F.lit(1)).alias("county_count"),
+            F.max("max_confirmed").alias("max_confirmed"),
+        )
+        .select(
+            "state",
+            "window_start",
+            F.date_add("window_start", 6).alias("window_end"),
+            "row_count",
+            "county_count",
+            "max_confirmed",
+        )
+    )
+
+
+def _newly_complete(
+    store: StoredTable, before: DataFrame, newest: StoredTable, version: int, complete_after_days: int
+) -> DataFrame:
+    """Windows whose end passed the completion horizon with this version.
+
+    The horizon is the newest report day minus ``complete_after_days``; it
+    only moves forward, so each window completes exactly once. Only the
+    month partitions that can hold such windows are read.
+    """
+    newest_row = newest.read(as_of=version).first()
+    newest_day = newest_row[0] if newest_row else None
+    prev_row = before.first()
+    prev_day = prev_row[0] if prev_row else None
+    if newest_day is None:
+        return store.spark.createDataFrame([], COMPLETE_WINDOW_SCHEMA)
+    horizon = newest_day - dt.timedelta(days=complete_after_days)
+    prev_horizon = prev_day - dt.timedelta(days=complete_after_days) if prev_day else None
+    # window_end = window_start + 6 must lie in [prev_horizon, horizon)
+    last_start = horizon - dt.timedelta(days=7)
+    first_start = prev_horizon - dt.timedelta(days=6) if prev_horizon else None
+    months = [
+        m for m in store.partition_values(as_of=version)
+        if m <= last_start.strftime("%Y-%m")
+        and (first_start is None or m >= first_start.strftime("%Y-%m"))
+    ]
+    window_end = F.date_add(F.col("window_start"), 6)
+    newly = window_end < F.lit(horizon)
+    if prev_horizon is not None:
+        newly = newly & (window_end >= F.lit(prev_horizon))
+    return _weekly_windows(store.read(months, as_of=version)).where(newly)
+
+
 def stream_state_weekly_counts(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
     stream: DataFrame | None = None,
     origin: dt.date = WEEK_ORIGIN,
+    complete_after_days: int = 7,
 ) -> DataFrame:
     """County reports per state in 7-day windows starting at ``origin``.
 
@@ -310,43 +367,43 @@ def stream_state_weekly_counts(
     counts need no per-window set of ids, and since the partials are stored
     rather than held in the state store until a watermark, a report arriving
     in any order, however late, still lands in its window.
+
+    A window is complete once the newest report day seen is more than
+    ``complete_after_days`` past its end. Each batch publishes the windows it
+    completed to ``{work_dir}/complete_windows``, so every window is emitted
+    there exactly once; the returned table holds all windows, complete or
+    not.
     """
     work = work_dir or new_work_dir(spark, "stream_state_weekly_counts")
     store = _store(spark, f"{work}/county_weeks", COUNTY_WEEK_SCHEMA, month_partition("window_start"))
+    newest = _store(spark, f"{work}/newest_day", "newest_day date")
+    complete = _store(spark, f"{work}/complete_windows", COMPLETE_WINDOW_SCHEMA, append=True)
     rows = stream if stream is not None else stream_source(spark, folder, "county_daily")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if store.is_committed(version):
+        if complete.is_committed(version):
             return
-        partial = batch.groupBy("state", week_start("date", origin).alias("window_start"), "uid").agg(
-            F.count(F.lit(1)).alias("row_count"), F.max("confirmed").alias("max_confirmed")
-        )
-        with persisted(partial) as partial_rows:
-            touched = store.partitions_of(partial_rows)
+        with persisted(batch) as batch_rows:
+            partial = batch_rows.groupBy(
+                "state", week_start("date", origin).alias("window_start"), "uid"
+            ).agg(F.count(F.lit(1)).alias("row_count"), F.max("confirmed").alias("max_confirmed"))
+            touched = store.partitions_of(partial)
             merged = (
                 store.read(touched, as_of=version - 1)
-                .unionByName(partial_rows)
+                .unionByName(partial)
                 .groupBy("state", "window_start", "uid")
                 .agg(F.sum("row_count").alias("row_count"), F.max("max_confirmed").alias("max_confirmed"))
             )
             store.write(merged, version)
+            before = newest.read(as_of=version - 1)
+            newest.write(
+                before.unionByName(batch_rows.select(F.col("date").alias("newest_day"))).agg(
+                    F.max("newest_day").alias("newest_day")
+                ),
+                version,
+            )
+        complete.write(_newly_complete(store, before, newest, version, complete_after_days), version)
 
     run_available(rows.writeStream.foreachBatch(add_batch), f"{work}/checkpoint")
-    return (
-        store.read()
-        .groupBy("state", "window_start")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count(F.lit(1)).alias("county_count"),
-            F.max("max_confirmed").alias("max_confirmed"),
-        )
-        .select(
-            "state",
-            "window_start",
-            F.date_add("window_start", 6).alias("window_end"),
-            "row_count",
-            "county_count",
-            "max_confirmed",
-        )
-    )
+    return _weekly_windows(store.read())

@@ -7,6 +7,8 @@ whole table, whatever the split.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -93,3 +95,29 @@ def test_late_province_reports_without_watermark_in_any_order(spark, sf001, scra
     run()
     arrive_rest()
     assert_same(run(), duck(sf001), stream_jobs.STREAM_LATE_PROVINCE_REPORTS_SQL)
+
+
+def test_weekly_windows_are_published_once_when_complete(spark, sf001, scratch):
+    from epiwatch.sources.tables import StoredTable
+
+    feed = f"{scratch}/feed"
+    path = f"{feed}/county_daily.parquet"
+    rows = read_source(spark, sf001, "county_daily")
+    ordered = rows.withColumn("_part", F.ntile(5).over(Window.orderBy("date")))
+    for part in range(1, 6):
+        ordered.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(path)
+    work = f"{scratch}/work"
+    stream = stream_source(spark, feed, "county_daily", max_files_per_trigger=1)
+    final = streaming.stream_state_weekly_counts(spark, feed, work_dir=work, stream=stream)
+    schema = spark.createDataFrame([], stream_jobs.COMPLETE_WINDOW_SCHEMA).schema
+    published = StoredTable(spark, f"{work}/complete_windows", schema, append=True).read()
+    keys = published.groupBy("state", "window_start").count()
+    assert keys.where(F.col("count") > 1).count() == 0
+    published_rows = sorted(tuple(r) for r in published.collect())
+    final_rows = {(r["state"], r["window_start"]): tuple(r) for r in final.collect()}
+    assert published_rows
+    for row in published_rows:
+        assert final_rows[(row[0], row[1])] == row
+    newest = max(r[1] for r in final_rows)
+    unpublished = {k for k in final_rows if k not in {(r[0], r[1]) for r in published_rows}}
+    assert all(k[1] > newest - dt.timedelta(days=21) for k in unpublished)
