@@ -38,11 +38,42 @@ def check_schema(actual: StructType, declared: StructType, name: str) -> None:
         raise SchemaMismatch(f"source {name}: " + "; ".join(problems))
 
 
+# Single-file sources already checked in this process, by (path, size,
+# modification time): reading the footer launches a small job, which every
+# query would otherwise repeat for every source it reads.
+_CHECKED_FILES: set[tuple[str, int, int, str]] = set()
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(size, modification time) of a plain file, or None for a folder or a missing path."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    status = fs.getFileStatus(hadoop_path)
+    if status.isDirectory():
+        return None
+    return int(status.getLen()), int(status.getModificationTime())
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str) -> DataFrame:
-    """Read one Parquet table, check it and return the declared columns in order."""
+    """Read one Parquet table, check it and return the declared columns in order.
+
+    The stored schema is checked against the declared one from the footer;
+    a single file that was checked before, unchanged, is read under the
+    declared schema directly.
+    """
+    columns = [field.name for field in schema.fields]
+    version = _file_version(spark, path)
+    key = None if version is None else (path, *version, schema.json())
+    if key is not None and key in _CHECKED_FILES:
+        return spark.read.schema(schema).parquet(path).select(*columns)
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, name)
-    return df.select(*[field.name for field in schema.fields])
+    if key is not None:
+        _CHECKED_FILES.add(key)
+    return df.select(*columns)
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -319,7 +319,8 @@ def _weekly_windows(partials: DataFrame) -> DataFrame:
 
 
 def _newly_complete(
-    store: StoredTable, before: DataFrame, newest: StoredTable, version: int, complete_after_days: int
+    store: StoredTable, version: int, prev_day: dt.date | None, newest_day: dt.date | None,
+    complete_after_days: int,
 ) -> DataFrame:
     """Windows whose end passed the completion horizon with this version.
 
@@ -327,11 +328,7 @@ def _newly_complete(
     only moves forward, so each window completes exactly once. Only the
     month partitions that can hold such windows are read.
     """
-    newest_row = newest.read(as_of=version).first()
-    newest_day = newest_row[0] if newest_row else None
-    prev_row = before.first()
-    prev_day = prev_row[0] if prev_row else None
-    if newest_day is None:
+    if newest_day is None or newest_day == prev_day:
         return store.spark.createDataFrame([], COMPLETE_WINDOW_SCHEMA)
     horizon = newest_day - dt.timedelta(days=complete_after_days)
     prev_horizon = prev_day - dt.timedelta(days=complete_after_days) if prev_day else None
@@ -384,26 +381,28 @@ def stream_state_weekly_counts(
         version = batch_id + 1
         if complete.is_committed(version):
             return
-        with persisted(batch) as batch_rows:
-            partial = batch_rows.groupBy(
-                "state", week_start("date", origin).alias("window_start"), "uid"
-            ).agg(F.count(F.lit(1)).alias("row_count"), F.max("confirmed").alias("max_confirmed"))
-            touched = store.partitions_of(partial)
+        partial = batch.groupBy(
+            "state", week_start("date", origin).alias("window_start"), "uid"
+        ).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.max("confirmed").alias("max_confirmed"),
+            F.max("date").alias("newest_day"),
+        )
+        with persisted(partial) as partial_rows:
+            touched = store.partitions_of(partial_rows)
             merged = (
                 store.read(touched, as_of=version - 1)
-                .unionByName(partial)
+                .unionByName(partial_rows.drop("newest_day"))
                 .groupBy("state", "window_start", "uid")
                 .agg(F.sum("row_count").alias("row_count"), F.max("max_confirmed").alias("max_confirmed"))
             )
             store.write(merged, version)
-            before = newest.read(as_of=version - 1)
-            newest.write(
-                before.unionByName(batch_rows.select(F.col("date").alias("newest_day"))).agg(
-                    F.max("newest_day").alias("newest_day")
-                ),
-                version,
-            )
-        complete.write(_newly_complete(store, before, newest, version, complete_after_days), version)
+            batch_day = partial_rows.agg(F.max("newest_day")).first()[0]
+        prev_row = newest.read(as_of=version - 1).first()
+        prev_day = prev_row[0] if prev_row else None
+        newest_day = max((d for d in (prev_day, batch_day) if d is not None), default=None)
+        newest.write(spark.createDataFrame([(newest_day,)], "newest_day date"), version)
+        complete.write(_newly_complete(store, version, prev_day, newest_day, complete_after_days), version)
 
     run_available(rows.writeStream.foreachBatch(add_batch), f"{work}/checkpoint")
     return _weekly_windows(store.read())
