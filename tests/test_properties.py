@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from epiwatch.operators import approx, cleaning, summaries, timeseries
@@ -61,8 +62,9 @@ def test_quarantine_partitions_the_input(spark, root):
     assert valid.count() + quarantined.count() == read_source(spark, folder, "country_daily").count()
 
 
-def test_approximate_distinct_counts_within_five_percent(spark, root):
-    folder = f"{root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_approximate_distinct_counts_within_five_percent(spark, root, scale):
+    folder = f"{root}/{scale}"
     con = duck(folder)
     exact = dict(con.execute(approx.APPROX_DISTINCT_COUNTIES_SQL).fetchall())
     for state, estimate in reports.approx_distinct_counties(spark, folder).collect():
