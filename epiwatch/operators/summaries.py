@@ -288,10 +288,12 @@ def state_daily_totals(counties: DataFrame) -> DataFrame:
     """State totals per day over the deduplicated county feed.
 
     After deduplication a county has one row per day, so the row count of a
-    (state, date) group is its number of distinct counties.
+    (state, date) group is its number of distinct counties. Only the columns
+    the totals need go through the deduplicating shuffle.
     """
+    needed = counties.select("uid", "date", "state", "confirmed", "deaths")
     return (
-        dedupe_counties(counties)
+        dedupe_counties(needed)
         .groupBy("state", "date")
         .agg(
             F.sum("confirmed").alias("confirmed"),
