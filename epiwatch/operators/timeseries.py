@@ -267,9 +267,13 @@ def county_new_cases(counties: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     """Each county's daily new cases and deaths from its deduplicated cumulative counts.
 
     ``keep`` carries further county columns (such as ``state``) from the
-    surviving row.
+    surviving row. Without them only the counts go through the shuffle:
+    copies tied on the counts give the same answer whichever survives. With
+    them the whole row is compared, so the kept columns come from the same
+    copy as in the deduplicated feed.
     """
-    rows = dedupe_counties(counties.select("uid", "date", "confirmed", "deaths", *keep))
+    counts = ("uid", "date", "confirmed", "deaths")
+    rows = dedupe_counties(counties if keep else counties.select(*counts)).select(*counts, *keep)
     w = Window.partitionBy("uid").orderBy("date")
     return rows.select(
         "uid",
