@@ -191,10 +191,18 @@ def run_report(
     ``(insight, answer)`` rows (an empty source gives a NULL answer).
     """
     write_parquet(metrics.with_severity(snapshot), f"{out_dir}/severity_export/severity")
-    write_csv(summaries.region_summary(panel), f"{out_dir}/region_summary_export/region_summary")
+    regions_path = write_csv(
+        summaries.region_summary(panel), f"{out_dir}/region_summary_export/region_summary"
+    )
+    # The regional answer is read from the summary just written (one row per
+    # region) instead of cleaning the panel a second time.
+    regions = scan_csv(spark, regions_path, REGION_SUMMARY_SCHEMA)
+    top_region = regions.orderBy(
+        F.col("total_recovered").desc_nulls_last(), F.col("region").asc_nulls_last()
+    ).limit(1)
     answers = [
         ("Highest Death Rate", ranking.highest_death_rate(snapshot).select("entity")),
-        ("Fastest Recovering Region", ranking.most_recovered_region(panel).select("region")),
+        ("Fastest Recovering Region", top_region.select("region")),
         ("Global Cases Peaked On", timeseries.cases_peak_date(daily).select(F.date_format("date", "yyyy-MM-dd"))),
         ("Global Deaths Peaked On", timeseries.deaths_peak_date(daily).select(F.date_format("date", "yyyy-MM-dd"))),
         ("Best Recovery Handling Country", ranking.best_recovery_entity(snapshot).select("entity")),
