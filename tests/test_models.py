@@ -96,3 +96,27 @@ def test_case_clusters_of_no_points(spark):
     result = geo.case_clusters(empty)
     assert result.count() == 0
     assert [f.name for f in result.schema.fields][:3] == ["cluster", "center_lat", "center_lon"]
+
+
+def test_forecast_beats_persistence_on_held_out_days(spark, root):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    panel = reports.cleaned_panel(spark, f"{root}/sf0.1")
+    last = F.max("date").over(Window.partitionBy("entity"))
+    marked = panel.withColumn("last", last)
+    train = marked.where(F.col("date") <= F.date_sub("last", 7)).drop("last")
+    held_out = marked.where(F.col("date") > F.date_sub("last", 7)).select(
+        "entity", F.col("date").alias("forecast_date"), F.col("new_cases").alias("actual")
+    )
+    forecast = models.case_forecast(train).join(held_out, ["entity", "forecast_date"])
+    trend_error = forecast.agg(F.avg(F.abs(F.col("forecast_new_cases") - F.col("actual")))).first()[0]
+    train_last = F.max("date").over(Window.partitionBy("entity"))
+    persistence = (
+        train.withColumn("train_last", train_last)
+        .where(F.col("date") == F.col("train_last"))
+        .select("entity", F.col("new_cases").alias("last_value"))
+    )
+    naive = held_out.join(persistence, "entity")
+    naive_error = naive.agg(F.avg(F.abs(F.col("last_value") - F.col("actual")))).first()[0]
+    assert trend_error < naive_error
