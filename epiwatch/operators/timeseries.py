@@ -6,6 +6,11 @@ holds at most one row per reporting day whatever the input volume: raw
 duplicates (however hot) are collapsed by the partial aggregation of the
 cleaning step before any window sees them.
 
+The window's shuffle by place comes after the cleaning shuffle by (place,
+day) on purpose. Deduplicating inside the place window would save that
+shuffle but send every copy of a hot key to one task; the grouped
+deduplication combines copies before they move.
+
 Unpartitioned windows appear only on the world series, which has one row
 per day and does not grow with the number of places.
 """
