@@ -9,6 +9,7 @@ the stored table rather than a second computation of it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -20,7 +21,8 @@ from epiwatch.operators import cleaning, metrics, profile, ranking, summaries, t
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, CLEAN_SNAPSHOT_CTE, with_ctes
 from epiwatch.plans import reports
 from epiwatch.session import new_work_dir
-from epiwatch.sources.catalog import read_source
+from epiwatch.sources.catalog import read_source, source_path
+from epiwatch.sources.csv_headers import CSV_HEADERS
 from epiwatch.sources.files import scan_csv, write_csv, write_parquet
 from epiwatch.sources.schemas import (
     COUNTRY_DAILY,
@@ -128,6 +130,30 @@ def ingest_sources(spark: SparkSession, folder: str, out_dir: str | None = None)
     return profile.row_counts(stored)
 
 
+def ingest_csv_sources(
+    spark: SparkSession,
+    files: Mapping[str, str],
+    out_dir: str,
+    headers: Mapping[str, Mapping[str, str]] | None = None,
+) -> DataFrame:
+    """Convert CSV exports into a data folder the jobs read.
+
+    ``files`` maps source names to CSV paths; ``headers`` maps a source name
+    to its file-header -> column mapping (default: the published layouts of
+    ``csv_headers``; sources without one must already use the column
+    names). Each source is read by header name under its declared schema
+    and written to ``{out_dir}/{name}.parquet``. Returns the row count of
+    each stored source.
+    """
+    layouts = CSV_HEADERS if headers is None else headers
+    stored = {}
+    for name, path in files.items():
+        rows = scan_csv(spark, path, SOURCE_SCHEMAS[name], headers=layouts.get(name))
+        target = write_parquet(rows, source_path(out_dir, name))
+        stored[name] = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(target)
+    return profile.row_counts(stored)
+
+
 def clean_sources(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The cleaning stage; returns the stored cleaned panel.
 

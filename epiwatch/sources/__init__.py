@@ -8,11 +8,13 @@ from epiwatch.sources.catalog import (
     read_table,
     source_path,
 )
+from epiwatch.sources.csv_headers import CSV_HEADERS
 from epiwatch.sources.files import scan_csv, write_csv, write_parquet
 from epiwatch.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
 from epiwatch.sources.tables import StoredTable
 
 __all__ = [
+    "CSV_HEADERS",
     "SOURCE_NAMES",
     "SOURCE_SCHEMAS",
     "SchemaMismatch",

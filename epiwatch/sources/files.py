@@ -8,6 +8,8 @@ field, and +Infinity is written as ``Infinity``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +28,7 @@ def scan_csv(
     path: str,
     schema: StructType | None = None,
     multiline: bool = False,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a headed CSV.
 
@@ -33,8 +36,10 @@ def scan_csv(
     field is read as text and cast to the declared type, so a missing column
     raises and a malformed value fails the cast under ANSI mode. ``inf`` and
     ``Infinity`` both parse as +Infinity, and an empty string stays apart
-    from NULL. Without ``schema`` types are
-    inferred, which costs an extra pass over the data.
+    from NULL. ``headers`` maps file headers to declared column names (see
+    ``csv_headers`` for the published layouts); headers with dots, slashes
+    or commas are fine. Without ``schema`` types are inferred, which costs
+    an extra pass over the data.
     """
     reader = (
         spark.read.option("header", "true")
@@ -48,11 +53,22 @@ def scan_csv(
     # An unquoted empty field is NULL and a quoted one ("") the empty string,
     # as the writer produces them; the default would read both as NULL.
     raw = reader.option("inferSchema", "false").option("nullValue", "\u0000").csv(path)
+    source_of = {target: header for header, target in (headers or {}).items()}
     present = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    missing = [f.name for f in schema.fields if source_of.get(f.name, f.name) not in present]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(
+        *[
+            F.col(_quoted(source_of.get(f.name, f.name))).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def _quoted(name: str) -> str:
+    """A column reference that takes dots and other characters literally."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def write_parquet(df: DataFrame, path: str) -> str:

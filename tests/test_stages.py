@@ -140,3 +140,47 @@ def test_mortality_export_is_written_in_order(spark, sf001, scratch):
         lines.extend(body[1:])
     ratios = [float(line.rsplit(",", 1)[1]) for line in lines]
     assert ratios == sorted(ratios, reverse=True)
+
+
+def test_scan_csv_reads_the_published_layout(spark, scratch):
+    from epiwatch.sources.csv_headers import COUNTRY_CENSUS_HEADERS, WORLD_DAILY_HEADERS
+    from epiwatch.sources.schemas import COUNTRY_CENSUS, WORLD_DAILY
+
+    # Rows made up for the test, in the published header layout.
+    world = f"{scratch}/world.csv"
+    with open(world, "w", encoding="utf-8") as handle:
+        handle.write(",".join(WORLD_DAILY_HEADERS) + "\n")
+        handle.write("2023-03-01,10,1,0,9,10,1,0,10.0,0.0,inf,3\n")
+    rows = scan_csv(spark, world, WORLD_DAILY, headers=WORLD_DAILY_HEADERS).collect()
+    assert rows[0]["entity_count"] == 3
+    assert rows[0]["deaths_per_100_recovered"] == float("inf")
+    assert rows[0]["date"] == dt.date(2023, 3, 1)
+
+    census = f"{scratch}/census.csv"
+    header = ",".join(f'"{h}"' if "," in h else h for h in COUNTRY_CENSUS_HEADERS)
+    with open(census, "w", encoding="utf-8") as handle:
+        handle.write(header + "\n")
+        handle.write("Nüfégé ,Somewhere,1000,50,,2,,40,,8,,50000,2000.0,,,\n")
+    row = scan_csv(spark, census, COUNTRY_CENSUS, headers=COUNTRY_CENSUS_HEADERS).first()
+    assert row["entity"] == "Nüfégé "
+    assert row["serious_critical"] is None
+    assert row["new_cases"] is None
+    assert row["cases_per_million"] == 50000
+    assert row["region"] is None
+
+
+def test_csv_exports_convert_to_a_data_folder(spark, sf001, scratch):
+    from epiwatch.plans import reports
+    from epiwatch.sources.csv_headers import CSV_HEADERS
+
+    files = {}
+    for name in SOURCE_NAMES:
+        df = read_source(spark, sf001, name)
+        layout = CSV_HEADERS.get(name, {})
+        published = df.select(*[F.col(layout_col).alias(header) for header, layout_col in layout.items()]) if layout else df
+        files[name] = write_csv(published, f"{scratch}/csv/{name}")
+    counts = dict(stages.ingest_csv_sources(spark, files, f"{scratch}/data").collect())
+    assert counts == {n: read_source(spark, sf001, n).count() for n in SOURCE_NAMES}
+    converted = f"{scratch}/data"
+    for job in (reports.region_summary, reports.top_per_region, reports.state_top_counties, reports.peak_dates):
+        assert spark_rows(job(spark, converted)) == spark_rows(job(spark, sf001))
