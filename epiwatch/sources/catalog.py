@@ -45,13 +45,20 @@ _CHECKED_FILES: set[tuple[str, int, int, str]] = set()
 
 
 def _file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """(size, modification time) of a plain file, or None for a folder or a missing path."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    """(size, modification time) of a plain file, or None for a folder or a missing path.
+
+    Also None where the session exposes no file system handle (a remote
+    session), in which case the schema is simply checked on every read.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hadoop_path):
+            return None
+        status = fs.getFileStatus(hadoop_path)
+    except Exception:
         return None
-    status = fs.getFileStatus(hadoop_path)
     if status.isDirectory():
         return None
     return int(status.getLen()), int(status.getModificationTime())
