@@ -1,7 +1,7 @@
 """Stored tables that survive interrupted writes.
 
 A ``StoredTable`` keeps numbered Parquet versions under one folder
-(``v=00000001``, ``v=00000002``, ...). Spark's file committer writes a
+(``tablever=00000001``, ``tablever=00000002``, ...). Spark's file committer writes a
 ``_SUCCESS`` marker only after every task has committed, so a version
 without the marker is an interrupted write: readers skip it and the next
 write simply takes a new number. Readers see the committed versions only,
@@ -15,9 +15,15 @@ cannot apply twice.
 A table may be partitioned by a derived column (for example the month of
 a date). A version then holds only the partitions it rewrote, and a reader
 takes each partition from the latest committed version that holds it: a
-merge touching two months rewrites two months, not the table. Versions are
-never deleted by the table itself; expiring old ones is left to the
-storage's retention policy.
+merge touching two months rewrites two months, not the table. An append
+table instead adds each version's rows to the earlier ones.
+
+So that reads stay cheap after thousands of versions, every
+``compact_every``-th version of a partitioned or append table is written as
+a full snapshot of the table under its own number, in a folder named
+``tablever=NNNNNNNN.full`` (the name commits together with the data); readers walk
+back only to the newest full snapshot. Versions are never deleted by the
+table itself; expiring old ones is left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -28,7 +34,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_PREFIX = "v="
+# Version folders are named ``tablever=NNNNNNNN``: Spark's partition
+# discovery reads the name as a column, so it must not match a data column.
+_PREFIX = "tablever="
+_FULL_SUFFIX = ".full"
 _MARKER = "_SUCCESS"
 
 
@@ -40,6 +49,7 @@ class StoredTable:
         schema: StructType,
         partition: tuple[str, Column] | None = None,
         append: bool = False,
+        compact_every: int = 64,
     ):
         """``partition`` is ``(name, expression)``: a string column derived from the rows.
 
@@ -52,6 +62,7 @@ class StoredTable:
         self.schema = schema
         self.partition = partition
         self.append = append
+        self.compact_every = compact_every
 
     # --- file system --------------------------------------------------------
 
@@ -67,27 +78,60 @@ class StoredTable:
             return []
         return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
 
+    def _has_marker(self, folder: str) -> bool:
+        fs, marker = self._fs_path(f"{folder}/{_MARKER}")
+        return bool(fs.exists(marker))
+
     # --- versions -------------------------------------------------------------
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:08d}"
+    def version_path(self, version: int, full: bool = False) -> str:
+        return f"{self.path}/{_PREFIX}{version:08d}{_FULL_SUFFIX if full else ''}"
+
+    def _committed_path(self, version: int) -> str | None:
+        """Folder of ``version`` if it is committed (either form), else None."""
+        for full in (True, False):
+            folder = self.version_path(version, full)
+            if self._has_marker(folder):
+                return folder
+        return None
 
     def is_committed(self, version: int) -> bool:
-        fs, marker = self._fs_path(f"{self.version_path(version)}/{_MARKER}")
-        return bool(fs.exists(marker))
+        return self._committed_path(version) is not None
 
-    def committed_versions(self, as_of: int | None = None) -> list[int]:
-        found = []
+    def _version_numbers(self, as_of: int | None = None) -> list[int]:
+        """Version numbers present under the table folder (one listing), ascending."""
+        numbers = set()
         for name in self._child_dirs(self.path):
             if name.startswith(_PREFIX):
-                version = int(name[len(_PREFIX):])
-                if (as_of is None or version <= as_of) and self.is_committed(version):
-                    found.append(version)
-        return sorted(found)
+                numbers.add(int(name[len(_PREFIX):].removesuffix(_FULL_SUFFIX)))
+        return sorted(v for v in numbers if as_of is None or v <= as_of)
+
+    def _needed(self, as_of: int | None = None) -> list[tuple[int, str]]:
+        """(version, folder) of the committed versions a reader needs, ascending.
+
+        A plain table needs only its newest committed version; a partitioned
+        or append table needs every committed version back to the newest
+        full snapshot.
+        """
+        needed: list[tuple[int, str]] = []
+        for version in reversed(self._version_numbers(as_of)):
+            folder = self._committed_path(version)
+            if folder is None:
+                continue
+            needed.append((version, folder))
+            if (self.partition is None and not self.append) or folder.endswith(_FULL_SUFFIX):
+                break
+        return sorted(needed)
+
+    def committed_versions(self, as_of: int | None = None) -> list[int]:
+        """The committed versions a reader needs, ascending."""
+        return [version for version, _ in self._needed(as_of)]
 
     def current_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
+        for version in reversed(self._version_numbers()):
+            if self.is_committed(version):
+                return version
+        return None
 
     # --- reading --------------------------------------------------------------
 
@@ -98,10 +142,10 @@ class StoredTable:
         name = self.partition[0]
         wanted = None if partitions is None else {f"{name}={p}" for p in partitions}
         latest: dict[str, str] = {}
-        for version in self.committed_versions(as_of):
-            for child in self._child_dirs(self.version_path(version)):
+        for _, folder in self._needed(as_of):
+            for child in self._child_dirs(folder):
                 if child.startswith(f"{name}=") and (wanted is None or child in wanted):
-                    latest[child] = f"{self.version_path(version)}/{child}"
+                    latest[child] = f"{folder}/{child}"
         return sorted(latest.values())
 
     def partition_values(self, as_of: int | None = None) -> list[str]:
@@ -112,34 +156,34 @@ class StoredTable:
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
+    def _with_partition_column(self) -> StructType:
+        name = self.partition[0]
+        return StructType([*self.schema.fields, StructField(name, StringType(), True)])
+
     def read(self, partitions: Iterable[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The committed table (optionally only some partitions, or as of a version)."""
         if self.append:
-            return self._read_versions(self.committed_versions(as_of))
+            folders = [folder for _, folder in self._needed(as_of)]
+            if not folders:
+                return self._empty()
+            schema = self.schema if self.partition is None else self._with_partition_column()
+            return self.spark.read.schema(schema).parquet(*folders).select(*self.schema.fieldNames())
         if self.partition is None:
-            versions = self.committed_versions(as_of)
-            if not versions:
+            needed = self._needed(as_of)
+            if not needed:
                 return self._empty()
-            return self.spark.read.schema(self.schema).parquet(self.version_path(versions[-1]))
+            return self.spark.read.schema(self.schema).parquet(needed[-1][1])
         return self.read_paths(self.partition_paths(partitions, as_of))
 
-    def _read_versions(self, versions: list[int]) -> DataFrame:
-        if not versions:
-            return self._empty()
-        paths = [self.version_path(v) for v in versions]
-        if self.partition is None:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        name = self.partition[0]
-        with_partition = StructType([*self.schema.fields, StructField(name, StringType(), True)])
-        return self.spark.read.schema(with_partition).parquet(*paths).select(*self.schema.fieldNames())
-
     def read_paths(self, paths: list[str]) -> DataFrame:
         """Rows of the given partition folders of a partitioned table."""
         if not paths:
             return self._empty()
-        name = self.partition[0]
-        with_partition = StructType([*self.schema.fields, StructField(name, StringType(), True)])
-        rows = self.spark.read.schema(with_partition).option("basePath", self.path).parquet(*paths)
+        rows = (
+            self.spark.read.schema(self._with_partition_column())
+            .option("basePath", self.path)
+            .parquet(*paths)
+        )
         return rows.select(*self.schema.fieldNames())
 
     # --- writing --------------------------------------------------------------
@@ -154,8 +198,9 @@ class StoredTable:
 
         For a partitioned table ``df`` holds complete contents of the
         partitions it covers; other partitions keep their earlier version.
-        Returns the version number. An already committed version is left as
-        it is, which makes replays idempotent.
+        For an append table ``df`` holds the rows to add. Returns the version
+        number. An already committed version is left as it is, which makes
+        replays idempotent.
         """
         if version is None:
             current = self.current_version()
@@ -163,14 +208,35 @@ class StoredTable:
         if self.is_committed(version):
             return version
         rows = df.select(*self.schema.fieldNames())
-        writer_target = self.version_path(version)
+        full = (self.partition is not None or self.append) and self._due_for_snapshot(version)
+        if full:
+            rows = self._with_unchanged_rows(rows, version)
+        target = self.version_path(version, full)
         if self.partition is None:
-            rows.write.mode("overwrite").parquet(writer_target)
+            rows.write.mode("overwrite").parquet(target)
         else:
             name, expr = self.partition
-            rows.withColumn(name, expr).write.mode("overwrite").partitionBy(name).parquet(writer_target)
+            rows.withColumn(name, expr).write.mode("overwrite").partitionBy(name).parquet(target)
         return version
 
+    def _due_for_snapshot(self, version: int) -> bool:
+        """Whether the readers' chain back to the last full snapshot has grown too long.
+
+        Depends only on committed earlier versions, so a retried write makes
+        the same choice.
+        """
+        return len(self._needed(as_of=version - 1)) >= self.compact_every
+
+    def _with_unchanged_rows(self, rows: DataFrame, version: int) -> DataFrame:
+        """``rows`` plus every earlier row this version would otherwise leave to older versions."""
+        previous = version - 1
+        if self.append:
+            return self.read(as_of=previous).unionByName(rows)
+        name, expr = self.partition
+        written = {r[0] for r in rows.select(expr.alias(name)).distinct().collect()}
+        untouched = [p for p in self.partition_values(as_of=previous) if p not in written]
+        return self.read(untouched, as_of=previous).unionByName(rows)
+
 
 def month_partition(date_column: str = "date") -> tuple[str, Column]:
     """Partition by calendar month of ``date_column`` (``yyyy-MM``)."""

@@ -184,3 +184,26 @@ def test_csv_exports_convert_to_a_data_folder(spark, sf001, scratch):
     converted = f"{scratch}/data"
     for job in (reports.region_summary, reports.top_per_region, reports.state_top_counties, reports.peak_dates):
         assert spark_rows(job(spark, converted)) == spark_rows(job(spark, sf001))
+
+
+def test_stored_tables_compact_into_full_snapshots(spark, scratch):
+    schema = spark.createDataFrame([], "k bigint, m string, v bigint").schema
+    part = ("month", F.col("m"))
+    table = StoredTable(spark, f"{scratch}/p", schema, part, compact_every=2)
+    log = StoredTable(spark, f"{scratch}/a", schema, append=True, compact_every=2)
+    expected: dict = {}
+    for version, (m, v) in enumerate([("a", 1), ("b", 2), ("a", 3), ("c", 4), ("b", 5), ("c", 6)], start=1):
+        rows = spark.createDataFrame([(version, m, v)], schema)
+        expected[m] = (version, m, v)
+        table.write(rows, version)
+        log.write(rows, version)
+        assert sorted(tuple(r) for r in table.read().collect()) == sorted(expected.values())
+        assert sorted(r["k"] for r in log.read().collect()) == list(range(1, version + 1))
+    folders = sorted(os.listdir(f"{scratch}/p"))
+    assert any(name.endswith(".full") for name in folders)
+    # Readers need only the versions back to the newest full snapshot.
+    assert len(table.committed_versions()) <= 2
+    assert len(log.committed_versions()) <= 2
+    # A replayed version is still a no-op.
+    log.write(spark.createDataFrame([(99, "z", 0)], schema), 6)
+    assert sorted(r["k"] for r in log.read().collect()) == list(range(1, 7))
