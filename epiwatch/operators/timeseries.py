@@ -138,6 +138,22 @@ LEFT JOIN (SELECT p.entity, max(p.date) AS half_date
   ON l.entity = h.entity""",
 )
 
+COUNTY_HOTSPOTS_SQL = with_ctes(
+    CLEAN_COUNTY_CTE,
+    body="""SELECT state, uid, admin2, latest_date, recent_mean, state_mean, recent_mean / state_mean AS ratio
+FROM (
+    SELECT c.*, avg(recent_mean) OVER (PARTITION BY state) AS state_mean
+    FROM (
+        SELECT uid, state, admin2, latest_date, avg(new_cases) AS recent_mean
+        FROM (
+            SELECT uid, state, admin2, date, max(date) OVER (PARTITION BY uid) AS latest_date,
+                   confirmed - lag(confirmed) OVER (PARTITION BY uid ORDER BY date) AS new_cases
+            FROM clean_county)
+        WHERE date > latest_date - INTERVAL 7 DAY
+        GROUP BY uid, state, admin2, latest_date) c)
+WHERE recent_mean > 0 AND recent_mean > 3.0 * state_mean""",
+)
+
 PROVINCE_LATEST_SQL = """
 SELECT entity, province, date, lat, lon, confirmed, deaths, recovered, active, last_update
 FROM province_daily
@@ -319,6 +335,33 @@ def doubling_time(panel: DataFrame) -> DataFrame:
     )
 
 
+def county_hotspots(counties: DataFrame, factor: float = 3.0, days: int = 7) -> DataFrame:
+    """Counties whose recent daily new cases stand out against their state.
+
+    For each county: ``recent_mean``, the mean of its non-NULL daily new
+    cases over the ``days`` calendar days ending on its latest report. For
+    each state: ``state_mean``, the mean of its counties' recent means. A
+    county is a hotspot when its recent mean is positive and above
+    ``factor`` times its state's. The windows run per county (bounded by the
+    calendar); the state means are one row per state.
+    """
+    daily = county_new_cases(counties, keep=("state", "admin2"))
+    latest = F.max("date").over(Window.partitionBy("uid"))
+    recent = daily.withColumn("latest_date", latest).where(
+        F.col("date") > F.date_sub(F.col("latest_date"), days)
+    )
+    per_county = recent.groupBy("uid", "state", "admin2", "latest_date").agg(
+        F.avg("new_cases").alias("recent_mean")
+    )
+    per_state = per_county.groupBy("state").agg(F.avg("recent_mean").alias("state_mean"))
+    return (
+        per_county.join(per_state, "state")
+        .withColumn("ratio", F.try_divide(F.col("recent_mean"), F.col("state_mean")))
+        .where((F.col("recent_mean") > 0) & (F.col("recent_mean") > F.lit(factor) * F.col("state_mean")))
+        .select("state", "uid", "admin2", "latest_date", "recent_mean", "state_mean", "ratio")
+    )
+
+
 def province_latest(locations: DataFrame) -> DataFrame:
     """Each (entity, province) group's most recent report with its position.
 

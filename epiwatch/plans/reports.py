@@ -381,6 +381,11 @@ def doubling_time(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.doubling_time(cleaned_panel(spark, folder))
 
 
+def county_hotspots(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Counties whose mean daily new cases over their latest week exceed a multiple of their state's."""
+    return timeseries.county_hotspots(counties(spark, folder), factor)
+
+
 def province_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each province's most recent report with its position."""
     return timeseries.province_latest(locations(spark, folder))

@@ -107,6 +107,7 @@ CASES = {
     "state_weekly_growth": (reports.state_weekly_growth, summaries.STATE_WEEKLY_GROWTH_SQL, False),
     "doubling_time": (reports.doubling_time, timeseries.DOUBLING_TIME_SQL, False),
     "reporting_lag": (reports.reporting_lag, summaries.REPORTING_LAG_SQL, False),
+    "county_hotspots": (reports.county_hotspots, timeseries.COUNTY_HOTSPOTS_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
