@@ -147,8 +147,8 @@ def stream_panel_upsert(
     rows = stream if stream is not None else stream_source(spark, folder, "country_daily")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as rows:
-            merge_into_panel(store, rows, version=batch_id + 1)
+        with persisted(batch) as batch_rows:
+            merge_into_panel(store, batch_rows, version=batch_id + 1)
 
     run_available(rows.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
     return store.read()
@@ -185,15 +185,15 @@ def stream_region_totals(
         version = batch_id + 1
         if sums.is_committed(version):
             return
-        with persisted(batch) as rows:
-            touched = panel.partitions_of(rows)
-            merge_into_panel(panel, rows, version=version)
+        with persisted(batch) as batch_rows:
+            touched = panel.partitions_of(batch_rows)
+            merge_into_panel(panel, batch_rows, version=version)
         before = panel.read(touched, as_of=version - 1)
         after = panel.read(touched, as_of=version)
         delta = _signed_region_sums(after, 1).unionByName(_signed_region_sums(before, -1))
         numeric = [c for c in delta.columns if c != "region"]
         merged = (
-            sums.read()
+            sums.read(as_of=version - 1)
             .unionByName(delta)
             .groupBy("region")
             .agg(*[F.sum(c).alias(c) for c in numeric])
@@ -290,8 +290,8 @@ def stream_late_province_reports(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as rows:
-            updates = rows.select("region", "date", "confirmed", "deaths", "late_rows")
+        with persisted(batch) as batch_rows:
+            updates = batch_rows.select("region", "date", "confirmed", "deaths", "late_rows")
             replace_rows(store, updates, ["region", "date"], batch_id + 1)
 
     run_available(per_day.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
