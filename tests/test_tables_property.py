@@ -1,0 +1,55 @@
+"""Stored tables against a plain-Python model under random writes, replays and interruptions."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from epiwatch.sources.tables import StoredTable
+
+# A step: ("write", partition letter, value), ("replay",) or ("interrupt",).
+steps = st.lists(
+    st.one_of(
+        st.tuples(st.just("write"), st.sampled_from("abc"), st.integers(0, 9)),
+        st.just(("replay",)),
+        st.just(("interrupt",)),
+    ),
+    min_size=1,
+    max_size=9,
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(steps, st.integers(min_value=1, max_value=3))
+def test_stored_tables_follow_the_model(spark, plan, compact_every):
+    schema = spark.createDataFrame([], "k bigint, m string, v bigint").schema
+    root = tempfile.mkdtemp(prefix="stored-table-")
+    table = StoredTable(spark, f"{root}/p", schema, ("month", F.col("m")), compact_every=compact_every)
+    log = StoredTable(spark, f"{root}/a", schema, append=True, compact_every=compact_every)
+    model_table: dict[str, tuple] = {}
+    model_log: list[tuple] = []
+    version = 0
+    for step in plan:
+        if step[0] == "write":
+            version += 1
+            row = (version, step[1], step[2])
+            df = spark.createDataFrame([row], schema)
+            table.write(df, version)
+            log.write(df, version)
+            model_table[step[1]] = row
+            model_log.append(row)
+        elif step[0] == "replay" and version:
+            # The same version again, with other rows: must change nothing.
+            df = spark.createDataFrame([(-1, "z", -1)], schema)
+            table.write(df, version)
+            log.write(df, version)
+        elif step[0] == "interrupt":
+            # A version folder left without its commit marker, as a stopped write leaves it.
+            for t in (table, log):
+                os.makedirs(t.version_path(version + 1), exist_ok=True)
+        assert sorted(tuple(r) for r in table.read().collect()) == sorted(model_table.values())
+        assert sorted(tuple(r) for r in log.read().collect()) == sorted(model_log)
