@@ -23,13 +23,14 @@ State is kept where Spark keeps it best:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epiwatch.functions.names import standard_name
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, with_ctes
@@ -39,6 +40,8 @@ from epiwatch.session import new_work_dir
 from epiwatch.sources.tables import StoredTable, month_partition
 from epiwatch.streaming.sources import stream_source
 
+_log = logging.getLogger(__name__)
+
 # How far behind the newest report day a province row may arrive and still
 # count: reports are published up to about a month after their day.
 DEFAULT_DELAY = "45 days"
@@ -107,13 +110,23 @@ def persisted(df: DataFrame):
         cached.unpersist()
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Run a streaming write over all data available now, then stop.
 
-    Raises if the query fails.
+    Raises if the query fails; returns the finished query for its progress.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as behind the watermark (recent batches)."""
+    return sum(
+        int(op.get("numRowsDroppedByWatermark", 0) or 0)
+        for progress in query.recentProgress
+        for op in progress.get("stateOperators", [])
+    )
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -294,7 +307,16 @@ def stream_late_province_reports(
             updates = batch_rows.select("region", "date", "confirmed", "deaths", "late_rows")
             replace_rows(store, updates, ["region", "date"], batch_id + 1)
 
-    run_available(per_day.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
+    query = run_available(
+        per_day.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint"
+    )
+    dropped = rows_dropped_by_watermark(query)
+    if dropped:
+        _log.warning(
+            "%d province rows arrived more than %s behind the newest report day and were not counted",
+            dropped,
+            delay,
+        )
     return store.read()
 
 

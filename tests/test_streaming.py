@@ -121,3 +121,18 @@ def test_weekly_windows_are_published_once_when_complete(spark, sf001, scratch):
     newest = max(r[1] for r in final_rows)
     unpublished = {k for k in final_rows if k not in {(r[0], r[1]) for r in published_rows}}
     assert all(k[1] > newest - dt.timedelta(days=21) for k in unpublished)
+
+
+def test_rows_behind_the_watermark_are_reported(spark, sf001, scratch, caplog):
+    feed = f"{scratch}/feed"
+    path = f"{feed}/province_daily.parquet"
+    rows = read_source(spark, sf001, "province_daily")
+    newest_first = rows.withColumn("_part", F.ntile(4).over(Window.orderBy(F.col("date").desc())))
+    for part in range(1, 5):
+        newest_first.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(path)
+    stream = stream_source(spark, feed, "province_daily", max_files_per_trigger=1)
+    with caplog.at_level("WARNING", logger="epiwatch.streaming.jobs"):
+        streaming.stream_late_province_reports(
+            spark, feed, work_dir=f"{scratch}/work", stream=stream, delay="10 days"
+        ).count()
+    assert any("were not counted" in message for message in caplog.messages)
