@@ -159,15 +159,17 @@ def clean_sources(spark: SparkSession, folder: str, out_dir: str | None = None)
 
     Writes, in order: the province null audit (before filling), the filled
     province feed, the renamed snapshot and second source, and the cleaned
-    panel. Running it on its own output changes nothing.
+    panel. The cleaned tables are stored under their source names
+    (``{out_dir}/{name}.parquet``), so the output folder is itself a source
+    folder; running the stage on it changes nothing.
     """
     out = _out(spark, out_dir, "clean")
     provinces = read_source(spark, folder, "province_daily")
-    write_parquet(cleaning.null_audit(provinces), f"{out}/province_null_audit")
-    write_parquet(cleaning.fill_missing(provinces), f"{out}/province_daily")
-    write_parquet(reports.cleaned_snapshot(spark, folder), f"{out}/country_latest")
-    write_parquet(reports.cleaned_census(spark, folder), f"{out}/country_census")
-    path = write_parquet(reports.cleaned_panel(spark, folder), f"{out}/country_daily")
+    write_parquet(cleaning.null_audit(provinces), f"{out}/province_null_audit.parquet")
+    write_parquet(cleaning.fill_missing(provinces), source_path(out, "province_daily"))
+    write_parquet(reports.cleaned_snapshot(spark, folder), source_path(out, "country_latest"))
+    write_parquet(reports.cleaned_census(spark, folder), source_path(out, "country_census"))
+    path = write_parquet(reports.cleaned_panel(spark, folder), source_path(out, "country_daily"))
     return spark.read.schema(COUNTRY_DAILY).parquet(path)
 
 

@@ -207,3 +207,16 @@ def test_stored_tables_compact_into_full_snapshots(spark, scratch):
     # A replayed version is still a no-op.
     log.write(spark.createDataFrame([(99, "z", 0)], schema), 6)
     assert sorted(r["k"] for r in log.read().collect()) == list(range(1, 7))
+
+
+def test_cleaning_its_own_output_changes_nothing(spark, root, scratch):
+    first = stages.clean_sources(spark, f"{root}/odd", out_dir=f"{scratch}/once")
+    second = stages.clean_sources(spark, f"{scratch}/once", out_dir=f"{scratch}/twice")
+    assert spark_rows(second) == spark_rows(first)
+    for name in ("province_daily", "country_latest", "country_census"):
+        assert spark_rows(read_source(spark, f"{scratch}/twice", name)) == spark_rows(
+            read_source(spark, f"{scratch}/once", name)
+        )
+    audit = spark.read.parquet(f"{scratch}/once/province_null_audit.parquet")
+    assert audit.count() > 0
+    assert spark.read.parquet(f"{scratch}/twice/province_null_audit.parquet").count() == 0
