@@ -113,14 +113,16 @@ def ingest_sources(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Load the six sources under their declared schemas and store each as a table.
 
     A missing or mistyped column fails the job before anything is written.
-    Rows are stored unchanged (repeats, NULLs, +Infinity, spaces). Returns
-    ``(table_name, row_count)`` counted from the stored tables.
+    Rows are stored unchanged (repeats, NULLs, +Infinity, spaces) as
+    ``{out_dir}/{name}.parquet``, so the output is a source folder for every
+    report. Returns ``(table_name, row_count)`` counted from the stored
+    tables.
     """
     out = _out(spark, out_dir, "ingest")
     sources = {name: read_source(spark, folder, name) for name in SOURCE_NAMES}
 
     def store(name: str) -> DataFrame:
-        path = write_parquet(sources[name], f"{out}/{name}")
+        path = write_parquet(sources[name], source_path(out, name))
         return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
     # The six writes are independent jobs; submitting them together lets

@@ -46,7 +46,7 @@ def test_ingest_fails_on_a_missing_column(spark, sf001, scratch):
 def test_ingested_tables_read_back_equal(spark, sf001, scratch):
     stages.ingest_sources(spark, sf001, out_dir=scratch).collect()
     for name in SOURCE_NAMES:
-        stored = spark.read.parquet(f"{scratch}/{name}")
+        stored = spark.read.parquet(f"{scratch}/{name}.parquet")
         assert spark_rows(stored) == spark_rows(read_source(spark, sf001, name))
 
 
