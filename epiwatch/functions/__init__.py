@@ -4,7 +4,6 @@ from epiwatch.functions.names import DEFAULT_ALIASES, raw_names_for, standard_na
 from epiwatch.functions.rates import (
     growth_ratio,
     hundred_times_ratio,
-    integer_divide,
     per_100_rounded,
     percent_of,
 )
@@ -16,7 +15,6 @@ __all__ = [
     "SEVERITY_LABELS",
     "growth_ratio",
     "hundred_times_ratio",
-    "integer_divide",
     "per_100_rounded",
     "percent_of",
     "raw_names_for",

@@ -25,23 +25,23 @@ def hundred_times_ratio(x: str | Column, y: str | Column) -> Column:
     return F.try_divide(F.lit(100.0) * _col(x), _col(y))
 
 
-def integer_divide(a: Column, b: Column) -> Column:
-    """Exact integral division of longs (SQL ``div``); NULL when ``b`` is 0."""
-    return F.call_function("div", a, F.when(b != 0, b))
-
-
 def per_100_rounded(x: str | Column, y: str | Column) -> Column:
     """``100 * x / y`` rounded half away from zero to two decimals.
 
-    Computed in integers, so the rounding is exact for every pair of counts
-    (rounding a floating quotient can land on the wrong side of .005).
-    ``y = 0`` gives +Infinity for positive ``x``, -Infinity for negative
-    ``x`` and 0.0 for ``x = 0``; NULL in either gives NULL.
+    Computed in exact decimal arithmetic, so the rounding is exact for
+    every pair of counts (rounding a floating quotient can land on the wrong
+    side of .005), and converted to a double once at the end. ``y = 0``
+    gives +Infinity for positive ``x``, -Infinity for negative ``x`` and 0.0
+    for ``x = 0``; NULL in either gives NULL.
     """
     x, y = _col(x), _col(y)
-    ax, ay = F.abs(x), F.abs(y)
-    hundredths = integer_divide(F.lit(20000) * ax + ay, F.lit(2) * ay)
-    signed = F.when((x < 0) != (y < 0), -hundredths).otherwise(hundredths)
+    ax, ay = F.abs(x).cast("decimal(38,0)"), F.abs(y).cast("decimal(38,0)")
+    numerator = F.lit(20000).cast("decimal(38,0)") * ax + ay
+    denominator = F.when(ay != 0, F.lit(2).cast("decimal(38,0)") * ay)
+    # floor(numerator / denominator): the hundredths, rounded half up on magnitudes
+    hundredths = (numerator - F.pmod(numerator, denominator)) / denominator
+    magnitude = (hundredths / F.lit(100)).cast("double")
+    signed = F.when((x < 0) != (y < 0), -magnitude).otherwise(magnitude)
     on_zero = (
         F.when(x > 0, F.lit(float("inf")))
         .when(x < 0, F.lit(float("-inf")))
@@ -50,7 +50,7 @@ def per_100_rounded(x: str | Column, y: str | Column) -> Column:
     return (
         F.when(x.isNull() | y.isNull(), F.lit(None).cast("double"))
         .when(y == 0, on_zero)
-        .otherwise(signed.cast("double") / F.lit(100.0))
+        .otherwise(signed)
     )
 
 
