@@ -50,8 +50,13 @@ def case_clusters(
     located = points.groupBy("lat", "lon").agg(
         F.count(F.lit(1)).alias("point_count"), F.sum("confirmed").alias("confirmed")
     )
-    vectors = located.select("*", *_unit_vector()).withColumn(
-        "weight", F.col("confirmed").cast("double")
+    # Distinct locations are few (one per reporting position, whatever the
+    # number of days or copies); they are checkpointed once to the shared
+    # checkpoint folder and reused by the fit and both summaries below.
+    vectors = (
+        located.select("*", *_unit_vector())
+        .withColumn("weight", F.col("confirmed").cast("double"))
+        .checkpoint()
     )
     if vectors.isEmpty():
         return located.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
@@ -60,7 +65,9 @@ def case_clusters(
         k=k, seed=seed, maxIter=max_iter, weightCol="weight", featuresCol="features",
         predictionCol="cluster",
     ).fit(features)
-    assigned = model.transform(features)
+    assigned = model.transform(features).select(
+        "cluster", "point_count", "confirmed", "x", "y", "z", "weight"
+    ).checkpoint()
     w = F.col("weight")
     summary = assigned.groupBy("cluster").agg(
         F.sum("point_count").alias("point_count"),

@@ -102,12 +102,16 @@ def name_match_candidates(snapshot: DataFrame, census: DataFrame) -> DataFrame:
     (``ß`` stays ``ß``), hence the Python step. The pairing is a null-safe
     equi-join on the folded form: a plain equality would let the optimizer
     infer ``normalised IS NOT NULL`` and push that UDF call below the
-    grouping, onto every scanned row. A NULL name cannot be unmatched on
-    both sides (both copies would group together), so null-safety pairs
-    nothing extra.
+    grouping, onto every scanned row (the checkpoint now also fences it). A
+    NULL name cannot be unmatched on both sides (both copies would group
+    together), so null-safety pairs nothing extra.
     """
-    unmatched = unmatched_entities(snapshot, census).withColumn(
-        "normalised", casefold_trim(F.col("entity"))
+    # The unmatched names feed both sides of the pairing: checkpointing them
+    # (a small table) computes the grouping and the folding once.
+    unmatched = (
+        unmatched_entities(snapshot, census)
+        .withColumn("normalised", casefold_trim(F.col("entity")))
+        .checkpoint()
     )
     snap = unmatched.where(F.col("side") == "snapshot_only").select(
         F.col("entity").alias("snapshot_entity"), F.col("normalised").alias("snap_key")

@@ -343,7 +343,7 @@ def county_hotspots(counties: DataFrame, factor: float = 3.0, days: int = 7) ->
     each state: ``state_mean``, the mean of its counties' recent means. A
     county is a hotspot when its recent mean is positive and above
     ``factor`` times its state's. The windows run per county (bounded by the
-    calendar); the state means are one row per state.
+    calendar); the state means run over one row per county.
     """
     daily = county_new_cases(counties, keep=("state", "admin2"))
     latest = F.max("date").over(Window.partitionBy("uid"))
@@ -353,9 +353,11 @@ def county_hotspots(counties: DataFrame, factor: float = 3.0, days: int = 7) ->
     per_county = recent.groupBy("uid", "state", "admin2", "latest_date").agg(
         F.avg("new_cases").alias("recent_mean")
     )
-    per_state = per_county.groupBy("state").agg(F.avg("recent_mean").alias("state_mean"))
+    # The state mean is a window over the per-county rows (one per county),
+    # so the county pipeline runs once instead of feeding both sides of a join.
+    state_mean = F.avg("recent_mean").over(Window.partitionBy("state"))
     return (
-        per_county.join(per_state, "state")
+        per_county.withColumn("state_mean", state_mean)
         .withColumn("ratio", F.try_divide(F.col("recent_mean"), F.col("state_mean")))
         .where((F.col("recent_mean") > 0) & (F.col("recent_mean") > F.lit(factor) * F.col("state_mean")))
         .select("state", "uid", "admin2", "latest_date", "recent_mean", "state_mean", "ratio")

@@ -71,13 +71,12 @@ def test_latest_snapshot_scans_the_panel_once(spark, sf001):
     assert text.count("FileScan parquet") == 1
 
 
-def test_name_folding_runs_after_the_grouping(spark, sf001):
+def test_name_folding_runs_once_on_unmatched_names(spark, sf001):
+    # The unmatched names are folded once and checkpointed; the pairing
+    # reads that small table, with no further scan or Python evaluation.
     text = plan_text(reports.name_match_candidates(spark, sf001))
-    scan_lines = [line for line in text.splitlines() if "FileScan" in line]
-    assert scan_lines
-    for block in text.split("ArrowEvalPython")[1:]:
-        below = block.split("Exchange", 1)[0]
-        assert "FileScan" not in below
+    assert "FileScan" not in text
+    assert not any(node in text for node in PYTHON_NODES)
 
 
 def test_dedupe_combines_copies_before_the_shuffle(spark, sf001):
