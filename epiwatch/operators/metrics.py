@@ -56,6 +56,16 @@ FROM clean_snapshot s JOIN clean_census c ON s.entity = c.entity
 WHERE c.population > 0""",
 )
 
+COORDINATE_DRIFT_SQL = """
+SELECT entity, province, positions, f.d AS first_date, f.a AS first_lat, f.o AS first_lon,
+       l.d AS last_date, l.a AS last_lat, l.o AS last_lon
+FROM (SELECT entity, province, count(DISTINCT (lat, lon)) AS positions,
+             min(struct_pack(d := date, u := last_update, a := lat, o := lon)) AS f,
+             max(struct_pack(d := date, u := last_update, a := lat, o := lon)) AS l
+      FROM province_daily WHERE lat IS NOT NULL AND lon IS NOT NULL
+      GROUP BY entity, province)
+WHERE positions > 1"""
+
 CENSUS_RATE_CHECK_SQL = """
 SELECT * FROM (
     SELECT entity, 'active' AS "check", active AS stored,
@@ -77,6 +87,35 @@ SELECT * FROM (
       AND abs(tests_per_million - 1e6 * total_tests / population) > 1)"""
 
 
+def coordinate_drift(locations: DataFrame) -> DataFrame:
+    """Provinces whose reported position changes between reports.
+
+    One row per (entity, province) group, NULL province its own, with more
+    than one distinct non-NULL (lat, lon): ``positions`` and the position
+    of its first and of its last report (by date, then publish time). One
+    grouped pass: the distinct count is aggregated on the positions first,
+    and first and last reports are a grouped min and max.
+    """
+    located = locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    report = F.struct("date", "last_update", "lat", "lon")
+    per_province = located.groupBy("entity", "province").agg(
+        F.countDistinct("lat", "lon").alias("positions"),
+        F.min(report).alias("first"),
+        F.max(report).alias("last"),
+    )
+    return per_province.where(F.col("positions") > 1).select(
+        "entity",
+        "province",
+        "positions",
+        F.col("first.date").alias("first_date"),
+        F.col("first.lat").alias("first_lat"),
+        F.col("first.lon").alias("first_lon"),
+        F.col("last.date").alias("last_date"),
+        F.col("last.lat").alias("last_lat"),
+        F.col("last.lon").alias("last_lon"),
+    )
+
+
 def geo_points(locations: DataFrame) -> DataFrame:
     """``(lat, lon, confirmed)`` of located rows with at least one case.
 

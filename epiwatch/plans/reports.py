@@ -142,6 +142,11 @@ def snapshot_infection_rate(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.snapshot_infection_rate(cleaned_snapshot(spark, folder), cleaned_census(spark, folder))
 
 
+def province_coordinate_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Provinces whose reported position changes between reports, with first and last position."""
+    return metrics.coordinate_drift(locations(spark, folder))
+
+
 def census_rate_check(spark: SparkSession, folder: str) -> DataFrame:
     """Stored active and per-million figures of the second source that disagree with its own totals."""
     return metrics.census_rate_check(read_source(spark, folder, "country_census"))

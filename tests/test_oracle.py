@@ -108,6 +108,7 @@ CASES = {
     "doubling_time": (reports.doubling_time, timeseries.DOUBLING_TIME_SQL, False),
     "reporting_lag": (reports.reporting_lag, summaries.REPORTING_LAG_SQL, False),
     "county_hotspots": (reports.county_hotspots, timeseries.COUNTY_HOTSPOTS_SQL, False),
+    "province_coordinate_drift": (reports.province_coordinate_drift, metrics.COORDINATE_DRIFT_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]

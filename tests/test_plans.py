@@ -24,7 +24,8 @@ JVM_ONLY = [
     "county_daily_new_cases", "approx_distinct_counties", "approx_recovery_rate_quantiles",
     "approx_heavy_states", "approx_entity_count_by_region", "death_growth", "daily_increase",
     "top_per_region", "daily_series", "top_confirmed", "top_death_rate", "top_infection_rate",
-    "best_recovery", "worst_recovery", "daily_increase_all",
+    "best_recovery", "worst_recovery", "daily_increase_all", "province_coordinate_drift",
+    "county_hotspots", "doubling_time", "reporting_lag", "state_weekly_growth",
 ]
 
 
