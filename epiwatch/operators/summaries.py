@@ -163,6 +163,16 @@ FROM weekly w LEFT JOIN weekly p
   ON w.state IS NOT DISTINCT FROM p.state AND p.week_start = w.week_start - INTERVAL 7 DAY""",
 )
 
+REGION_WEEKLY_FATALITY_SQL = with_ctes(
+    CLEAN_PANEL_CTE,
+    body="""SELECT region, week_start, new_cases, new_deaths,
+       100 * new_deaths / nullif(new_cases, 0) AS fatality_pct
+FROM (SELECT region,
+             DATE '2023-03-01' + CAST(7 * floor((date - DATE '2023-03-01') / 7) AS INTEGER) AS week_start,
+             sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths
+      FROM clean_panel GROUP BY 1, 2)""",
+)
+
 REPORTING_LAG_SQL = """
 SELECT region, lag_days, reports, 100 * reports / sum(reports) OVER (PARTITION BY region) AS share_pct
 FROM (SELECT region, CAST(CAST(timezone('UTC', last_update) AS DATE) - date AS INTEGER) AS lag_days,
@@ -348,6 +358,18 @@ def state_weekly_growth(county_new_cases: DataFrame, origin: dt.date = WEEK_ORIG
     return weekly_growth(county_new_cases, "state", "new_cases", origin)
 
 
+def region_weekly_fatality(panel: DataFrame, origin: dt.date = WEEK_ORIGIN) -> DataFrame:
+    """New deaths per 100 new cases per region and week of the cleaned panel.
+
+    Sums of the daily increments (NULLs skipped) per region and week;
+    ``fatality_pct`` is NULL when the week has no new cases.
+    """
+    weekly = panel.groupBy("region", week_start("date", origin).alias("week_start")).agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")
+    )
+    return weekly.withColumn("fatality_pct", hundred_times_ratio("new_deaths", "new_cases"))
+
+
 def reporting_lag(locations: DataFrame) -> DataFrame:
     """How long reports take to publish: rows per region and whole days of delay.
 

@@ -220,6 +220,11 @@ def region_weekly_growth(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.region_weekly_growth(cleaned_panel(spark, folder))
 
 
+def region_weekly_fatality(spark: SparkSession, folder: str) -> DataFrame:
+    """New deaths per 100 new cases per region and week of the cleaned panel."""
+    return summaries.region_weekly_fatality(cleaned_panel(spark, folder))
+
+
 def world_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The world series rebuilt by summing the cleaned panel over places per day."""
     return summaries.world_daily_rollup(cleaned_panel(spark, folder))

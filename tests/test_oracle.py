@@ -109,6 +109,7 @@ CASES = {
     "reporting_lag": (reports.reporting_lag, summaries.REPORTING_LAG_SQL, False),
     "county_hotspots": (reports.county_hotspots, timeseries.COUNTY_HOTSPOTS_SQL, False),
     "province_coordinate_drift": (reports.province_coordinate_drift, metrics.COORDINATE_DRIFT_SQL, False),
+    "region_weekly_fatality": (reports.region_weekly_fatality, summaries.REGION_WEEKLY_FATALITY_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]

@@ -25,7 +25,7 @@ JVM_ONLY = [
     "approx_heavy_states", "approx_entity_count_by_region", "death_growth", "daily_increase",
     "top_per_region", "daily_series", "top_confirmed", "top_death_rate", "top_infection_rate",
     "best_recovery", "worst_recovery", "daily_increase_all", "province_coordinate_drift",
-    "county_hotspots", "doubling_time", "reporting_lag", "state_weekly_growth",
+    "county_hotspots", "doubling_time", "reporting_lag", "state_weekly_growth", "region_weekly_fatality",
 ]
 
 
