@@ -17,6 +17,7 @@ per day and does not grow with the number of places.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -30,6 +31,7 @@ from epiwatch.operators.cleaning import (
     with_ctes,
 )
 from epiwatch.operators.ranking import latest_by
+from epiwatch.operators.summaries import WEEK_ORIGIN, week_start
 
 ENTITY_SERIES_SQL = with_ctes(
     CLEAN_PANEL_CTE, body="SELECT * FROM clean_panel WHERE entity = 'USA' ORDER BY date"
@@ -154,6 +156,33 @@ FROM (
 WHERE recent_mean > 0 AND recent_mean > 3.0 * state_mean""",
 )
 
+RECOVERY_LAG_SQL = with_ctes(
+    CLEAN_PANEL_CTE,
+    body="""SELECT c.entity, c.date AS cases_peak_date, r.date AS recoveries_peak_date,
+       CAST(r.date - c.date AS INTEGER) AS lag_days
+FROM (SELECT entity, date FROM clean_panel WHERE new_cases IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY entity ORDER BY new_cases DESC, date) = 1) c
+LEFT JOIN (SELECT entity, date FROM clean_panel WHERE new_recovered IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY entity ORDER BY new_recovered DESC, date) = 1) r
+  ON c.entity = r.entity""",
+)
+
+COUNTY_REPORTING_GAPS_SQL = """
+WITH reported AS (SELECT DISTINCT uid, date FROM county_daily),
+span AS (
+    SELECT uid, min(date) AS first_date, max(date) AS last_date,
+           arg_max(state, (date, state)) AS state
+    FROM county_daily GROUP BY uid),
+calendar AS (
+    SELECT uid, state, CAST(unnest(generate_series(first_date, last_date, INTERVAL 1 DAY)) AS DATE) AS date
+    FROM span),
+missing AS (
+    SELECT c.* FROM calendar c ANTI JOIN reported r ON c.uid = r.uid AND c.date = r.date)
+SELECT state,
+       DATE '2023-03-01' + CAST(7 * floor((date - DATE '2023-03-01') / 7) AS INTEGER) AS week_start,
+       count(*) AS missing_days, count(DISTINCT uid) AS counties
+FROM missing GROUP BY 1, 2"""
+
 PROVINCE_LATEST_SQL = """
 SELECT entity, province, date, lat, lon, confirmed, deaths, recovered, active, last_update
 FROM province_daily
@@ -364,6 +393,52 @@ def county_hotspots(counties: DataFrame, factor: float = 3.0, days: int = 7) ->
     )
 
 
+def recovery_lag(panel: DataFrame) -> DataFrame:
+    """Days from each place's day of most new cases to its day of most new recoveries.
+
+    Both peaks are the earliest day with the greatest value (NULLs skipped),
+    found in one grouped pass over the cleaned panel; a place without any
+    non-NULL new recoveries gets NULL for that peak and the lag.
+    """
+    def earliest_peak(column: str):
+        return F.min(
+            F.when(F.col(column).isNotNull(), F.struct((-F.col(column)).alias("neg"), F.col("date").alias("date")))
+        )
+
+    peaks = panel.groupBy("entity").agg(
+        earliest_peak("new_cases").alias("cases"), earliest_peak("new_recovered").alias("recoveries")
+    )
+    return peaks.where(F.col("cases").isNotNull()).select(
+        "entity",
+        F.col("cases.date").alias("cases_peak_date"),
+        F.col("recoveries.date").alias("recoveries_peak_date"),
+        F.datediff(F.col("recoveries.date"), F.col("cases.date")).alias("lag_days"),
+    )
+
+
+def county_reporting_gaps(counties: DataFrame, origin: dt.date = WEEK_ORIGIN) -> DataFrame:
+    """County-days missing between each county's first and last report, per state and week.
+
+    Each county's calendar is generated from its own first to last report
+    day (bounded by its reporting span, never by other counties) and
+    anti-joined with the days it reported. A county's state is taken from
+    its latest report.
+    """
+    reported = counties.select("uid", "date").distinct()
+    span = counties.groupBy("uid").agg(
+        F.min("date").alias("first_date"), F.max(F.struct("date", "state")).alias("last")
+    )
+    calendar = span.select(
+        "uid",
+        F.col("last.state").alias("state"),
+        F.explode(F.sequence(F.col("first_date"), F.col("last.date"))).alias("date"),
+    )
+    missing = calendar.join(reported, ["uid", "date"], "left_anti")
+    return missing.groupBy("state", week_start("date", origin).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("missing_days"), F.countDistinct("uid").alias("counties")
+    )
+
+
 def province_latest(locations: DataFrame) -> DataFrame:
     """Each (entity, province) group's most recent report with its position.
 

@@ -396,6 +396,16 @@ def county_hotspots(spark: SparkSession, folder: str, factor: float = 3.0) -> Da
     return timeseries.county_hotspots(counties(spark, folder), factor)
 
 
+def recovery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each place's day of most new cases to its day of most new recoveries."""
+    return timeseries.recovery_lag(cleaned_panel(spark, folder))
+
+
+def county_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """County-days missing between each county's first and last report, per state and week."""
+    return timeseries.county_reporting_gaps(counties(spark, folder))
+
+
 def province_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each province's most recent report with its position."""
     return timeseries.province_latest(locations(spark, folder))

@@ -110,6 +110,8 @@ CASES = {
     "county_hotspots": (reports.county_hotspots, timeseries.COUNTY_HOTSPOTS_SQL, False),
     "province_coordinate_drift": (reports.province_coordinate_drift, metrics.COORDINATE_DRIFT_SQL, False),
     "region_weekly_fatality": (reports.region_weekly_fatality, summaries.REGION_WEEKLY_FATALITY_SQL, False),
+    "recovery_lag": (reports.recovery_lag, timeseries.RECOVERY_LAG_SQL, False),
+    "county_reporting_gaps": (reports.county_reporting_gaps, timeseries.COUNTY_REPORTING_GAPS_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
