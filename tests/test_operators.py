@@ -466,3 +466,32 @@ def test_writes_to_an_unwritable_path_raise(spark, scratch):
     with pytest.raises(Exception):
         write_csv(df, f"{blocker}/out")
 
+
+
+def test_recovery_lag_with_and_without_recoveries(spark):
+    panel = frame(
+        spark, COUNTRY_DAILY,
+        panel_row("a", day(1), 1, new_cases=5, new_recovered=1),
+        panel_row("a", day(2), 2, new_cases=9, new_recovered=2),
+        panel_row("a", day(5), 3, new_cases=9, new_recovered=7),
+        panel_row("b", day(1), 1, new_cases=3, new_recovered=None),
+    )
+    got = {r["entity"]: (r["cases_peak_date"], r["recoveries_peak_date"], r["lag_days"])
+           for r in timeseries.recovery_lag(panel).collect()}
+    assert got == {"a": (day(2), day(5), 3), "b": (day(1), None, None)}
+
+
+def test_county_reporting_gaps_count_missing_days(spark):
+    counties = frame(
+        spark, COUNTY_DAILY,
+        dict(uid=1, state="S", date=day(1), confirmed=1, deaths=0),
+        dict(uid=1, state="S", date=day(4), confirmed=2, deaths=0),
+        dict(uid=1, state="S", date=day(4), confirmed=2, deaths=0),
+        dict(uid=2, state="S", date=day(1), confirmed=1, deaths=0),
+        dict(uid=2, state="S", date=day(2), confirmed=1, deaths=0),
+        dict(uid=3, state="Old", date=day(8), confirmed=1, deaths=0),
+        dict(uid=3, state="New", date=day(10), confirmed=1, deaths=0),
+    )
+    got = sorted(tuple(r) for r in timeseries.county_reporting_gaps(counties).collect())
+    # county 1 misses days 2-3 (week 1); county 3 misses day 9 (week 2), under its latest state
+    assert got == [("New", day(8), 1, 1), ("S", day(1), 2, 1)]
