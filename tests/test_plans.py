@@ -40,6 +40,12 @@ def test_no_python_in_the_plan(spark, sf001, name):
     assert not any(node in text for node in PYTHON_NODES), text
 
 
+@pytest.mark.parametrize("name", [*JVM_ONLY, "name_match_candidates", "growth_curve_fit", "case_clusters"])
+def test_no_cartesian_joins(spark, sf001, name):
+    text = plan_text(getattr(reports, name)(spark, sf001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
 def test_one_place_filter_reaches_the_scan(spark, sf001):
     text = plan_text(reports.entity_series(spark, sf001, "USA"))
     assert "PushedFilters: [In(entity, [US,USA])" in text or "PushedFilters: [In(entity, [USA,US])" in text
