@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiwatch.operators.metrics import geo_points
+from epiwatch.session import ensure_checkpoint_dir
 
 # Mean Earth radius in kilometres.
 _EARTH_RADIUS_KM = 6371.0088
@@ -46,6 +47,7 @@ def case_clusters(
     the weight) and ``radius_km``, the case-weighted mean distance of its
     points from the centre.
     """
+    ensure_checkpoint_dir(locations.sparkSession)
     points = geo_points(locations)
     located = points.groupBy("lat", "lon").agg(
         F.count(F.lit(1)).alias("point_count"), F.sum("confirmed").alias("confirmed")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, CLEAN_SNAPSHOT_CTE, with_ctes
+from epiwatch.session import ensure_checkpoint_dir
 
 RECONCILE_SQL = with_ctes(
     CLEAN_SNAPSHOT_CTE,
@@ -106,6 +107,7 @@ def name_match_candidates(snapshot: DataFrame, census: DataFrame) -> DataFrame:
     NULL name cannot be unmatched on both sides (both copies would group
     together), so null-safety pairs nothing extra.
     """
+    ensure_checkpoint_dir(snapshot.sparkSession)
     # The unmatched names feed both sides of the pairing: checkpointing them
     # (a small table) computes the grouping and the folding once.
     unmatched = (

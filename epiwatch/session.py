@@ -66,6 +66,19 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's storage root.
+
+    ``spark.checkpoint.dir`` given at startup already sets the context's
+    checkpoint folder; one set later on the session is applied here. Raises
+    like ``storage_root`` when neither is set.
+    """
+    root = storage_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the storage root (not created yet)."""
     return f"{storage_root(spark)}/epiwatch/{purpose}-{uuid.uuid4().hex[:12]}"
