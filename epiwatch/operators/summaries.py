@@ -173,6 +173,14 @@ FROM (SELECT region,
       FROM clean_panel GROUP BY 1, 2)""",
 )
 
+LATE_REPORT_SHARE_SQL = """
+SELECT region, week_start, reports, late_reports, 100 * late_reports / reports AS late_pct
+FROM (SELECT region,
+             DATE '2023-03-01' + CAST(7 * floor((date - DATE '2023-03-01') / 7) AS INTEGER) AS week_start,
+             count(*) AS reports,
+             count(*) FILTER (WHERE CAST(timezone('UTC', last_update) AS DATE) - date >= 8) AS late_reports
+      FROM province_daily GROUP BY 1, 2)"""
+
 REPORTING_LAG_SQL = """
 SELECT region, lag_days, reports, 100 * reports / sum(reports) OVER (PARTITION BY region) AS share_pct
 FROM (SELECT region, CAST(CAST(timezone('UTC', last_update) AS DATE) - date AS INTEGER) AS lag_days,
@@ -385,6 +393,25 @@ def reporting_lag(locations: DataFrame) -> DataFrame:
     return counts.withColumn("share_pct", hundred_times_ratio("reports", region_total))
 
 
+def late_report_share(
+    locations: DataFrame, late_after_days: int = 8, origin: dt.date = WEEK_ORIGIN
+) -> DataFrame:
+    """Weekly share of province reports published late, per region.
+
+    A report is late when published (UTC) ``late_after_days`` or more whole
+    days after its report day, the rule the province stream uses. One row
+    per region and week of the report day: reports, late_reports and
+    late_pct.
+    """
+    utc_day = F.floor(F.unix_seconds(F.col("last_update")) / 86400)
+    late = (utc_day - F.unix_date(F.col("date"))) >= late_after_days
+    weekly = locations.groupBy("region", week_start("date", origin).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(late, F.lit(1))).alias("late_reports"),
+    )
+    return weekly.withColumn("late_pct", hundred_times_ratio("late_reports", "reports"))
+
+
 def world_daily_rollup(panel: DataFrame) -> DataFrame:
     """The world series rebuilt from a cleaned panel (one row per place and day)."""
     counts = ["confirmed", "deaths", "recovered", "active", "new_cases", "new_deaths", "new_recovered"]

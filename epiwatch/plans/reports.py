@@ -236,6 +236,11 @@ def state_weekly_growth(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.state_weekly_growth(new_cases)
 
 
+def late_report_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly share of province reports published 8 or more days after their day, per region."""
+    return summaries.late_report_share(locations(spark, folder))
+
+
 def reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Province reports per region and whole days of publish delay, with shares."""
     return summaries.reporting_lag(locations(spark, folder))

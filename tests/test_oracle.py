@@ -112,6 +112,7 @@ CASES = {
     "region_weekly_fatality": (reports.region_weekly_fatality, summaries.REGION_WEEKLY_FATALITY_SQL, False),
     "recovery_lag": (reports.recovery_lag, timeseries.RECOVERY_LAG_SQL, False),
     "county_reporting_gaps": (reports.county_reporting_gaps, timeseries.COUNTY_REPORTING_GAPS_SQL, False),
+    "late_report_share": (reports.late_report_share, summaries.LATE_REPORT_SHARE_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
