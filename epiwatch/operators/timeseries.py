@@ -183,6 +183,17 @@ SELECT state,
        count(*) AS missing_days, count(DISTINCT uid) AS counties
 FROM missing GROUP BY 1, 2"""
 
+COUNTY_CORRECTION_DAYS_SQL = with_ctes(
+    CLEAN_COUNTY_CTE,
+    body="""SELECT state, year(date) AS year, month(date) AS month,
+       count(*) AS correction_days, count(DISTINCT uid) AS counties
+FROM (SELECT uid, state, date,
+             confirmed - lag(confirmed) OVER (PARTITION BY uid ORDER BY date) AS new_cases
+      FROM clean_county)
+WHERE new_cases < 0
+GROUP BY 1, 2, 3""",
+)
+
 PROVINCE_LATEST_SQL = """
 SELECT entity, province, date, lat, lon, confirmed, deaths, recovered, active, last_update
 FROM province_daily
@@ -439,6 +450,18 @@ def county_reporting_gaps(counties: DataFrame, origin: dt.date = WEEK_ORIGIN) ->
     )
 
 
+def county_correction_days(counties: DataFrame) -> DataFrame:
+    """County-days whose cumulative confirmed count fell below the county's previous report.
+
+    Counted per state (from the surviving copy) and calendar month of the
+    day, with the number of distinct counties correcting.
+    """
+    drops = county_new_cases(counties, keep=("state",)).where(F.col("new_cases") < 0)
+    return drops.groupBy("state", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("correction_days"), F.countDistinct("uid").alias("counties")
+    )
+
+
 def province_latest(locations: DataFrame) -> DataFrame:
     """Each (entity, province) group's most recent report with its position.
 

@@ -411,6 +411,11 @@ def county_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.county_reporting_gaps(counties(spark, folder))
 
 
+def county_correction_days(spark: SparkSession, folder: str) -> DataFrame:
+    """County-days whose cumulative count fell below the previous report, per state and month."""
+    return timeseries.county_correction_days(counties(spark, folder))
+
+
 def province_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each province's most recent report with its position."""
     return timeseries.province_latest(locations(spark, folder))

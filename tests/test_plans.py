@@ -26,7 +26,7 @@ JVM_ONLY = [
     "top_per_region", "daily_series", "top_confirmed", "top_death_rate", "top_infection_rate",
     "best_recovery", "worst_recovery", "daily_increase_all", "province_coordinate_drift",
     "county_hotspots", "doubling_time", "reporting_lag", "state_weekly_growth", "region_weekly_fatality",
-    "recovery_lag", "county_reporting_gaps", "late_report_share",
+    "recovery_lag", "county_reporting_gaps", "late_report_share", "county_correction_days",
 ]
 
 
