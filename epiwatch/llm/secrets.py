@@ -9,7 +9,6 @@ automata, compared with that of an arbitrary token.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 from collections.abc import Iterable, Iterator
