@@ -9,7 +9,9 @@ which run over all such words at once.
 from __future__ import annotations
 
 import json
+import os
 import re
+import tempfile
 import unicodedata
 from dataclasses import dataclass, field
 
@@ -22,6 +24,12 @@ from epiwatch.llm.words import WordReader, byte_set, text_bytes
 SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 NEVER = np.int64(1 << 40)
+MEMORY = 1 << 19  # words after which an encoder starts its memory afresh
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -92,6 +100,21 @@ class Lexicon:
         table = np.array(sorted(rows), np.int64).reshape(-1, 3)
         return Lexicon(table[:, 0].copy(), table[:, 1].copy(), table[:, 2].copy(), np.array([s[0] for s in reversed(states)]), ids, bounds)
 
+    def packed(self) -> bytes:
+        """All arrays in one piece, for ``mapped``."""
+        arrays = [np.asarray(a, np.int64) for a in (self.edges, self.target, self.skip, self.final, self.ids, self.bounds)]
+        return np.array([len(a) for a in arrays]).tobytes() + b"".join(a.tobytes() for a in arrays)
+
+    @staticmethod
+    def mapped(packed: bytes) -> Lexicon:
+        """The arrays as views of a memory-mapped file that goes when they do."""
+        with tempfile.TemporaryFile() as file:
+            file.write(packed)
+            file.flush()
+            whole = np.memmap(file, np.int64, "r")
+        edges, target, skip, final, ids, bounds = np.split(whole[6:], np.cumsum(whole[:5]))
+        return Lexicon(edges, target, skip, final, ids, bounds)
+
     def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of each word ``data[start:end]``, or -1."""
         number, state = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
@@ -100,7 +123,7 @@ class Lexicon:
         while len(at):
             done = ends[at] - starts[at] == step
             stop = at[done]
-            found[stop] = np.where(self.final[state[stop]], number[stop], -1)
+            found[stop] = np.where(self.final[state[stop]] > 0, number[stop], -1)
             at = at[~done]
             if len(self.edges) == 0 or not len(at):
                 break
@@ -131,6 +154,9 @@ class Encoder:
     lexicon: Lexicon | None = None
     reader: WordReader = field(default_factory=lambda: WordReader(byte_set(), lower=False))
 
+    def __post_init__(self):
+        self._forget()
+
     @staticmethod
     def load(path: str) -> Encoder:
         """Read a byte-level BPE tokenizer of either common word pattern."""
@@ -255,7 +281,7 @@ class Encoder:
             sizes = sizes - np.bincount(owner[at], minlength=len(word))
             ids, stop, rank, result = ids[keep], stop[keep], rank[keep], result[keep]
             at = at - np.arange(len(at))
-            at = np.unique(np.concatenate([at, np.maximum(at - 1, 0)]))
+            at = np.concatenate([at, np.maximum(at - 1, 0)])
             rank[at], result[at] = ranks(at)
         if not done_ids:
             return np.empty(0, np.int64), np.zeros(1, np.int64)
@@ -264,6 +290,29 @@ class Encoder:
         bounds = np.concatenate([[0], np.cumsum(sizes[order])])
         return ids[_stretches((np.cumsum(sizes) - sizes)[order], sizes[order])], bounds
 
+    def _learn(self, values: np.ndarray, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
+        """Encode new words and remember them for the blocks to come."""
+        number = self.lexicon.find(data, first, last) if self.lexicon else np.full(len(values), -1)
+        rare, common = np.flatnonzero(number < 0), np.flatnonzero(number >= 0)
+        ids, cuts = self.merge(data, first[rare], last[rare])
+        begin, size = np.empty(len(values), np.int64), np.empty(len(values), np.int64)
+        begin[rare], size[rare] = cuts[:-1], np.diff(cuts)
+        if len(common):
+            begin[common] = self.lexicon.bounds[number[common]] + len(ids)
+            size[common] = np.diff(self.lexicon.bounds)[number[common]]
+            ids = np.concatenate([ids, self.lexicon.ids])
+        ids = ids[_stretches(begin, size)].astype(np.uint32)
+        begin = np.cumsum(size) - size + len(self.seen_ids)
+        order = np.argsort(np.concatenate([self.seen, values]), kind="stable")
+        self.seen = np.concatenate([self.seen, values])[order]
+        self.seen_begin = np.concatenate([self.seen_begin, begin])[order]
+        self.seen_size = np.concatenate([self.seen_size, size])[order]
+        self.seen_ids = np.concatenate([self.seen_ids, ids])
+
+    def _forget(self) -> None:
+        self.seen, self.seen_ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.seen_begin = self.seen_size = np.empty(0, np.int64)
+
     def _folded(self, column: pa.Array) -> pa.Array:
         """Composed and lower-cased letter by letter."""
         return pa.array([unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for t in column.to_pylist()], pa.large_string())
@@ -274,23 +323,21 @@ class Encoder:
         pattern = "|".join(map(re.escape, self.special))
         if self.special and pc.any(pc.match_substring_regex(column, pattern)).as_py():
             return self._around_special(column.to_pylist(), re.compile(f"({pattern})"))
+        if len(self.seen) > MEMORY:
+            self._forget()
         data, bounds = text_bytes(self._folded(column) if self.folded else column)
         starts, ends = self.split(data, bounds)
         values, place, back = np.unique(self.reader.spans(self.reader.sums(data), starts, ends), return_index=True, return_inverse=True)
         first, last = starts[place], ends[place]
-        number = self.lexicon.find(data, first, last) if self.lexicon else np.full(len(values), -1)
-        rare = np.flatnonzero(number < 0)
-        ids, cuts = self.merge(data, first[rare], last[rare])
-        begin, size = np.empty(len(values), np.int64), np.empty(len(values), np.int64)
-        begin[rare], size[rare] = cuts[:-1], np.diff(cuts)
-        if self.lexicon:
-            common = np.flatnonzero(number >= 0)
-            begin[common] = self.lexicon.bounds[number[common]] + len(ids)
-            size[common] = np.diff(self.lexicon.bounds)[number[common]]
-            ids = np.concatenate([ids, self.lexicon.ids])
+        at = np.searchsorted(self.seen, values)
+        new = np.flatnonzero(np.append(self.seen, 0)[at] != values) if len(self.seen) else np.arange(len(values))
+        if len(new):
+            self._learn(values[new], data, first[new], last[new])
+            at = np.searchsorted(self.seen, values)
+        begin, size, ids = self.seen_begin[at], self.seen_size[at], self.seen_ids
         sizes = size[back]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        return ids[_stretches(begin[back], sizes)].astype(np.uint32), total[np.searchsorted(starts, bounds)]
+        return ids[_stretches(begin[back], sizes)], total[np.searchsorted(starts, bounds)]
 
     def _around_special(self, texts: list[str], pattern: re.Pattern) -> tuple[np.ndarray, np.ndarray]:
         parts = [pattern.split(t) for t in texts]  # every second part is a special token
