@@ -210,6 +210,40 @@ def scan_secrets(docs: DataFrame, threshold: float = 1.0) -> DataFrame:
     return spans.mapInArrow(run, f"doc_id {kind}, spans array<struct<start: long, kind: int, end: long>>")
 
 
+def redact_secrets(docs: DataFrame, threshold: float = 1.0, mark: str = "[secret]") -> DataFrame:
+    """All rows of ``docs`` with every secret in ``text`` replaced by ``mark``.
+
+    Secrets are those of ``scan_secrets``; ``n_chars``, where there is such a
+    column, follows the new text. Texts without secrets, NULLs included, and
+    all other columns stay as they are.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    found = scan_spans(docs).where(F.size("found") > 0).select("found").checkpoint()
+    formats = list(learn_formats(found).values())
+
+    def clean(text: str) -> str:
+        spans = pattern_spans(text)
+        spans += [x for x in candidate_spans(text, spans) if max((f.likelihood(x[3]) for f in formats), default=-9) >= threshold]
+        out, at = [], 0
+        for start, _, end, _ in sorted(spans):
+            if start >= at:
+                out += [text[at:start], mark]
+            at = max(at, end)
+        return "".join(out) + text[at:]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            texts = [t and clean(t) for t in block["text"].to_pylist()]
+            at = block.schema.get_field_index("text")
+            yield block.set_column(at, block.schema.field(at), pa.array(texts, block.schema.field(at).type))
+
+    clean_docs = docs.mapInArrow(run, docs.schema)
+    if "n_chars" in docs.columns:
+        size = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+        clean_docs = clean_docs.withColumn("n_chars", size)
+    return clean_docs
+
+
 def _joined(spans):
     """kind:start:end of each span, joined by commas."""
     parts = F.transform(spans, lambda s: F.concat_ws(":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"], s["end"]))
