@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiwatch.llm.tokens import Encoder, Lexicon, tokenizer_path
-from epiwatch.llm.words import blocks, text_bytes
+from epiwatch.llm.words import blocks, most_frequent, text_bytes
+from epiwatch.session import ensure_checkpoint_dir
 
-ENCODE_BYTES = 4 << 20
 LONGEST = 64  # bytes of a word in the lexicon
 
 
@@ -26,11 +26,12 @@ def frequent_words(docs: DataFrame, encoder: Encoder, size: int) -> list[bytes]:
 
     A word that never occurs twice within one block of text is not counted.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         e = shared.value
-        for block in blocks(batches, size=ENCODE_BYTES):
+        for block in blocks(batches):
             data, bounds = text_bytes(block["text"])
             starts, ends = e.split(data, bounds)
             _, place, n = np.unique(e.reader.spans(e.reader.sums(data), starts, ends), return_index=True, return_counts=True)
@@ -40,7 +41,7 @@ def frequent_words(docs: DataFrame, encoder: Encoder, size: int) -> list[bytes]:
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n[keep])], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return sorted(bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect())
+    return sorted(bytes(r.word) for r in most_frequent(counts.checkpoint(), "n", size).collect())
 
 
 def compile_lexicon(words: list[bytes], encoder: Encoder) -> Lexicon:
@@ -65,7 +66,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, lexicon_size: int = 1 << 16) -
         e = shared.value
         if e.lexicon is None:
             e.lexicon = Lexicon.mapped(packed.value)
-        for block in blocks(batches, size=ENCODE_BYTES):
+        for block in blocks(batches):
             ids, bounds = e.encode(block["text"])
             whole, cuts = ids.astype("<u4").tobytes(), (4 * bounds).tolist()
             column = pa.array([whole[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())

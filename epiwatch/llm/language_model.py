@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwatch.llm.words import WHITE_SPACE, WordReader, Words, blocks
+from epiwatch.llm.words import WHITE_SPACE, WordReader, Words, blocks, most_frequent
 from epiwatch.session import ensure_checkpoint_dir
 
 #: The token that ends every text, and starts the next in the class model.
@@ -144,7 +144,7 @@ def fit_classes(counts: DataFrame, docs: DataFrame, classes: int = 48, clustered
     words travel with the model, while those of all others stay in ``counts``.
     """
     sums = counts.agg(F.sum("c"), F.count("c")).first()
-    top = counts.orderBy(F.desc("c"), "word", "form").limit(frequent).toPandas()
+    top = most_frequent(counts, "c", frequent).toPandas().sort_values(["c", "word", "form"], ascending=[False, True, True])
     top = top.drop_duplicates("word")  # were two words to share a value
     inner = np.union1d(top["word"].to_numpy(np.int64)[:clustered], [END])
     pairs = pair_counts(docs, inner).toPandas()  # at most (clustered + open classes) squared rows

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
 
@@ -117,3 +119,20 @@ class WordReader:
         word_bounds = np.searchsorted(starts, bounds)
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(word_bounds))
         return Words(data, bounds, starts, ends, text, self.spans(self.sums(data), starts, ends), word_bounds)
+
+
+def most_frequent(counts: DataFrame, column: str, size: int) -> DataFrame:
+    """At most ``size`` rows of ``counts``, those with the greatest ``column``.
+
+    A histogram of magnitudes gives the least count to keep, so no sort is
+    needed; rows of equal magnitude stay or go together.
+    """
+    magnitude = F.floor(16 * F.log2(column)).cast("int")
+    histogram = counts.groupBy(magnitude.alias("m")).count().collect()  # at most 16 rows per doubling
+    total, least = 0, None
+    for m, n in sorted(histogram, reverse=True):
+        total += n
+        if total > size:
+            break
+        least = m
+    return counts.where(magnitude >= least) if least is not None else counts.limit(0)
