@@ -53,7 +53,7 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(WHITE_SPACE)
-        for block in blocks(batches, size=8 << 20):
+        for block in blocks(batches, size=4 << 20):
             value, form, _ = _tokens(reader.read(block["text"]))
             word, first, n = np.unique(value, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(form[first].astype(np.int8)), pa.array(n)], ["word", "form", "n"])
@@ -68,7 +68,7 @@ def pair_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(WHITE_SPACE)
-        for block in blocks(batches, size=8 << 20):
+        for block in blocks(batches, size=4 << 20):
             value, form, _ = _tokens(reader.read(block["text"]))
             at = _find(shared.value, value)
             state = np.where(at >= 0, at, len(shared.value) + form)
@@ -144,10 +144,10 @@ def fit_classes(counts: DataFrame, docs: DataFrame, classes: int = 48, clustered
     words travel with the model, while those of all others stay in ``counts``.
     """
     sums = counts.agg(F.sum("c"), F.count("c")).first()
-    top = most_frequent(counts, "c", frequent).toPandas().sort_values(["c", "word", "form"], ascending=[False, True, True])
+    top = most_frequent(counts, "c", frequent).toArrow().to_pandas().sort_values(["c", "word", "form"], ascending=[False, True, True])
     top = top.drop_duplicates("word")  # were two words to share a value
     inner = np.union1d(top["word"].to_numpy(np.int64)[:clustered], [END])
-    pairs = pair_counts(docs, inner).toPandas()  # at most (clustered + open classes) squared rows
+    pairs = pair_counts(docs, inner).toArrow().to_pandas()  # at most (clustered + open classes) squared rows
     size = len(inner) + OPEN_CLASSES
     left, right = np.divmod(pairs["pair"].to_numpy(np.int64), size)
     n = pairs["n"].to_numpy(float)

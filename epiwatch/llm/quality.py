@@ -124,7 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8192) -> Facto
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")  # at most ``sample`` short rows
         .select(F.col("quality").cast("int"), "text")
-        .mapInArrow(run, "quality int, features binary, amounts binary").toPandas()
+        .mapInArrow(run, "quality int, features binary, amounts binary").toArrow().to_pandas()
     )
     index = [np.frombuffer(x, np.int32) for x in rows["features"]]
     value = [np.frombuffer(x, np.float32) for x in rows["amounts"]]
