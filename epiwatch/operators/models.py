@@ -117,34 +117,35 @@ def growth_curve_fit(panel: DataFrame) -> DataFrame:
     return spread.groupBy("entity").applyInPandas(_fit_group, GROWTH_FIT_SCHEMA)
 
 
-def case_forecast(panel: DataFrame, horizon: int = 7, window_days: int = 14) -> DataFrame:
+def case_forecast(panel: DataFrame, horizon: int = 7, half_life: float = 3.0) -> DataFrame:
     """New cases for the next ``horizon`` days from a linear trend per place.
 
-    The trend is the least-squares line through the non-NULL new cases of
-    the trailing ``window_days`` calendar days up to the place's last report;
-    forecasts are clipped at zero. One row per place and horizon day.
+    The trend is the weighted least-squares line through all of a place's
+    non-NULL new cases; a day's weight halves with every ``half_life`` days
+    before the place's last report. Forecasts are clipped at zero. One row per
+    place and horizon day; ``history_days`` counts the days used.
     """
     last = F.max("date").over(Window.partitionBy("entity"))
-    recent = (
+    history = (
         panel.select("entity", "date", "new_cases", last.alias("last_date"))
-        .where(
-            (F.col("date") > F.date_sub(F.col("last_date"), window_days))
-            & F.col("new_cases").isNotNull()
-        )
+        .where(F.col("new_cases").isNotNull())
         .withColumn("x", F.datediff(F.col("date"), F.col("last_date")).cast("double"))
         .withColumn("y", F.col("new_cases").cast("double"))
+        .withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life))
     )
-    stats = recent.groupBy("entity", "last_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    total = lambda value: F.sum(F.col("w") * value)
+    x, y = F.col("x"), F.col("y")
+    stats = history.groupBy("entity", "last_date").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("w").alias("n"),
+        total(x).alias("sx"),
+        total(y).alias("sy"),
+        total(x * x).alias("sxx"),
+        total(x * y).alias("sxy"),
     )
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(
-        F.lit(0.0)
-    )
+    slope = F.when(F.col("days") > 1, F.try_divide(F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy"), denom))
+    slope = F.coalesce(slope, F.lit(0.0))
     fitted = stats.withColumn("trend_per_day", slope).withColumn(
         "level", (F.col("sy") - F.col("trend_per_day") * F.col("sx")) / F.col("n")
     )
@@ -154,7 +155,7 @@ def case_forecast(panel: DataFrame, horizon: int = 7, window_days: int = 14) ->
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
         "level",
         "trend_per_day",
-        F.col("n").alias("history_days"),
+        F.col("days").alias("history_days"),
     ).select(
         "entity",
         F.date_add(F.col("last_date"), F.col("horizon")).alias("forecast_date"),

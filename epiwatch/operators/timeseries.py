@@ -146,13 +146,15 @@ COUNTY_HOTSPOTS_SQL = with_ctes(
 FROM (
     SELECT c.*, avg(recent_mean) OVER (PARTITION BY state) AS state_mean
     FROM (
-        SELECT uid, state, admin2, latest_date, avg(new_cases) AS recent_mean
+        SELECT uid, max(date) AS latest_date, avg(new_cases) AS recent_mean,
+               min(state) FILTER (WHERE date = latest_date) AS state,
+               min(admin2) FILTER (WHERE date = latest_date) AS admin2
         FROM (
             SELECT uid, state, admin2, date, max(date) OVER (PARTITION BY uid) AS latest_date,
                    confirmed - lag(confirmed) OVER (PARTITION BY uid ORDER BY date) AS new_cases
             FROM clean_county)
         WHERE date > latest_date - INTERVAL 7 DAY
-        GROUP BY uid, state, admin2, latest_date) c)
+        GROUP BY uid) c)
 WHERE recent_mean > 0 AND recent_mean > 3.0 * state_mean""",
 )
 
@@ -379,25 +381,25 @@ def county_hotspots(counties: DataFrame, factor: float = 3.0, days: int = 7) ->
     """Counties whose recent daily new cases stand out against their state.
 
     For each county: ``recent_mean``, the mean of its non-NULL daily new
-    cases over the ``days`` calendar days ending on its latest report. For
-    each state: ``state_mean``, the mean of its counties' recent means. A
-    county is a hotspot when its recent mean is positive and above
-    ``factor`` times its state's. The windows run per county (bounded by the
-    calendar); the state means run over one row per county.
+    cases over the ``days`` calendar days ending on its latest report, which
+    also gives its state and name. For each state: ``state_mean``, the mean of
+    its counties' recent means. A county is a hotspot when its recent mean is
+    positive and above ``factor`` times its state's. The windows run per
+    county, bounded by the calendar; the state means are grouped sums.
     """
     daily = county_new_cases(counties, keep=("state", "admin2"))
     latest = F.max("date").over(Window.partitionBy("uid"))
     recent = daily.withColumn("latest_date", latest).where(
         F.col("date") > F.date_sub(F.col("latest_date"), days)
     )
-    per_county = recent.groupBy("uid", "state", "admin2", "latest_date").agg(
-        F.avg("new_cases").alias("recent_mean")
-    )
-    # The state mean is a window over the per-county rows (one per county),
-    # so the county pipeline runs once instead of feeding both sides of a join.
-    state_mean = F.avg("recent_mean").over(Window.partitionBy("state"))
+    per_county = recent.groupBy("uid").agg(
+        F.max("date").alias("latest_date"),
+        F.max_by(F.struct("state", "admin2"), "date").alias("labels"),
+        F.avg("new_cases").alias("recent_mean"),
+    ).select("uid", "latest_date", "labels.*", "recent_mean")
+    state_means = per_county.groupBy("state").agg(F.avg("recent_mean").alias("state_mean"))
     return (
-        per_county.withColumn("state_mean", state_mean)
+        per_county.join(state_means, "state")
         .withColumn("ratio", F.try_divide(F.col("recent_mean"), F.col("state_mean")))
         .where((F.col("recent_mean") > 0) & (F.col("recent_mean") > F.lit(factor) * F.col("state_mean")))
         .select("state", "uid", "admin2", "latest_date", "recent_mean", "state_mean", "ratio")

@@ -23,7 +23,6 @@ State is kept where Spark keeps it best:
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -40,18 +39,11 @@ from epiwatch.session import new_work_dir
 from epiwatch.sources.tables import StoredTable, month_partition
 from epiwatch.streaming.sources import stream_source
 
-_log = logging.getLogger(__name__)
-
-# How far behind the newest report day a province row may arrive and still
-# count: reports are published up to about a month after their day.
-DEFAULT_DELAY = "45 days"
-
 REGION_SUMS_SCHEMA = (
     "region string, n_rows bigint, sum_confirmed bigint, n_confirmed bigint, "
     "sum_deaths bigint, n_deaths bigint, sum_recovered bigint, n_recovered bigint"
 )
 LATEST_SCHEMA = "entity string, latest_date date, confirmed bigint, deaths bigint, recovered bigint"
-LATE_REPORTS_SCHEMA = "region string, date date, confirmed bigint, deaths bigint, late_rows bigint"
 COUNTY_WEEK_SCHEMA = (
     "state string, window_start date, uid bigint, row_count bigint, max_confirmed bigint"
 )
@@ -120,15 +112,6 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as behind the watermark (recent batches)."""
-    return sum(
-        int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        for progress in query.recentProgress
-        for op in progress.get("stateOperators", [])
-    )
-
-
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -260,64 +243,41 @@ def stream_latest_per_place(
     return store.read()
 
 
-def _report_day(date_col: str = "date"):
-    """The report day as the instant of its midnight UTC."""
-    return F.timestamp_seconds(F.unix_date(F.col(date_col)).cast("long") * 86400)
-
-
 def stream_late_province_reports(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
     stream: DataFrame | None = None,
     on_time_days: int = 8,
-    delay: str | None = DEFAULT_DELAY,
 ) -> DataFrame:
     """Province reports per region and day, on-time rows summed, late rows counted.
 
     A row is on time when published before midnight UTC ``on_time_days``
-    after its day. Identical rows count once (deduplicated in the state
-    store). The watermark on the report day closes a day's group ``delay``
-    after newer days arrive, which bounds the state; rows later than that
-    cannot change a closed day. With ``delay=None`` there is no watermark:
-    the result is exact for any arrival order, at the price of state that
-    grows with the feed.
+    after its day. Identical rows count once. The distinct rows are stored by
+    month of the report day, and a micro-batch reads and rewrites only the
+    months it holds, so its work is bounded by event time while no row is ever
+    too late to count: the result is exact for any arrival order.
     """
     work = work_dir or new_work_dir(spark, "stream_late_province_reports")
-    store = _store(spark, f"{work}/reports", LATE_REPORTS_SCHEMA, month_partition("date"))
     rows = stream if stream is not None else stream_source(spark, folder, "province_daily")
-    deadline = F.timestamp_seconds((F.unix_date("date").cast("long") + on_time_days) * 86400)
-    with_day = rows.withColumn("report_day", _report_day())
-    if delay is not None:
-        with_day = with_day.withWatermark("report_day", delay)
-    marked = (
-        with_day.dropDuplicates([*rows.columns, "report_day"])
-        .withColumn("on_time", F.col("last_update") < deadline)
-    )
-    # The report day is grouped both as the date and as its UTC-midnight
-    # instant: the instant carries the watermark, the date the answer.
-    per_day = marked.groupBy("region", "date", "report_day").agg(
-        F.sum(F.when(F.col("on_time"), F.col("confirmed")).otherwise(F.lit(0))).alias("confirmed"),
-        F.sum(F.when(F.col("on_time"), F.col("deaths")).otherwise(F.lit(0))).alias("deaths"),
-        F.count(F.when(~F.col("on_time"), F.lit(1))).alias("late_rows"),
-    )
+    store = StoredTable(spark, f"{work}/rows", rows.schema, month_partition("date"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if store.is_committed(version):
+            return
         with persisted(batch) as batch_rows:
-            updates = batch_rows.select("region", "date", "confirmed", "deaths", "late_rows")
-            replace_rows(store, updates, ["region", "date"], batch_id + 1)
+            known = store.read(store.partitions_of(batch_rows), as_of=version - 1)
+            store.write(known.unionByName(batch_rows).distinct(), version)
 
-    query = run_available(
-        per_day.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint"
+    run_available(rows.writeStream.foreachBatch(add), f"{work}/checkpoint")
+    deadline = F.timestamp_seconds((F.unix_date("date").cast("long") + on_time_days) * 86400)
+    on_time = F.col("last_update") < deadline
+    return store.read().groupBy("region", "date").agg(
+        F.sum(F.when(on_time, F.col("confirmed")).otherwise(F.lit(0))).alias("confirmed"),
+        F.sum(F.when(on_time, F.col("deaths")).otherwise(F.lit(0))).alias("deaths"),
+        F.count(F.when(~on_time, F.lit(1))).alias("late_rows"),
     )
-    dropped = rows_dropped_by_watermark(query)
-    if dropped:
-        _log.warning(
-            "%d province rows arrived more than %s behind the newest report day and were not counted",
-            dropped,
-            delay,
-        )
-    return store.read()
 
 
 def _weekly_windows(partials: DataFrame) -> DataFrame:

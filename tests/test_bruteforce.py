@@ -60,12 +60,13 @@ def test_case_forecast_brute_force(spark, root):
     }
     for entity, points in series.items():
         last = max(d for d, _ in points)
-        window = [((d - last).days, v) for d, v in points if (last - d).days < 14 and v is not None]
+        window = [((d - last).days, v) for d, v in points if v is not None]
         if not window:
             continue
         x = np.array([p[0] for p in window], dtype=float)
         y = np.array([p[1] for p in window], dtype=float)
-        slope, level = (np.polyfit(x, y, 1) if len(set(x)) > 1 else (0.0, y.mean()))
+        weight = 2.0 ** (x / 3)  # polyfit squares the weights it is given
+        slope, level = np.polyfit(x, y, 1, w=np.sqrt(weight)) if len(set(x)) > 1 else (0.0, y.mean())
         for h in range(1, 8):
             expected = max(0.0, level + slope * h)
             assert got[(entity, h)] == pytest.approx(expected, rel=1e-6, abs=1e-6)

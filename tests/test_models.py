@@ -120,3 +120,13 @@ def test_forecast_beats_persistence_on_held_out_days(spark, root):
     naive = held_out.join(persistence, "entity")
     naive_error = naive.agg(F.avg(F.abs(F.col("last_value") - F.col("actual")))).first()[0]
     assert trend_error < naive_error
+
+
+def test_forecast_uses_days_older_than_two_weeks(spark):
+    recent = [(D0 + dt.timedelta(days=d), 10) for d in range(40, 50)]
+    older = [(D0 + dt.timedelta(days=d), 500) for d in range(5)]
+    rows = [("short", *r) for r in recent] + [("long", *r) for r in older + recent]
+    panel = spark.createDataFrame(rows, "entity string, date date, new_cases long")
+    got = {r["entity"]: r for r in models.case_forecast(panel, horizon=1).collect()}
+    assert got["short"]["history_days"] == 10 and got["long"]["history_days"] == 15
+    assert abs(got["short"]["forecast_new_cases"] - 10) < 1e-9 and got["long"]["forecast_new_cases"] < 9.99

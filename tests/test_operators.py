@@ -495,3 +495,18 @@ def test_county_reporting_gaps_count_missing_days(spark):
     got = sorted(tuple(r) for r in timeseries.county_reporting_gaps(counties).collect())
     # county 1 misses days 2-3 (week 1); county 3 misses day 9 (week 2), under its latest state
     assert got == [("New", day(8), 1, 1), ("S", day(1), 2, 1)]
+
+
+def test_county_hotspots_takes_labels_from_the_latest_report(spark):
+    import datetime as dt
+
+    from epiwatch.operators import timeseries
+
+    def series(uid, rise, state="S", name="n"):
+        return [(uid, state, name, dt.date(2023, 3, 1 + d), rise * d, 0) for d in range(9)]
+
+    renamed = [(1, "old" if d < 5 else "S", "before" if d < 7 else "now", dt.date(2023, 3, 1 + d), 100 * d, 0) for d in range(9)]
+    rows = renamed + [r for uid in range(2, 9) for r in series(uid, 1)]
+    counties = spark.createDataFrame(rows, "uid long, state string, admin2 string, date date, confirmed long, deaths long")
+    got = timeseries.county_hotspots(counties).collect()
+    assert [tuple(r) for r in got] == [("S", 1, "now", dt.date(2023, 3, 9), 100.0, 107 / 8, 800 / 107)]

@@ -83,14 +83,14 @@ def test_late_province_reports_in_publish_order(spark, sf001, scratch):
     assert_same(result, duck(sf001), stream_jobs.STREAM_LATE_PROVINCE_REPORTS_SQL)
 
 
-def test_late_province_reports_without_watermark_in_any_order(spark, sf001, scratch):
+def test_late_province_reports_resume_in_any_order(spark, sf001, scratch):
     feed = f"{scratch}/feed"
     arrive_rest = _split_feed(spark, sf001, "province_daily", feed, parts=3, first_share=0.5)
     work = f"{scratch}/work"
 
     def run():
         stream = stream_source(spark, feed, "province_daily", max_files_per_trigger=1)
-        return streaming.stream_late_province_reports(spark, feed, work_dir=work, stream=stream, delay=None)
+        return streaming.stream_late_province_reports(spark, feed, work_dir=work, stream=stream)
 
     run()
     arrive_rest()
@@ -123,7 +123,7 @@ def test_weekly_windows_are_published_once_when_complete(spark, sf001, scratch):
     assert all(k[1] > newest - dt.timedelta(days=21) for k in unpublished)
 
 
-def test_rows_behind_the_watermark_are_reported(spark, sf001, scratch, caplog):
+def test_late_province_reports_newest_first(spark, sf001, scratch):
     feed = f"{scratch}/feed"
     path = f"{feed}/province_daily.parquet"
     rows = read_source(spark, sf001, "province_daily")
@@ -131,8 +131,5 @@ def test_rows_behind_the_watermark_are_reported(spark, sf001, scratch, caplog):
     for part in range(1, 5):
         newest_first.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(path)
     stream = stream_source(spark, feed, "province_daily", max_files_per_trigger=1)
-    with caplog.at_level("WARNING", logger="epiwatch.streaming.jobs"):
-        streaming.stream_late_province_reports(
-            spark, feed, work_dir=f"{scratch}/work", stream=stream, delay="10 days"
-        ).count()
-    assert any("were not counted" in message for message in caplog.messages)
+    result = streaming.stream_late_province_reports(spark, feed, work_dir=f"{scratch}/work", stream=stream)
+    assert_same(result, duck(sf001), stream_jobs.STREAM_LATE_PROVINCE_REPORTS_SQL)
