@@ -104,7 +104,10 @@ def components(edges: DataFrame) -> DataFrame:
     until only stars are left.
     """
     least = lambda pairs: pairs.groupBy("a").agg(F.min("b").alias("m"))
-    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    # Links are few and short: two partitions a core keep the many small shuffles below small on disk.
+    width = 2 * edges.sparkSession.sparkContext.defaultParallelism
+    stored = lambda pairs: pairs.where("a <> b").distinct().coalesce(width).checkpoint()
+    pairs = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     before = None
     while True:
         state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -112,9 +115,9 @@ def components(edges: DataFrame) -> DataFrame:
             return pairs.toDF("node", "root")
         before = state
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(least(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        large = both.join(least(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         small = large.join(least(large), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        pairs = small.where("a <> b").distinct().checkpoint()
+        pairs = stored(small)
 
 
 def loose_groups(sets: DataFrame) -> DataFrame:
