@@ -2,7 +2,9 @@
 
 Deduplication keeps, per key, the row that is greatest on a list of
 preference columns (NULL lowest), comparing the remaining columns after
-them so the survivor is deterministic. It is written as one grouped
+them so the survivor is deterministic. A caller that needs few columns names
+them: the comparison ends at the last one needed, which changes no answer and
+keeps the others out of the scan and the shuffle. It is written as one grouped
 ``max(struct(...))``: Spark combines copies inside each input partition
 before the shuffle, so a key repeated millions of times (a stuck feed, one
 place holding a third of all rows) costs one row per partition in the
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from epiwatch.functions.names import DEFAULT_ALIASES, standard_name, standardize
 
 PANEL_KEYS = ("entity", "date")
-PANEL_PREFERENCE = ("confirmed", "deaths", "recovered")
+# The preferred counts first, then the columns that break their ties, those needed most often foremost.
+PANEL_PREFERENCE = ("confirmed", "deaths", "recovered", "region", "new_cases", "new_deaths", "new_recovered", "active")
 COUNTY_KEYS = ("uid", "date")
-COUNTY_PREFERENCE = ("confirmed", "deaths")
+COUNTY_PREFERENCE = ("confirmed", "deaths", "state", "admin2")
 PANEL_COUNTS = ("confirmed", "deaths", "recovered", "active", "new_cases", "new_deaths", "new_recovered")
 
 # Reference SQL (DuckDB) for the cleaned panel: aliases renamed, then per
@@ -39,8 +42,8 @@ clean_panel AS (
     QUALIFY row_number() OVER (
         PARTITION BY entity, date
         ORDER BY confirmed DESC NULLS LAST, deaths DESC NULLS LAST, recovered DESC NULLS LAST,
-                 active DESC NULLS LAST, new_cases DESC NULLS LAST, new_deaths DESC NULLS LAST,
-                 new_recovered DESC NULLS LAST, region DESC NULLS LAST) = 1
+                 region DESC NULLS LAST, new_cases DESC NULLS LAST, new_deaths DESC NULLS LAST,
+                 new_recovered DESC NULLS LAST, active DESC NULLS LAST) = 1
 )"""
 
 # Reference SQL for renamed snapshot and second source.
@@ -62,9 +65,9 @@ clean_county AS (
     SELECT * FROM county_daily
     QUALIFY row_number() OVER (
         PARTITION BY uid, date
-        ORDER BY confirmed DESC NULLS LAST, deaths DESC NULLS LAST, iso2 DESC NULLS LAST,
-                 iso3 DESC NULLS LAST, code3 DESC NULLS LAST, fips DESC NULLS LAST,
-                 admin2 DESC NULLS LAST, state DESC NULLS LAST, country DESC NULLS LAST,
+        ORDER BY confirmed DESC NULLS LAST, deaths DESC NULLS LAST, state DESC NULLS LAST,
+                 admin2 DESC NULLS LAST, iso2 DESC NULLS LAST, iso3 DESC NULLS LAST,
+                 code3 DESC NULLS LAST, fips DESC NULLS LAST, country DESC NULLS LAST,
                  lat DESC NULLS LAST, lon DESC NULLS LAST, combined_key DESC NULLS LAST) = 1
 )"""
 
@@ -139,15 +142,26 @@ def name_mapping(
     return names.distinct().select("raw_entity", standard_name("raw_entity", aliases).alias("entity"))
 
 
-def keep_preferred(df: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
+def keep_preferred(
+    df: DataFrame, keys: Sequence[str], prefer: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per ``keys``: the row greatest on ``prefer`` (NULL lowest).
 
     The remaining columns follow ``prefer`` in the comparison, so among
-    copies equal on ``prefer`` the choice is still deterministic.
+    copies equal on ``prefer`` the choice is still deterministic. With
+    ``columns``, only the keys and these come back, with the same values:
+    comparison columns after the last one needed are never read.
     """
-    rest = [c for c in df.columns if c not in keys and c not in prefer]
-    best = F.max(F.struct(*[F.col(c) for c in (*prefer, *rest)])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+    order = [*prefer, *[c for c in df.columns if c not in keys and c not in prefer]]
+    if columns is None:
+        wanted = df.columns
+    else:
+        wanted = [*keys, *[c for c in columns if c not in keys]]
+        order = order[: 1 + max((order.index(c) for c in wanted if c not in keys), default=0)]
+    if len(order) == 1:  # a plain value is aggregated by hash; a struct needs a sort
+        return df.groupBy(*keys).agg(F.max(order[0]).alias(order[0])).select(*wanted)
+    best = F.max(F.struct(*order)).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*wanted)
 
 
 def dedupe_by_key(
@@ -165,18 +179,25 @@ def dedupe_by_key(
     return df.dropDuplicates(list(keys))
 
 
-def clean_panel(panel: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
+def clean_panel(
+    panel: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIASES, columns: Sequence[str] | None = None
+) -> DataFrame:
     """The cleaned daily panel: aliases renamed, one row per (entity, date).
 
+    ``columns`` names what is needed besides the keys (default: everything).
+
     Renaming first means rows that differ only in alias spelling (``US`` and
     ``USA`` on the same day) merge into one.
     """
-    return keep_preferred(standardize(panel, aliases), PANEL_KEYS, PANEL_PREFERENCE)
+    return keep_preferred(standardize(panel, aliases), PANEL_KEYS, PANEL_PREFERENCE, columns)
 
 
-def dedupe_counties(counties: DataFrame) -> DataFrame:
-    """The county feed with one row per (uid, date), highest revised counts kept."""
-    return keep_preferred(counties, COUNTY_KEYS, COUNTY_PREFERENCE)
+def dedupe_counties(counties: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The county feed with one row per (uid, date), highest revised counts kept.
+
+    ``columns`` names what is needed besides the keys (default: everything).
+    """
+    return keep_preferred(counties, COUNTY_KEYS, COUNTY_PREFERENCE, columns)
 
 
 def quarantine_reason(counts: Sequence[str] = PANEL_COUNTS) -> Column:

@@ -214,12 +214,13 @@ def state_top_counties(counties: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` counties with most confirmed cases on their latest day, per state.
 
     A county's latest row is its latest date, the highest revised copy of
-    that date winning (whole rows compared, as in the deduplicated feed):
+    that date winning (compared as in the deduplicated feed):
     one grouped max per county covers both the deduplication and the
     latest-day pick in a single shuffle, and the partial aggregate leaves
     one row per county and input partition.
     """
-    latest = latest_by(counties, ["uid"], ["date", "confirmed", "deaths"])
+    reports = counties.select("uid", "date", "confirmed", "deaths", "state", "admin2")
+    latest = latest_by(reports, ["uid"], ["date", "confirmed", "deaths"])
     by_state = Window.partitionBy("state").orderBy(F.col("confirmed").desc(), F.col("uid").asc())
     return (
         latest.withColumn("position", F.row_number().over(by_state))

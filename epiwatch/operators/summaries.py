@@ -309,7 +309,7 @@ def state_daily_totals(counties: DataFrame) -> DataFrame:
     (state, date) group is its number of distinct counties.
     """
     return (
-        dedupe_counties(counties)
+        dedupe_counties(counties, ["state", "confirmed", "deaths"])
         .groupBy("state", "date")
         .agg(
             F.sum("confirmed").alias("confirmed"),

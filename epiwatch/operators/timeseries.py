@@ -330,13 +330,9 @@ def county_new_cases(counties: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     """Each county's daily new cases and deaths from its deduplicated cumulative counts.
 
     ``keep`` carries further county columns (such as ``state``) from the
-    surviving row. Without them only the counts go through the shuffle:
-    copies tied on the counts give the same answer whichever survives. With
-    them the whole row is compared, so the kept columns come from the same
-    copy as in the deduplicated feed.
+    surviving row; other columns stay out of the scan.
     """
-    counts = ("uid", "date", "confirmed", "deaths")
-    rows = dedupe_counties(counties if keep else counties.select(*counts)).select(*counts, *keep)
+    rows = dedupe_counties(counties, ["confirmed", "deaths", *keep])
     w = Window.partitionBy("uid").orderBy("date")
     return rows.select(
         "uid",
@@ -432,21 +428,23 @@ def recovery_lag(panel: DataFrame) -> DataFrame:
 def county_reporting_gaps(counties: DataFrame, origin: dt.date = WEEK_ORIGIN) -> DataFrame:
     """County-days missing between each county's first and last report, per state and week.
 
-    Each county's calendar is generated from its own first to last report
-    day (bounded by its reporting span, never by other counties) and
-    anti-joined with the days it reported. A county's state is taken from
-    its latest report.
+    Each report day is compared with the county's next one, and only the days
+    between them are generated. A county's state is taken from its latest
+    report.
     """
-    reported = counties.select("uid", "date").distinct()
-    span = counties.groupBy("uid").agg(
-        F.min("date").alias("first_date"), F.max(F.struct("date", "state")).alias("last")
-    )
-    calendar = span.select(
+    reported = counties.groupBy("uid", "date").agg(F.max("state").alias("state"))
+    county = Window.partitionBy("uid")
+    gaps = reported.select(
+        "uid",
+        "date",
+        F.lead("date").over(county.orderBy("date")).alias("next_date"),
+        F.max(F.struct("date", "state")).over(county)["state"].alias("state"),
+    ).where(F.datediff("next_date", "date") > 1)
+    missing = gaps.select(
         "uid",
-        F.col("last.state").alias("state"),
-        F.explode(F.sequence(F.col("first_date"), F.col("last.date"))).alias("date"),
+        "state",
+        F.explode(F.sequence(F.date_add("date", 1), F.date_sub("next_date", 1))).alias("date"),
     )
-    missing = calendar.join(reported, ["uid", "date"], "left_anti")
     return missing.groupBy("state", week_start("date", origin).alias("week_start")).agg(
         F.count(F.lit(1)).alias("missing_days"), F.countDistinct("uid").alias("counties")
     )

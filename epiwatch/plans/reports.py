@@ -18,6 +18,7 @@ Cleaning conventions shared by the jobs:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +43,17 @@ def raw_panel(spark: SparkSession, folder: str) -> DataFrame:
     return read_source(spark, folder, "country_daily")
 
 
-def cleaned_panel(spark: SparkSession, folder: str, entity: str | None = None) -> DataFrame:
-    """The cleaned panel; with ``entity``, only that place's raw rows are scanned."""
+def cleaned_panel(
+    spark: SparkSession, folder: str, entity: str | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The cleaned panel; with ``entity``, only that place's raw rows are scanned.
+
+    With ``columns``, only the place, the day and these are returned.
+    """
     raw = raw_panel(spark, folder)
     if entity is not None:
         raw = raw.where(F.col("entity").isin(raw_names_for(entity, DEFAULT_ALIASES)))
-    return cleaning.clean_panel(raw)
+    return cleaning.clean_panel(raw, columns=columns)
 
 
 def cleaned_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,17 +163,17 @@ def census_rate_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative cases, deaths and recoveries of the cleaned panel summed per region over all days (case-days)."""
-    return summaries.region_summary(cleaned_panel(spark, folder))
+    return summaries.region_summary(cleaned_panel(spark, folder, columns=["region", "confirmed", "deaths", "recovered"]))
 
 
 def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative confirmed counts of the cleaned panel summed per calendar month, years merged."""
-    return summaries.monthly_totals(cleaned_panel(spark, folder))
+    return summaries.monthly_totals(cleaned_panel(spark, folder, columns=["confirmed"]))
 
 
 def monthly_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative confirmed counts of the cleaned panel summed per year and month."""
-    return summaries.monthly_totals(cleaned_panel(spark, folder), by_year=True)
+    return summaries.monthly_totals(cleaned_panel(spark, folder, columns=["confirmed"]), by_year=True)
 
 
 def state_counts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -187,7 +193,7 @@ def severity_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's percentage of all summed cleaned-panel cases."""
-    return summaries.region_share(cleaned_panel(spark, folder))
+    return summaries.region_share(cleaned_panel(spark, folder, columns=["region", "confirmed"]))
 
 
 def continent_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,17 +218,17 @@ def state_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_monthly_new_cases(spark: SparkSession, folder: str) -> DataFrame:
     """New cases and deaths per region and calendar month of the cleaned panel."""
-    return summaries.region_monthly_new_cases(cleaned_panel(spark, folder))
+    return summaries.region_monthly_new_cases(cleaned_panel(spark, folder, columns=["region", "new_cases", "new_deaths"]))
 
 
 def region_weekly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly new cases per region of the cleaned panel, compared with the week before in percent."""
-    return summaries.region_weekly_growth(cleaned_panel(spark, folder))
+    return summaries.region_weekly_growth(cleaned_panel(spark, folder, columns=["region", "new_cases"]))
 
 
 def region_weekly_fatality(spark: SparkSession, folder: str) -> DataFrame:
     """New deaths per 100 new cases per region and week of the cleaned panel."""
-    return summaries.region_weekly_fatality(cleaned_panel(spark, folder))
+    return summaries.region_weekly_fatality(cleaned_panel(spark, folder, columns=["region", "new_cases", "new_deaths"]))
 
 
 def world_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +312,7 @@ def best_recovery_entity(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_recovered_region(spark: SparkSession, folder: str) -> DataFrame:
     """The region with the largest summed recoveries in the cleaned panel (a count, not a rate)."""
-    return ranking.most_recovered_region(cleaned_panel(spark, folder))
+    return ranking.most_recovered_region(cleaned_panel(spark, folder, columns=["region", "confirmed", "deaths", "recovered"]))
 
 
 def state_top_counties(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -330,7 +336,7 @@ def death_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def death_growth_by_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Day-over-day death growth ratio of every place of the cleaned panel."""
-    panel = cleaned_panel(spark, folder).select("entity", "date", "new_deaths")
+    panel = cleaned_panel(spark, folder, columns=["new_deaths"])
     return timeseries.death_growth(panel, by=("entity",))
 
 
@@ -342,23 +348,23 @@ def daily_increase(spark: SparkSession, folder: str, entity: str = "USA") -> Dat
 
 def daily_increase_all(spark: SparkSession, folder: str) -> DataFrame:
     """Every place's day-to-day rise in cumulative confirmed cases."""
-    panel = cleaned_panel(spark, folder).select("entity", "date", "confirmed")
+    panel = cleaned_panel(spark, folder, columns=["confirmed"])
     return timeseries.daily_increase(panel, entity=None)
 
 
 def rolling_new_cases_7d(spark: SparkSession, folder: str) -> DataFrame:
     """Each place's seven-day mean of new cases over calendar days."""
-    return timeseries.rolling_mean(cleaned_panel(spark, folder), "new_cases", 7)
+    return timeseries.rolling_mean(cleaned_panel(spark, folder, columns=["new_cases"]), "new_cases", 7)
 
 
 def cumulative_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a place's cumulative confirmed count fell below its previous report."""
-    return timeseries.cumulative_regressions(cleaned_panel(spark, folder))
+    return timeseries.cumulative_regressions(cleaned_panel(spark, folder, columns=["confirmed"]))
 
 
 def entity_peak_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each place's day of most new cases (earliest on ties)."""
-    return timeseries.entity_peak_dates(cleaned_panel(spark, folder))
+    return timeseries.entity_peak_dates(cleaned_panel(spark, folder, columns=["new_cases"]))
 
 
 def peak_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,7 +399,7 @@ def county_daily_new_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def doubling_time(spark: SparkSession, folder: str) -> DataFrame:
     """Days each place's cumulative confirmed count took to double, back from its latest report."""
-    return timeseries.doubling_time(cleaned_panel(spark, folder))
+    return timeseries.doubling_time(cleaned_panel(spark, folder, columns=["confirmed"]))
 
 
 def county_hotspots(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
@@ -403,7 +409,7 @@ def county_hotspots(spark: SparkSession, folder: str, factor: float = 3.0) -> Da
 
 def recovery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Days from each place's day of most new cases to its day of most new recoveries."""
-    return timeseries.recovery_lag(cleaned_panel(spark, folder))
+    return timeseries.recovery_lag(cleaned_panel(spark, folder, columns=["new_cases", "new_recovered"]))
 
 
 def county_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,7 +457,8 @@ def name_match_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_panel_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Places whose snapshot count disagrees with, or is missing from, the cleaned panel's latest day."""
-    return rec.snapshot_panel_consistency(cleaned_snapshot(spark, folder), cleaned_panel(spark, folder))
+    # The greatest (day, count) of a place is the same with or without its repeated rows.
+    return rec.snapshot_panel_consistency(cleaned_snapshot(spark, folder), standardize(raw_panel(spark, folder)))
 
 
 # --- approximate ----------------------------------------------------------
@@ -487,9 +494,9 @@ def case_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
 
 def growth_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
     """A logistic growth curve fitted to each place's cumulative cases: final size, rate and midpoint."""
-    return models.growth_curve_fit(cleaned_panel(spark, folder))
+    return models.growth_curve_fit(cleaned_panel(spark, folder, columns=["confirmed"]))
 
 
 def case_forecast(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
     """Each place's new cases for the next days from a linear trend over its recent history."""
-    return models.case_forecast(cleaned_panel(spark, folder), horizon)
+    return models.case_forecast(cleaned_panel(spark, folder, columns=["new_cases"]), horizon)

@@ -186,7 +186,7 @@ def severity_export(spark: SparkSession, folder: str, out_dir: str | None = None
 def region_summary_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Regional case-day totals, written as headed CSV and read back."""
     out = _out(spark, out_dir, "region_summary_export")
-    path = write_csv(summaries.region_summary(reports.cleaned_panel(spark, folder)), f"{out}/region_summary")
+    path = write_csv(reports.region_summary(spark, folder), f"{out}/region_summary")
     return scan_csv(spark, path, REGION_SUMMARY_SCHEMA)
 
 
@@ -205,7 +205,7 @@ def final_report(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return run_report(
         spark,
         reports.cleaned_snapshot(spark, folder),
-        reports.cleaned_panel(spark, folder),
+        reports.cleaned_panel(spark, folder, columns=["region", "confirmed", "deaths", "recovered"]),
         reports.world(spark, folder),
         out,
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from epiwatch.plans import reports
@@ -117,3 +119,36 @@ def test_hot_key_holding_a_third_of_rows(spark, sf001):
     cleaned.write.format("noop").mode("overwrite").save()
     stage_rows = cleaned._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in stage_rows
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("monthly_totals", {"entity", "date", "confirmed"}),
+        ("daily_increase_all", {"entity", "date", "confirmed"}),
+        ("snapshot_panel_consistency", {"entity", "date", "confirmed"}),
+        ("region_summary", {"entity", "date", "confirmed", "deaths", "recovered", "region"}),
+        ("state_daily_totals", {"uid", "date", "confirmed", "deaths", "state"}),
+        ("state_weekly_growth", {"uid", "date", "confirmed", "deaths", "state"}),
+        ("county_reporting_gaps", {"uid", "date", "state"}),
+    ],
+)
+def test_only_needed_columns_are_read(spark, sf001, name, columns):
+    text = plan_text(getattr(reports, name)(spark, sf001))
+    read = [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<([^>]*)>", text)]
+    assert columns in read and all(r <= columns for r in read)
+
+
+def test_reporting_gaps_need_one_scan_and_no_join(spark, sf001):
+    text = plan_text(reports.county_reporting_gaps(spark, sf001))
+    assert text.count("FileScan parquet") == 1 and "Join" not in text
+
+
+def test_fewer_columns_keep_the_same_copy(spark, sf001):
+    """Leaving columns out of the comparison changes no value of those that stay."""
+    whole = reports.cleaned_panel(spark, sf001)
+    for columns in (["confirmed"], ["region"], ["new_cases", "region"], ["new_recovered"]):
+        few = reports.cleaned_panel(spark, sf001, columns=columns)
+        assert few.columns == ["entity", "date", *columns]
+        assert few.exceptAll(whole.select(few.columns)).isEmpty()
+        assert few.count() == whole.count()
