@@ -66,6 +66,14 @@ REGION_SHARE_SQL = with_ctes(
 FROM (SELECT region, sum(confirmed) AS total_cases FROM clean_panel GROUP BY region)""",
 )
 
+REGION_TESTING_COVERAGE_SQL = """
+SELECT region, count(*) AS place_count, count(*) - count(total_tests) AS untested_places,
+       1e6 * sum(total_tests) FILTER (population > 0)
+           / sum(population) FILTER (population > 0 AND total_tests IS NOT NULL) AS tests_per_million,
+       sum(total_tests)::DOUBLE
+           / nullif(sum(total_cases) FILTER (total_tests IS NOT NULL), 0) AS tests_per_case
+FROM country_census GROUP BY region"""
+
 CONTINENT_SUMMARY_SQL = """
 SELECT continent, count(*) AS place_count, sum(population) AS population,
        sum(total_cases) AS total_cases, sum(total_deaths) AS total_deaths,
@@ -275,6 +283,25 @@ def continent_summary(census: DataFrame) -> DataFrame:
     )
 
 
+def region_testing_coverage(census: DataFrame) -> DataFrame:
+    """Tests per million people and per confirmed case per region, and places without test counts.
+
+    Both ratios are pooled over the places with a test count (for the first,
+    also a positive population), so small places do not dominate.
+    """
+    tested = F.col("total_tests").isNotNull()
+    peopled = tested & (F.col("population") > 0)
+    return census.groupBy("region").agg(
+        F.count(F.lit(1)).alias("place_count"),
+        F.count(F.when(~tested, F.lit(1))).alias("untested_places"),
+        F.try_divide(
+            F.lit(1e6) * F.sum(F.when(peopled, F.col("total_tests"))),
+            F.sum(F.when(peopled, F.col("population"))),
+        ).alias("tests_per_million"),
+        F.try_divide(F.sum("total_tests"), F.sum(F.when(tested, F.col("total_cases")))).alias("tests_per_case"),
+    )
+
+
 def region_recovery_rate(snapshot: DataFrame, above: int = 1000) -> DataFrame:
     """Pooled recovery percentage per region over places with ``confirmed > above``."""
     return (

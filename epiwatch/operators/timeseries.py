@@ -196,6 +196,25 @@ WHERE new_cases < 0
 GROUP BY 1, 2, 3""",
 )
 
+COUNTY_COMPLETE_SERIES_SQL = """
+WITH days AS (
+    SELECT uid, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM county_daily GROUP BY uid
+),
+reports AS (
+    SELECT uid, date, max(confirmed) AS confirmed, max(deaths) AS deaths, true AS reported
+    FROM county_daily GROUP BY uid, date
+),
+levels AS (
+    SELECT d.uid, d.date, max(r.confirmed) OVER w AS confirmed, max(r.deaths) OVER w AS deaths,
+           coalesce(r.reported, false) AS reported
+    FROM days d LEFT JOIN reports r ON r.uid IS NOT DISTINCT FROM d.uid AND r.date = d.date
+    WINDOW w AS (PARTITION BY d.uid ORDER BY d.date)
+)
+SELECT uid, date, confirmed, deaths,
+       confirmed - lag(confirmed) OVER (PARTITION BY uid ORDER BY date) AS new_cases, reported
+FROM levels"""
+
 PROVINCE_LATEST_SQL = """
 SELECT entity, province, date, lat, lon, confirmed, deaths, recovered, active, last_update
 FROM province_daily
@@ -450,6 +469,42 @@ def county_reporting_gaps(counties: DataFrame, origin: dt.date = WEEK_ORIGIN) ->
     )
 
 
+def county_complete_series(counties: DataFrame) -> DataFrame:
+    """Gap-free daily series per county whose cumulative counts never fall.
+
+    A day's level is the greatest count reported on or before it, so missing
+    days carry the last level on and downward corrections are levelled out.
+    ``new_cases`` is the rise over the day before (NULL on the first day) and
+    ``reported`` tells real report days from filled ones. Repeated rows are
+    combined before the shuffle; each report day then generates the missing
+    days up to the next one.
+    """
+    by_day = Window.partitionBy("uid").orderBy("date")
+    levels = (
+        counties.where(F.col("date").isNotNull())
+        .groupBy("uid", "date")
+        .agg(F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths"))
+        .select(
+            "uid",
+            F.col("date").alias("report_date"),
+            F.max("confirmed").over(by_day).alias("confirmed"),
+            F.max("deaths").over(by_day).alias("deaths"),
+            F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.col("date")).alias("last_day"),
+        )
+    )
+    before = F.lag("confirmed").over(Window.partitionBy("uid").orderBy("report_date"))
+    days = levels.withColumn("before", before).withColumn("date", F.explode(F.sequence("report_date", "last_day")))
+    reported = F.col("date") == F.col("report_date")
+    return days.select(
+        "uid",
+        "date",
+        "confirmed",
+        "deaths",
+        (F.col("confirmed") - F.when(reported, F.col("before")).otherwise(F.col("confirmed"))).alias("new_cases"),
+        reported.alias("reported"),
+    )
+
+
 def county_correction_days(counties: DataFrame) -> DataFrame:
     """County-days whose cumulative confirmed count fell below the county's previous report.
 

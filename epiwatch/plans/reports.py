@@ -201,6 +201,11 @@ def continent_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.continent_summary(read_source(spark, folder, "country_census"))
 
 
+def region_testing_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Tests per million people and per case per region of the second source, with untested places."""
+    return summaries.region_testing_coverage(read_source(spark, folder, "country_census"))
+
+
 def region_recovery_rate(spark: SparkSession, folder: str, above: int = 1000) -> DataFrame:
     """Pooled recovery percentage per region over snapshot places above a case threshold."""
     return summaries.region_recovery_rate(read_source(spark, folder, "country_latest"), above)
@@ -417,6 +422,11 @@ def county_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.county_reporting_gaps(counties(spark, folder))
 
 
+def county_complete_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free daily series per county whose cumulative counts never fall."""
+    return timeseries.county_complete_series(counties(spark, folder))
+
+
 def county_correction_days(spark: SparkSession, folder: str) -> DataFrame:
     """County-days whose cumulative count fell below the previous report, per state and month."""
     return timeseries.county_correction_days(counties(spark, folder))

@@ -22,7 +22,7 @@ from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, CLEAN_SNAPSHOT_CTE, wit
 from epiwatch.plans import reports
 from epiwatch.session import new_work_dir
 from epiwatch.sources.catalog import read_source, source_path
-from epiwatch.sources.csv_headers import CSV_HEADERS
+from epiwatch.sources.csv_headers import CSV_HEADERS, OPTIONAL_COLUMNS
 from epiwatch.sources.files import scan_csv, write_csv, write_parquet
 from epiwatch.sources.schemas import (
     COUNTRY_DAILY,
@@ -144,16 +144,36 @@ def ingest_csv_sources(
     to its file-header -> column mapping (default: the published layouts of
     ``csv_headers``; sources without one must already use the column
     names). Each source is read by header name under its declared schema
-    and written to ``{out_dir}/{name}.parquet``. Returns the row count of
-    each stored source.
+    and written to ``{out_dir}/{name}.parquet``; a missing column fails the
+    job before anything is written. Returns the row count of each stored
+    source.
     """
-    layouts = CSV_HEADERS if headers is None else headers
-    stored = {}
-    for name, path in files.items():
-        rows = scan_csv(spark, path, SOURCE_SCHEMAS[name], headers=layouts.get(name))
-        target = write_parquet(rows, source_path(out_dir, name))
-        stored[name] = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(target)
-    return profile.row_counts(stored)
+    return profile.row_counts(_store_csv(spark, files, out_dir, CSV_HEADERS if headers is None else headers))
+
+
+def import_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store the six published CSV files of a folder as typed tables; returns control totals.
+
+    Reads ``{folder}/{name}.csv`` for each source, as ``ingest_csv_sources``
+    does, and writes a data folder that every report reads.
+    """
+    files = {name: f"{folder.rstrip('/')}/{name}.csv" for name in SOURCE_NAMES}
+    return profile.control_totals(_store_csv(spark, files, _out(spark, out_dir, "import"), CSV_HEADERS))
+
+
+def _store_csv(
+    spark: SparkSession, files: Mapping[str, str], out_dir: str, layouts: Mapping[str, Mapping[str, str]]
+) -> dict[str, DataFrame]:
+    rows = {
+        name: scan_csv(
+            spark, path, SOURCE_SCHEMAS[name], headers=layouts.get(name), optional=OPTIONAL_COLUMNS.get(name, ())
+        )
+        for name, path in files.items()
+    }
+    return {
+        name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(write_parquet(df, source_path(out_dir, name)))
+        for name, df in rows.items()
+    }
 
 
 def clean_sources(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -76,7 +76,44 @@ COUNTRY_DAILY_HEADERS = {
     "WHO Region": "region",
 }
 
+# Published headers of the province feed, with our names.
+PROVINCE_DAILY_HEADERS = {
+    "Province/State": "province",
+    "Country/Region": "entity",
+    "Lat": "lat",
+    "Long": "lon",
+    "Date": "date",
+    "Confirmed": "confirmed",
+    "Deaths": "deaths",
+    "Recovered": "recovered",
+    "Active": "active",
+    "WHO Region": "region",
+}
+
+# Published headers of the county feed, with our names.
+COUNTY_DAILY_HEADERS = {
+    "UID": "uid",
+    "iso2": "iso2",
+    "iso3": "iso3",
+    "code3": "code3",
+    "FIPS": "fips",
+    "Admin2": "admin2",
+    "Province_State": "state",
+    "Country_Region": "country",
+    "Lat": "lat",
+    "Long_": "lon",
+    "Combined_Key": "combined_key",
+    "Date": "date",
+    "Confirmed": "confirmed",
+    "Deaths": "deaths",
+}
+
+# Declared columns that the published files may lack.
+OPTIONAL_COLUMNS = {"province_daily": ("last_update",)}
+
 CSV_HEADERS = {
+    "province_daily": PROVINCE_DAILY_HEADERS,
+    "county_daily": COUNTY_DAILY_HEADERS,
     "country_latest": COUNTRY_LATEST_HEADERS,
     "world_daily": WORLD_DAILY_HEADERS,
     "country_census": COUNTRY_CENSUS_HEADERS,

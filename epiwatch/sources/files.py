@@ -2,50 +2,61 @@
 
 Exports are Spark part-file folders written by the executors, replacing any
 earlier output; a failed write raises. CSV is written so that it reads back
-unchanged: leading and trailing spaces in names are kept, NULL is an empty
-field, and +Infinity is written as ``Infinity``.
+unchanged: names keep their spaces, line breaks, quotes and backslashes,
+timestamps their microseconds, NULL is an empty field, and +Infinity is
+written as ``Infinity``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, StructType
 
-# Keep every byte of text fields: Spark's CSV writer trims spaces by default.
-CSV_WRITE_OPTIONS = {
+# Keep every byte of text fields: by default Spark trims spaces and escapes
+# quotes with backslashes instead of doubling them.
+CSV_TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
     "encoding": "UTF-8",
 }
+CSV_WRITE_OPTIONS = CSV_TEXT_OPTIONS | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def scan_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
-    multiline: bool = False,
+    multiline: bool = True,
     headers: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read a headed CSV.
 
     With ``schema``, columns bind by header name (not by position): every
     field is read as text and cast to the declared type, so a missing column
-    raises and a malformed value fails the cast under ANSI mode. ``inf`` and
+    raises (one named in ``optional`` is NULL instead), a malformed value
+    fails the cast under ANSI mode, and a row with too few or too many fields
+    fails the read. Dates may read 2023-03-01, 3/1/23 or 3/1/2023. ``inf`` and
     ``Infinity`` both parse as +Infinity, and an empty string stays apart
     from NULL. ``headers`` maps file headers to declared column names (see
     ``csv_headers`` for the published layouts); headers with dots, slashes
     or commas are fine. Without ``schema`` types are inferred, which costs
     an extra pass over the data.
+
+    Values may hold line breaks, so each file is read by one task. Where it is
+    known that none do, ``multiline=False`` lets Spark split large files.
     """
     reader = (
-        spark.read.option("header", "true")
+        spark.read.options(**CSV_TEXT_OPTIONS)
         .option("multiLine", str(multiline).lower())
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .option("mode", "FAILFAST")
+        .option("columnPruning", "false")
+        .option("enforceSchema", "false")
         .option("positiveInf", "inf")
     )
     if schema is None:
@@ -55,17 +66,32 @@ def scan_csv(
     raw = reader.option("inferSchema", "false").option("nullValue", "\u0000").csv(path)
     source_of = {target: header for header, target in (headers or {}).items()}
     present = set(raw.columns)
-    missing = [f.name for f in schema.fields if source_of.get(f.name, f.name) not in present]
+    absent = {f.name for f in schema.fields if source_of.get(f.name, f.name) not in present}
+    missing = sorted(absent - set(optional))
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
     return raw.select(
         *[
-            F.col(_quoted(source_of.get(f.name, f.name))).cast(f.dataType).alias(f.name)
+            (
+                F.lit(None).cast(f.dataType)
+                if f.name in absent
+                else _parsed(F.col(_quoted(source_of.get(f.name, f.name))), f.dataType)
+            ).alias(f.name)
             for f in schema.fields
         ]
     )
 
 
+def _parsed(text: Column, dtype: DataType) -> Column:
+    if not isinstance(dtype, DateType):
+        return text.cast(dtype)
+    return (
+        F.when(text.rlike("^[0-9]+/[0-9]+/[0-9]{2}$"), F.to_date(text, "M/d/yy"))
+        .when(text.rlike("^[0-9]+/[0-9]+/[0-9]{4}$"), F.to_date(text, "M/d/yyyy"))
+        .otherwise(text.cast(dtype))
+    )
+
+
 def _quoted(name: str) -> str:
     """A column reference that takes dots and other characters literally."""
     return "`" + name.replace("`", "``") + "`"

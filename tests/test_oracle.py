@@ -113,6 +113,8 @@ CASES = {
     "recovery_lag": (reports.recovery_lag, timeseries.RECOVERY_LAG_SQL, False),
     "county_reporting_gaps": (reports.county_reporting_gaps, timeseries.COUNTY_REPORTING_GAPS_SQL, False),
     "late_report_share": (reports.late_report_share, summaries.LATE_REPORT_SHARE_SQL, False),
+    "region_testing_coverage": (reports.region_testing_coverage, summaries.REGION_TESTING_COVERAGE_SQL, False),
+    "county_complete_series": (reports.county_complete_series, timeseries.COUNTY_COMPLETE_SERIES_SQL, False),
     "county_correction_days": (reports.county_correction_days, timeseries.COUNTY_CORRECTION_DAYS_SQL, False),
 }
 

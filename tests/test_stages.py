@@ -10,6 +10,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, clean_panel, with_ctes
 from epiwatch.plans import stages
@@ -220,3 +221,32 @@ def test_cleaning_its_own_output_changes_nothing(spark, root, scratch):
     audit = spark.read.parquet(f"{scratch}/once/province_null_audit.parquet")
     assert audit.count() > 0
     assert spark.read.parquet(f"{scratch}/twice/province_null_audit.parquet").count() == 0
+
+
+def test_csv_keeps_every_character_and_microsecond(spark, scratch):
+    """Made-up names with the characters that break careless CSV readers."""
+    names = ["a\nb", "a\r\nb", "a\rb", 'say "x"', "back\\", '\\"', "a,b", " outer ", "", None, '"', "é\n\n"]
+    at = dt.datetime(2023, 3, 1, 12, 30, 15, 123456)
+    schema = StructType([StructField("name", StringType()), StructField("at", TimestampType()), StructField("n", LongType())])
+    rows = [(name, at, i) for i, name in enumerate(names)]
+    path = write_csv(spark.createDataFrame(rows, schema), f"{scratch}/odd_names")
+    assert sorted((tuple(r) for r in scan_csv(spark, path, schema).collect()), key=lambda r: r[2]) == rows
+
+
+@pytest.mark.parametrize("body", ["a,1\nb", "a,1\nb,2,3", "a,one"])
+def test_malformed_csv_rows_fail(spark, tmp_path, body):
+    (tmp_path / "bad.csv").write_text(f"name,n\n{body}\n")
+    schema = StructType([StructField("name", StringType()), StructField("n", LongType())])
+    with pytest.raises(Exception, match="(?i)malformed|cast"):
+        scan_csv(spark, str(tmp_path / "bad.csv"), schema).collect()
+
+
+def test_csv_dates_columns_in_any_order_and_optional_columns(spark, tmp_path):
+    (tmp_path / "days.csv").write_text("n,Date\n1,2023-03-01\n2,3/1/23\n3,3/1/2023\n4,\n")
+    schema = StructType([StructField("date", DateType()), StructField("n", LongType()), StructField("note", StringType())])
+    path = str(tmp_path / "days.csv")
+    day = dt.date(2023, 3, 1)
+    rows = scan_csv(spark, path, schema, headers={"Date": "date"}, optional=["note"]).orderBy("n").collect()
+    assert [tuple(r) for r in rows] == [(day, 1, None), (day, 2, None), (day, 3, None), (None, 4, None)]
+    with pytest.raises(ValueError, match="note"):
+        scan_csv(spark, path, schema, headers={"Date": "date"})
