@@ -1,44 +1,39 @@
 """Stored tables that survive interrupted writes.
 
-A ``StoredTable`` keeps numbered Parquet versions under one folder
-(``tablever=00000001``, ``tablever=00000002``, ...). Spark's file committer writes a
-``_SUCCESS`` marker only after every task has committed, so a version
-without the marker is an interrupted write: readers skip it and the next
-write simply takes a new number. Readers see the committed versions only,
-which makes "compute the new rows from the current ones, then write them"
-safe to stop at any point and to run again.
-
-Writing a version number that is already committed is a no-op, so a
-streaming micro-batch that is replayed after a failure (same batch id)
-cannot apply twice.
-
-A table may be partitioned by a derived column (for example the month of
-a date). A version then holds only the partitions it rewrote, and a reader
-takes each partition from the latest committed version that holds it: a
-merge touching two months rewrites two months, not the table. An append
-table instead adds each version's rows to the earlier ones.
-
-So that reads stay cheap after thousands of versions, every
-``compact_every``-th version of a partitioned or append table is written as
-a full snapshot of the table under its own number, in a folder named
-``tablever=NNNNNNNN.full`` (the name commits together with the data); readers walk
-back only to the newest full snapshot. Versions are never deleted by the
-table itself; expiring old ones is left to the storage's retention policy.
+A ``StoredTable`` keeps its rows in Parquet folders and its history in small
+commit files under one folder. A write first stores its rows in a new folder and
+then adds the file ``commits/NNNNNNNN``, which lists the current folder of every
+partition. Readers open only the newest commit file, so rows of an interrupted
+write are never seen, and "compute the new rows from the current ones, then write
+them" can stop at any point and run again.
+
+Writing a version number that is already committed is a no-op, so a streaming
+micro-batch that is replayed after a failure (same batch id) cannot apply twice.
+Each table has one writer at a time.
+
+A table may be partitioned by a derived column (for example the month of a date).
+A write then stores only the partitions it covers, and the commit file keeps the
+folders of all others: a merge touching two months rewrites two months, however
+many versions the table has.
+
+The table never deletes anything. ``unlisted_folders`` names the data folders that
+recent versions no longer use, for the storage's own clean-up job.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-# Version folders are named ``tablever=NNNNNNNN``: Spark's partition
-# discovery reads the name as a column, so it must not match a data column.
-_PREFIX = "tablever="
-_FULL_SUFFIX = ".full"
-_MARKER = "_SUCCESS"
+_COMMITS = "commits"
+_DATA = "data"
+# The folder name Spark gives to the partition of NULL values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
@@ -48,21 +43,12 @@ class StoredTable:
         path: str,
         schema: StructType,
         partition: tuple[str, Column] | None = None,
-        append: bool = False,
-        compact_every: int = 64,
     ):
-        """``partition`` is ``(name, expression)``: a string column derived from the rows.
-
-        With ``append`` every committed version adds rows (an output log, such
-        as windows published once each); otherwise a version replaces the
-        table, or the partitions it holds.
-        """
+        """``partition`` is ``(name, expression)``: a string column derived from the rows."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition = partition
-        self.append = append
-        self.compact_every = compact_every
 
     # --- file system --------------------------------------------------------
 
@@ -72,171 +58,118 @@ class StoredTable:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hadoop_path.getFileSystem(conf), hadoop_path
 
-    def _child_dirs(self, path: str) -> list[str]:
+    def _children(self, path: str) -> list[str]:
         fs, root = self._fs_path(path)
-        if not fs.exists(root):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-
-    def _has_marker(self, folder: str) -> bool:
-        fs, marker = self._fs_path(f"{folder}/{_MARKER}")
-        return bool(fs.exists(marker))
+        return [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/{_COMMITS}/{version:08d}"
+
+    def _commit(self, version: int, folders: dict[str, str]) -> None:
+        """Publish the folder list under its final name only once it is complete."""
+        fs, draft = self._fs_path(f"{self.path}/{_COMMITS}/.{version:08d}-{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        try:
+            stream.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
+        finally:
+            stream.close()
+        if not fs.rename(draft, self._fs_path(self._commit_path(version))[1]):
+            raise RuntimeError(f"version {version} of {self.path} was committed by another writer")
 
     # --- versions -------------------------------------------------------------
 
-    def version_path(self, version: int, full: bool = False) -> str:
-        return f"{self.path}/{_PREFIX}{version:08d}{_FULL_SUFFIX if full else ''}"
-
-    def _committed_path(self, version: int) -> str | None:
-        """Folder of ``version`` if it is committed (either form), else None."""
-        for full in (True, False):
-            folder = self.version_path(version, full)
-            if self._has_marker(folder):
-                return folder
-        return None
-
-    def is_committed(self, version: int) -> bool:
-        return self._committed_path(version) is not None
-
-    def _version_numbers(self, as_of: int | None = None) -> list[int]:
-        """Version numbers present under the table folder (one listing), ascending."""
-        numbers = set()
-        for name in self._child_dirs(self.path):
-            if name.startswith(_PREFIX):
-                numbers.add(int(name[len(_PREFIX):].removesuffix(_FULL_SUFFIX)))
+    def versions(self, as_of: int | None = None) -> list[int]:
+        """Committed version numbers, ascending."""
+        numbers = [int(name) for name in self._children(f"{self.path}/{_COMMITS}") if name.isdigit()]
         return sorted(v for v in numbers if as_of is None or v <= as_of)
 
-    def _needed(self, as_of: int | None = None) -> list[tuple[int, str]]:
-        """(version, folder) of the committed versions a reader needs, ascending.
-
-        A plain table needs only its newest committed version; a partitioned
-        or append table needs every committed version back to the newest
-        full snapshot.
-        """
-        needed: list[tuple[int, str]] = []
-        for version in reversed(self._version_numbers(as_of)):
-            folder = self._committed_path(version)
-            if folder is None:
-                continue
-            needed.append((version, folder))
-            if (self.partition is None and not self.append) or folder.endswith(_FULL_SUFFIX):
-                break
-        return sorted(needed)
-
-    def committed_versions(self, as_of: int | None = None) -> list[int]:
-        """The committed versions a reader needs, ascending."""
-        return [version for version, _ in self._needed(as_of)]
+    def is_committed(self, version: int) -> bool:
+        fs, commit = self._fs_path(self._commit_path(version))
+        return bool(fs.exists(commit))
 
     def current_version(self) -> int | None:
-        for version in reversed(self._version_numbers()):
-            if self.is_committed(version):
-                return version
-        return None
+        return max(self.versions(), default=None)
+
+    def _listed(self, version: int) -> dict[str, str]:
+        fs, commit = self._fs_path(self._commit_path(version))
+        stream = fs.open(commit)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def folders(self, as_of: int | None = None) -> dict[str, str]:
+        """Current data folder of each partition value (of ``""`` in a plain table)."""
+        newest = max(self.versions(as_of), default=None)
+        return {} if newest is None else self._listed(newest)
+
+    def unlisted_folders(self, keep_versions: int = 2) -> list[str]:
+        """Data folders that none of the newest ``keep_versions`` versions reads.
+
+        Call it while no write is running: the folder of an unfinished write is
+        not listed yet.
+        """
+        used = {folder for v in self.versions()[-keep_versions:] for folder in self._listed(v).values()}
+        stored = [f"{_DATA}/{write}" for write in self._children(f"{self.path}/{_DATA}")]
+        if self.partition is not None:
+            prefix = f"{self.partition[0]}="
+            stored = [
+                f"{write}/{child}" for write in stored
+                for child in self._children(f"{self.path}/{write}") if child.startswith(prefix)
+            ]
+        return sorted(f"{self.path}/{folder}" for folder in stored if folder not in used)
 
     # --- reading --------------------------------------------------------------
 
-    def partition_paths(
-        self, partitions: Iterable[str] | None = None, as_of: int | None = None
-    ) -> list[str]:
-        """Folder of each partition in the latest committed version holding it."""
-        name = self.partition[0]
-        wanted = None if partitions is None else {f"{name}={p}" for p in partitions}
-        latest: dict[str, str] = {}
-        for _, folder in self._needed(as_of):
-            for child in self._child_dirs(folder):
-                if child.startswith(f"{name}=") and (wanted is None or child in wanted):
-                    latest[child] = f"{folder}/{child}"
-        return sorted(latest.values())
-
     def partition_values(self, as_of: int | None = None) -> list[str]:
         """Values of the partitions present in the committed table."""
-        prefix = f"{self.partition[0]}="
-        return [path.rsplit("/", 1)[1][len(prefix):] for path in self.partition_paths(None, as_of)]
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def _with_partition_column(self) -> StructType:
-        name = self.partition[0]
-        return StructType([*self.schema.fields, StructField(name, StringType(), True)])
+        return sorted(self.folders(as_of))
 
     def read(self, partitions: Iterable[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The committed table (optionally only some partitions, or as of a version)."""
-        if self.append:
-            folders = [folder for _, folder in self._needed(as_of)]
-            if not folders:
-                return self._empty()
-            schema = self.schema if self.partition is None else self._with_partition_column()
-            return self.spark.read.schema(schema).parquet(*folders).select(*self.schema.fieldNames())
-        if self.partition is None:
-            needed = self._needed(as_of)
-            if not needed:
-                return self._empty()
-            return self.spark.read.schema(self.schema).parquet(needed[-1][1])
-        return self.read_paths(self.partition_paths(partitions, as_of))
-
-    def read_paths(self, paths: list[str]) -> DataFrame:
-        """Rows of the given partition folders of a partitioned table."""
+        folders = self.folders(as_of)
+        wanted = folders if partitions is None else set(partitions)
+        paths = sorted(f"{self.path}/{folder}" for value, folder in folders.items() if value in wanted)
         if not paths:
-            return self._empty()
-        rows = (
-            self.spark.read.schema(self._with_partition_column())
-            .option("basePath", self.path)
-            .parquet(*paths)
-        )
-        return rows.select(*self.schema.fieldNames())
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     # --- writing --------------------------------------------------------------
 
+    def _partition_column(self) -> Column:
+        return F.coalesce(self.partition[1], F.lit(_NULL_PARTITION))
+
     def partitions_of(self, df: DataFrame) -> list[str]:
         """Distinct partition values of ``df`` (a handful: e.g. months touched by a batch)."""
-        name, expr = self.partition
-        return sorted(r[0] for r in df.select(expr.alias(name)).distinct().collect())
+        return sorted(r[0] for r in df.select(self._partition_column().alias("value")).distinct().collect())
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Commit ``df`` as ``version`` (default: one past the current).
 
         For a partitioned table ``df`` holds complete contents of the
-        partitions it covers; other partitions keep their earlier version.
-        For an append table ``df`` holds the rows to add. Returns the version
-        number. An already committed version is left as it is, which makes
-        replays idempotent.
+        partitions it covers; other partitions stay as they are. Returns the
+        version number. An already committed version is left as it is, which
+        makes replays idempotent.
         """
         if version is None:
-            current = self.current_version()
-            version = 1 if current is None else current + 1
+            version = (self.current_version() or 0) + 1
         if self.is_committed(version):
             return version
         rows = df.select(*self.schema.fieldNames())
-        full = (self.partition is not None or self.append) and self._due_for_snapshot(version)
-        if full:
-            rows = self._with_unchanged_rows(rows, version)
-        target = self.version_path(version, full)
+        target = f"{_DATA}/{version:08d}-{uuid.uuid4().hex[:12]}"
         if self.partition is None:
-            rows.write.mode("overwrite").parquet(target)
+            rows.write.parquet(f"{self.path}/{target}")
+            folders = {"": target}
         else:
-            name, expr = self.partition
-            rows.withColumn(name, expr).write.mode("overwrite").partitionBy(name).parquet(target)
+            prefix = f"{self.partition[0]}="
+            rows.withColumn(self.partition[0], self._partition_column()).write.partitionBy(
+                self.partition[0]
+            ).parquet(f"{self.path}/{target}")
+            written = [c for c in self._children(f"{self.path}/{target}") if c.startswith(prefix)]
+            folders = self.folders(as_of=version - 1) | {c[len(prefix):]: f"{target}/{c}" for c in written}
+        self._commit(version, folders)
         return version
 
-    def _due_for_snapshot(self, version: int) -> bool:
-        """Whether the readers' chain back to the last full snapshot has grown too long.
-
-        Depends only on committed earlier versions, so a retried write makes
-        the same choice.
-        """
-        return len(self._needed(as_of=version - 1)) >= self.compact_every
-
-    def _with_unchanged_rows(self, rows: DataFrame, version: int) -> DataFrame:
-        """``rows`` plus every earlier row this version would otherwise leave to older versions."""
-        previous = version - 1
-        if self.append:
-            return self.read(as_of=previous).unionByName(rows)
-        name, expr = self.partition
-        written = {r[0] for r in rows.select(expr.alias(name)).distinct().collect()}
-        untouched = [p for p in self.partition_values(as_of=previous) if p not in written]
-        return self.read(untouched, as_of=previous).unionByName(rows)
-
 
 def month_partition(date_column: str = "date") -> tuple[str, Column]:
     """Partition by calendar month of ``date_column`` (``yyyy-MM``)."""

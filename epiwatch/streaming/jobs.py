@@ -15,9 +15,8 @@ State is kept where Spark keeps it best:
   are partitioned by month, so a batch rewrites only the months it touches;
 * additive partials (rows, maxima per county and week; signed regional
   sums) are added into stored tables, so arrival order does not matter;
-* running aggregates over a bounded horizon (on-time province reports) use
-  Spark's state store, with a watermark on the report day bounding how
-  long a day's group and its duplicate filter stay open.
+* distinct province reports are stored by month as well, so no report is ever
+  too late to count.
 """
 
 from __future__ import annotations
@@ -84,8 +83,8 @@ FROM (SELECT *, CAST(DATE '2023-03-01' + CAST(7 * floor((date - DATE '2023-03-01
 GROUP BY state, window_start"""
 
 
-def _store(spark: SparkSession, path: str, ddl: str, partition=None, append: bool = False) -> StoredTable:
-    return StoredTable(spark, path, spark.createDataFrame([], ddl).schema, partition, append)
+def _store(spark: SparkSession, path: str, ddl: str, partition=None) -> StoredTable:
+    return StoredTable(spark, path, spark.createDataFrame([], ddl).schema, partition)
 
 
 @contextmanager
@@ -356,7 +355,9 @@ def stream_state_weekly_counts(
     work = work_dir or new_work_dir(spark, "stream_state_weekly_counts")
     store = _store(spark, f"{work}/county_weeks", COUNTY_WEEK_SCHEMA, month_partition("window_start"))
     newest = _store(spark, f"{work}/newest_day", "newest_day date")
-    complete = _store(spark, f"{work}/complete_windows", COMPLETE_WINDOW_SCHEMA, append=True)
+    complete = _store(
+        spark, f"{work}/complete_windows", COMPLETE_WINDOW_SCHEMA, month_partition("window_start")
+    )
     rows = stream if stream is not None else stream_source(spark, folder, "county_daily")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -384,7 +385,9 @@ def stream_state_weekly_counts(
         prev_day = prev_row[0] if prev_row else None
         newest_day = max((d for d in (prev_day, batch_day) if d is not None), default=None)
         newest.write(spark.createDataFrame([(newest_day,)], "newest_day date"), version)
-        complete.write(_newly_complete(store, version, prev_day, newest_day, complete_after_days), version)
+        with persisted(_newly_complete(store, version, prev_day, newest_day, complete_after_days)) as windows:
+            published = complete.read(complete.partitions_of(windows), as_of=version - 1)
+            complete.write(published.unionByName(windows), version)
 
     run_available(rows.writeStream.foreachBatch(add_batch), f"{work}/checkpoint")
     return _weekly_windows(store.read())

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,9 +105,10 @@ def test_stored_table_ignores_interrupted_versions(spark, scratch):
     table = StoredTable(spark, f"{scratch}/t", schema)
     assert table.read().count() == 0
     first = table.write(spark.createDataFrame([(1, "a")], schema))
-    # A version folder without the commit marker, as a stopped job leaves it.
-    os.makedirs(table.version_path(first + 1))
-    with open(f"{table.version_path(first + 1)}/part-00000.parquet", "w") as handle:
+    # A data folder that no commit lists, as a stopped job leaves it.
+    stopped = f"{scratch}/t/data/{first + 1:08d}-stopped"
+    os.makedirs(stopped)
+    with open(f"{stopped}/part-00000.parquet", "w") as handle:
         handle.write("half written")
     assert table.current_version() == first
     assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
@@ -187,27 +189,25 @@ def test_csv_exports_convert_to_a_data_folder(spark, sf001, scratch):
         assert spark_rows(job(spark, converted)) == spark_rows(job(spark, sf001))
 
 
-def test_stored_tables_compact_into_full_snapshots(spark, scratch):
+def test_many_merges_never_rewrite_an_untouched_partition(spark, scratch):
     schema = spark.createDataFrame([], "k bigint, m string, v bigint").schema
-    part = ("month", F.col("m"))
-    table = StoredTable(spark, f"{scratch}/p", schema, part, compact_every=2)
-    log = StoredTable(spark, f"{scratch}/a", schema, append=True, compact_every=2)
-    expected: dict = {}
-    for version, (m, v) in enumerate([("a", 1), ("b", 2), ("a", 3), ("c", 4), ("b", 5), ("c", 6)], start=1):
-        rows = spark.createDataFrame([(version, m, v)], schema)
-        expected[m] = (version, m, v)
-        table.write(rows, version)
-        log.write(rows, version)
-        assert sorted(tuple(r) for r in table.read().collect()) == sorted(expected.values())
-        assert sorted(r["k"] for r in log.read().collect()) == list(range(1, version + 1))
-    folders = sorted(os.listdir(f"{scratch}/p"))
-    assert any(name.endswith(".full") for name in folders)
-    # Readers need only the versions back to the newest full snapshot.
-    assert len(table.committed_versions()) <= 2
-    assert len(log.committed_versions()) <= 2
-    # A replayed version is still a no-op.
-    log.write(spark.createDataFrame([(99, "z", 0)], schema), 6)
-    assert sorted(r["k"] for r in log.read().collect()) == list(range(1, 7))
+    table = StoredTable(spark, f"{scratch}/p", schema, ("month", F.col("m")))
+    table.write(spark.createDataFrame([(0, "a", 0), (0, "b", 0), (0, None, 0)], schema))
+    untouched = table.folders()["a"]
+    for version in range(2, 202):
+        table.write(spark.range(1).select(F.lit(version).alias("k"), F.lit("b").alias("m"), F.lit(1).alias("v")))
+    assert table.current_version() == 201
+    assert table.folders()["a"] == untouched
+    expected = {(0, "a", 0), (0, None, 0), (201, "b", 1)}
+    assert {tuple(r) for r in table.read().collect()} == expected
+    assert [tuple(r) for r in table.read(["b"], as_of=100).collect()] == [(100, "b", 1)]
+    assert [tuple(r) for r in table.read(table.partitions_of(table.read(["a"]))).collect()] == [(0, "a", 0)]
+    # What only old versions read may go; the table stays whole without it.
+    old = table.unlisted_folders(keep_versions=1)
+    assert len(old) == 200 and f"{scratch}/p/{untouched}" not in old
+    for folder in old:
+        shutil.rmtree(folder)
+    assert {tuple(r) for r in table.read().collect()} == expected
 
 
 def test_cleaning_its_own_output_changes_nothing(spark, root, scratch):

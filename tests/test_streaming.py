@@ -98,7 +98,7 @@ def test_late_province_reports_resume_in_any_order(spark, sf001, scratch):
 
 
 def test_weekly_windows_are_published_once_when_complete(spark, sf001, scratch):
-    from epiwatch.sources.tables import StoredTable
+    from epiwatch.sources.tables import StoredTable, month_partition
 
     feed = f"{scratch}/feed"
     path = f"{feed}/county_daily.parquet"
@@ -110,7 +110,9 @@ def test_weekly_windows_are_published_once_when_complete(spark, sf001, scratch):
     stream = stream_source(spark, feed, "county_daily", max_files_per_trigger=1)
     final = streaming.stream_state_weekly_counts(spark, feed, work_dir=work, stream=stream)
     schema = spark.createDataFrame([], stream_jobs.COMPLETE_WINDOW_SCHEMA).schema
-    published = StoredTable(spark, f"{work}/complete_windows", schema, append=True).read()
+    published = StoredTable(
+        spark, f"{work}/complete_windows", schema, month_partition("window_start")
+    ).read()
     keys = published.groupBy("state", "window_start").count()
     assert keys.where(F.col("count") > 1).count() == 0
     published_rows = sorted(tuple(r) for r in published.collect())

@@ -24,12 +24,12 @@ steps = st.lists(
 
 
 @settings(max_examples=4, deadline=None)
-@given(steps, st.integers(min_value=1, max_value=3))
-def test_stored_tables_follow_the_model(spark, plan, compact_every):
+@given(steps)
+def test_stored_tables_follow_the_model(spark, plan):
     schema = spark.createDataFrame([], "k bigint, m string, v bigint").schema
     root = tempfile.mkdtemp(prefix="stored-table-")
-    table = StoredTable(spark, f"{root}/p", schema, ("month", F.col("m")), compact_every=compact_every)
-    log = StoredTable(spark, f"{root}/a", schema, append=True, compact_every=compact_every)
+    table = StoredTable(spark, f"{root}/p", schema, ("month", F.col("m")))
+    log = StoredTable(spark, f"{root}/a", schema, ("version", F.col("k").cast("string")))
     model_table: dict[str, tuple] = {}
     model_log: list[tuple] = []
     version = 0
@@ -48,8 +48,8 @@ def test_stored_tables_follow_the_model(spark, plan, compact_every):
             table.write(df, version)
             log.write(df, version)
         elif step[0] == "interrupt":
-            # A version folder left without its commit marker, as a stopped write leaves it.
+            # A data folder that no commit lists, as a stopped write leaves it.
             for t in (table, log):
-                os.makedirs(t.version_path(version + 1), exist_ok=True)
+                os.makedirs(f"{t.path}/data/{version + 1:08d}-stopped/month=a", exist_ok=True)
         assert sorted(tuple(r) for r in table.read().collect()) == sorted(model_table.values())
         assert sorted(tuple(r) for r in log.read().collect()) == sorted(model_log)
