@@ -21,7 +21,7 @@ from epiwatch.operators import cleaning, metrics, profile, ranking, summaries, t
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, CLEAN_SNAPSHOT_CTE, with_ctes
 from epiwatch.plans import reports
 from epiwatch.session import new_work_dir
-from epiwatch.sources.catalog import read_source, source_path
+from epiwatch.sources.catalog import check_every_part, read_source, source_path
 from epiwatch.sources.csv_headers import CSV_HEADERS, OPTIONAL_COLUMNS
 from epiwatch.sources.files import scan_csv, write_csv, write_parquet
 from epiwatch.sources.schemas import (
@@ -112,7 +112,7 @@ def schema_report(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_sources(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load the six sources under their declared schemas and store each as a table.
 
-    A missing or mistyped column fails the job before anything is written.
+    A missing or mistyped column, in any part file, fails the job before anything is written.
     Rows are stored unchanged (repeats, NULLs, +Infinity, spaces) as
     ``{out_dir}/{name}.parquet``, so the output is a source folder for every
     report. Returns ``(table_name, row_count)`` counted from the stored
@@ -120,6 +120,8 @@ def ingest_sources(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     out = _out(spark, out_dir, "ingest")
     sources = {name: read_source(spark, folder, name) for name in SOURCE_NAMES}
+    for name in SOURCE_NAMES:
+        check_every_part(spark, source_path(folder, name), SOURCE_SCHEMAS[name], name)
 
     def store(name: str) -> DataFrame:
         path = write_parquet(sources[name], source_path(out, name))

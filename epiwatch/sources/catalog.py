@@ -8,6 +8,9 @@ column selections downstream still reach the Parquet scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,49 +41,28 @@ def check_schema(actual: StructType, declared: StructType, name: str) -> None:
         raise SchemaMismatch(f"source {name}: " + "; ".join(problems))
 
 
-# Single-file sources already checked in this process, by (path, size,
-# modification time): reading the footer launches a small job, which every
-# query would otherwise repeat for every source it reads.
-_CHECKED_FILES: set[tuple[str, int, int, str]] = set()
+def check_every_part(spark: SparkSession, path: str, schema: StructType, name: str) -> None:
+    """Raise SchemaMismatch unless every part file of a table has the declared columns.
 
+    Spark takes a folder's schema from one of its files, and would fill a column
+    that another part lacks with NULLs. Only footers are read, many at a time.
+    """
+    parts = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(parts) < 2:
+        return
 
-def _file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """(size, modification time) of a plain file, or None for a folder or a missing path.
+    def check(part: str) -> None:
+        check_schema(spark.read.option("basePath", path).parquet(unquote(part)).schema, schema, name)
 
-    Also None where the session exposes no file system handle (a remote
-    session), in which case the schema is simply checked on every read.
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hadoop_path):
-            return None
-        status = fs.getFileStatus(hadoop_path)
-    except Exception:
-        return None
-    if status.isDirectory():
-        return None
-    return int(status.getLen()), int(status.getModificationTime())
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        list(pool.map(check, parts))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str) -> DataFrame:
-    """Read one Parquet table, check it and return the declared columns in order.
-
-    The stored schema is checked against the declared one from the footer;
-    a single file that was checked before, unchanged, is read under the
-    declared schema directly.
-    """
-    columns = [field.name for field in schema.fields]
-    version = _file_version(spark, path)
-    key = None if version is None else (path, *version, schema.json())
-    if key is not None and key in _CHECKED_FILES:
-        return spark.read.schema(schema).parquet(path).select(*columns)
+    """Read one Parquet table, check its stored schema and return the declared columns in order."""
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, name)
-    if key is not None:
-        _CHECKED_FILES.add(key)
-    return df.select(*columns)
+    return df.select(*schema.fieldNames())
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:

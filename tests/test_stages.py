@@ -45,6 +45,20 @@ def test_ingest_fails_on_a_missing_column(spark, sf001, scratch):
         stages.ingest_sources(spark, scratch, out_dir=f"{scratch}/out")
 
 
+@pytest.mark.parametrize("fault", ["missing", "mistyped"])
+def test_ingest_checks_every_part_file(spark, sf001, scratch, fault):
+    for name in SOURCE_NAMES:
+        df = read_source(spark, sf001, name)
+        path = f"{scratch}/a folder/{name}.parquet"
+        df.coalesce(1).write.parquet(path)
+        if name == "world_daily":
+            other = df.drop("entity_count") if fault == "missing" else df.withColumn("entity_count", F.lit("1"))
+            other.coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="entity_count"):
+        stages.ingest_sources(spark, f"{scratch}/a folder", out_dir=f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
 def test_ingested_tables_read_back_equal(spark, sf001, scratch):
     stages.ingest_sources(spark, sf001, out_dir=scratch).collect()
     for name in SOURCE_NAMES:
