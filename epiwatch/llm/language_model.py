@@ -1,9 +1,10 @@
 """Texts scored by a class-based bigram model.
 
 The probability of a token is that of its class after the class of the token
-before, times its own share of its class. The most frequent words are assigned
-to classes by exchange clustering, which moves one word at a time to the class
-that most raises the likelihood of the corpus; all other words belong to open
+before, times its own share of its class. Every word but the rarest is assigned
+to a class by exchange clustering, which moves words to the class that most
+raises the likelihood of the corpus: first the most frequent words, one at a
+time, then all of them in parallel sweeps. Words too rare to tell belong to open
 classes given by their form. Counts cover every training text.
 """
 
@@ -61,22 +62,149 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, form byte, n long").groupBy("word", "form").agg(F.sum("n").alias("c"))
 
 
-def pair_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """Counts of neighbouring tokens; ``words`` have numbers, others that of their open class."""
+def number_tokens(docs: DataFrame, words: np.ndarray) -> DataFrame:
+    """The tokens of each text as 32-bit numbers: places in ``words``, then the open classes."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
-    size = len(words) + OPEN_CLASSES
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(WHITE_SPACE)
         for block in blocks(batches, size=4 << 20):
-            value, form, _ = _tokens(reader.read(block["text"]))
+            value, form, text = _tokens(reader.read(block["text"]))
             at = _find(shared.value, value)
-            state = np.where(at >= 0, at, len(shared.value) + form)
-            before = np.concatenate([[int(_find(shared.value, np.array([END]))[0])], state[:-1]])
-            pair, n = np.unique(before * size + state, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+            state = np.where(at >= 0, at, len(shared.value) + form).astype(np.int32)
+            cuts = 4 * np.searchsorted(text, np.arange(block.num_rows + 1))
+            buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(state)]
+            column = pa.Array.from_buffers(pa.large_binary(), block.num_rows, buffers)
+            yield pa.RecordBatch.from_arrays([column.cast(pa.binary())], ["states"])
+
+    return docs.select("text").mapInArrow(run, "states binary")
+
+
+def _neighbours(batches: Iterable[pa.RecordBatch], end: int, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of neighbouring tokens, at most ``size`` pairs at a time; each text follows an ``end``."""
+    for batch in batches:
+        column = batch["states"].cast(pa.large_binary())
+        if len(column) == 0:
+            continue
+        bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+        state = np.frombuffer(column.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(np.int32)
+        for at in range(0, len(state), size):
+            right = state[at : at + size]
+            yield np.concatenate([[state[at - 1] if at else end], right[:-1]]), right
+
+
+def pair_counts(numbered: DataFrame, groups: np.ndarray, end: int) -> DataFrame:
+    """How often a token of one group follows one of another; ``groups`` holds that of each number."""
+    shared = numbered.sparkSession.sparkContext.broadcast(groups)
+    size = int(groups.max()) + 1
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, total = shared.value, np.zeros(size * size, np.int64)
+        for left, right in _neighbours(batches, end):
+            total += np.bincount(group[left] * size + group[right], minlength=size * size)
+        pair = np.flatnonzero(total)
+        for at in range(0, len(pair), 1 << 19):
+            part = pair[at : at + (1 << 19)]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["pair", "n"])
+
+    return numbered.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
-    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+def class_grid(numbered: DataFrame, member: np.ndarray, end: int, total: int) -> np.ndarray:
+    """Counts of each class after another."""
+    pairs = pair_counts(numbered, member, end).toArrow()  # at most a row per pair of classes
+    left, right = np.divmod(pairs["pair"].to_numpy(), int(member.max()) + 1)
+    return np.bincount(left * total + right, pairs["n"].to_numpy(), total * total).reshape(total, total)
+
+
+def _xlogx(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1e-12))
+
+
+def likelihood(grid: np.ndarray) -> float:
+    """The part of the corpus's log likelihood that depends on the classes."""
+    return float(_xlogx(grid).sum() - _xlogx(grid.sum(0)).sum() - _xlogx(grid.sum(1)).sum())
+
+
+def best_classes(row: np.ndarray, code: np.ndarray, n: np.ndarray, grid: np.ndarray, classes: int) -> np.ndarray:
+    """The class below ``classes`` under which each word's neighbours are most likely.
+
+    A count ``n`` belongs to the word at ``row``; its ``code`` is the class of
+    the next token, the number of classes plus that of the token before, or
+    twice that number for the word itself. The class probabilities are those
+    before any move: were each word to count the gain of its own move alone,
+    all would run to the same small class.
+    """
+    total = len(grid)
+    rows, columns = grid.sum(1), grid.sum(0)
+    smooth = np.log(grid + np.outer(rows, columns) / max(rows.sum(), 1) + 1e-9)
+    after, before = smooth - np.log(rows + 1e-9)[:, None], smooth - np.log(columns + 1e-9)
+    k = np.arange(classes)
+    own = smooth[k, k] - np.log(rows[k] + 1e-9) - np.log(columns[k] + 1e-9)
+    weights = np.concatenate([after[:classes].T, before[:, :classes], own[None]])
+    weights[:, rows[k] + columns[k] == 0] = -1e9  # no word has such a class
+    words = int(row.max(initial=-1)) + 1
+    table = np.bincount(row * (2 * total + 1) + code, n, words * (2 * total + 1)).reshape(words, -1)
+    return (table @ weights).argmax(1)
+
+
+def exchange_sweep(numbered: DataFrame, member: np.ndarray, free: np.ndarray, grid: np.ndarray, classes: int, end: int) -> np.ndarray:
+    """Classes after every ``free`` word has moved to its best one, all at the same time."""
+    shared = numbered.sparkSession.sparkContext.broadcast((member, free, grid))
+    total = len(grid)
+    width = 2 * total + 1
+
+    def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        key, at = np.unique(np.concatenate(keys), return_inverse=True)
+        return key, np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, moves, _ = shared.value
+        keys, counts = [], []
+
+        def flush() -> pa.RecordBatch:
+            key, n = merged(keys, counts)
+            word, code = np.divmod(key, width)
+            return pa.RecordBatch.from_arrays([pa.array(word.astype(np.int32)), pa.array(code.astype(np.int16)), pa.array(n)], ["word", "code", "n"])
+
+        for left, right in _neighbours(batches, end):
+            same = left == right
+            out, into = moves[left], moves[right] & ~same
+            key = np.concatenate([
+                left[out].astype(np.int64) * width + np.where(same, 2 * total, group[right])[out],
+                right[into].astype(np.int64) * width + total + group[left[into]],
+            ])
+            key, n = np.unique(key, return_counts=True)
+            keys.append(key)
+            counts.append(n)
+            if sum(map(len, keys)) > 3 << 20:
+                yield flush()
+                keys, counts = [], []
+        if keys:
+            yield flush()
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = shared.value[2]
+
+        def moved(word: np.ndarray, code: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            words, row = np.unique(word, return_inverse=True)
+            best = best_classes(row, code.astype(np.int64), n, cells, classes)
+            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(best.astype(np.int32))], ["word", "class"])
+
+        rest = [np.empty(0, kind) for kind in (np.int32, np.int16, np.int64)]
+        for batch in batches:
+            rest = [np.concatenate([a, b.to_numpy()]) for a, b in zip(rest, batch.columns, strict=True)]
+            if len(rest[0]) >= 1 << 15 and (cut := int(np.searchsorted(rest[0], rest[0][-1]))):  # the last word may go on
+                yield moved(*(x[:cut] for x in rest))
+                rest = [x[cut:] for x in rest]
+        if len(rest[0]):
+            yield moved(*rest)
+
+    near = numbered.mapInArrow(count, "word int, code short, n long").repartition("word").sortWithinPartitions("word")
+    moves = near.mapInArrow(choose, "word int, class int").toArrow()
+    after = member.copy()
+    after[moves["word"].to_numpy()] = moves["class"].to_numpy()
+    return after
 
 
 def exchange_clusters(left: np.ndarray, right: np.ndarray, n: np.ndarray, fixed: np.ndarray, classes: int, sweeps: int = 3) -> np.ndarray:
@@ -94,7 +222,6 @@ def exchange_clusters(left: np.ndarray, right: np.ndarray, n: np.ndarray, fixed:
     grid = np.bincount(member[left] * total + member[right], n, total * total).reshape(total, total)
     by_left, by_right = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
     left_at, right_at = np.searchsorted(left[by_left], np.arange(states + 1)), np.searchsorted(right[by_right], np.arange(states + 1))
-    log = lambda x: x * np.log(np.maximum(x, 1e-12))
     for _ in range(sweeps):
         moved = 0
         for w in free:
@@ -109,10 +236,10 @@ def exchange_clusters(left: np.ndarray, right: np.ndarray, n: np.ndarray, fixed:
             rows, columns = grid.sum(1), grid.sum(0)
             k = np.arange(classes)
             # With w in class k, row k gains ``after``, column k gains ``before``, their crossing both and ``own``.
-            gain = (log(grid[:classes] + after) - log(grid[:classes])).sum(1) + (log(grid[:, :classes] + before[:, None]) - log(grid[:, :classes])).sum(0)
+            gain = (_xlogx(grid[:classes] + after) - _xlogx(grid[:classes])).sum(1) + (_xlogx(grid[:, :classes] + before[:, None]) - _xlogx(grid[:, :classes])).sum(0)
             cross = grid[k, k]
-            gain += log(cross + after[k] + before[k] + own) - log(cross + after[k]) - log(cross + before[k]) + log(cross)
-            gain -= log(rows[k] + after.sum() + own) - log(rows[k]) + log(columns[k] + before.sum() + own) - log(columns[k])
+            gain += _xlogx(cross + after[k] + before[k] + own) - _xlogx(cross + after[k]) - _xlogx(cross + before[k]) + _xlogx(cross)
+            gain -= _xlogx(rows[k] + after.sum() + own) - _xlogx(rows[k]) + _xlogx(columns[k] + before.sum() + own) - _xlogx(columns[k])
             best = int(np.argmax(gain))
             if gain[best] <= gain[old] + 1e-9:
                 best = old
@@ -137,32 +264,56 @@ class ClassModel:
     distinct: int
 
 
-def fit_classes(counts: DataFrame, docs: DataFrame, classes: int = 48, clustered: int = 3000, frequent: int = 1 << 18) -> ClassModel:
+def fit_classes(
+    counts: DataFrame, docs: DataFrame, classes: int = 48, clustered: int = 3000, frequent: int = 1 << 18, least: int = 5, sweeps: int = 3
+) -> ClassModel:
     """Fit the model to the token counts and the neighbouring tokens of all ``docs``.
 
-    ``clustered`` words get their class by exchange; the counts of ``frequent``
-    words travel with the model, while those of all others stay in ``counts``.
+    Every word that occurs ``least`` times gets its class by exchange, and so do
+    the ``clustered`` most frequent ones, whose classes the others start from.
+    The counts of these and of ``frequent`` words travel with the model, while
+    those of all others stay in ``counts``.
     """
-    sums = counts.agg(F.sum("c"), F.count("c")).first()
-    top = most_frequent(counts, "c", frequent).toArrow().to_pandas().sort_values(["c", "word", "form"], ascending=[False, True, True])
-    top = top.drop_duplicates("word")  # were two words to share a value
-    inner = np.union1d(top["word"].to_numpy(np.int64)[:clustered], [END])
-    pairs = pair_counts(docs, inner).toArrow().to_pandas()  # at most (clustered + open classes) squared rows
-    size = len(inner) + OPEN_CLASSES
-    left, right = np.divmod(pairs["pair"].to_numpy(np.int64), size)
-    n = pairs["n"].to_numpy(float)
-    fixed = np.full(size, -1)
-    fixed[len(inner) :] = classes + np.arange(OPEN_CLASSES)
-    fixed[np.searchsorted(inner, END)] = classes + OPEN_CLASSES
-    member = exchange_clusters(left, right, n, fixed, classes)
-    total = classes + OPEN_CLASSES + 1
-    grid = np.bincount(member[left] * total + member[right], n, total * total).reshape(total, total)
+    ensure_checkpoint_dir(docs.sparkSession)
+    common = counts.where(F.col("c") >= least)
+    sums = counts.agg(F.sum("c"), F.count("c"), F.count_if(F.col("c") >= least)).first()
+    top = (common if sums[2] > frequent else most_frequent(counts, "c", frequent)).toArrow().to_pandas()
+    top = top.sort_values(["c", "word", "form"], ascending=[False, True, True]).drop_duplicates("word")  # were two words to share a value
+    value = top["word"].to_numpy(np.int64)
+    inner = np.union1d(value[: max(clustered, int((top["c"] >= least).sum()))], [END])
+    end, total = int(np.searchsorted(inner, END)), classes + OPEN_CLASSES + 1
+    numbered = number_tokens(docs, inner).checkpoint()
+
+    # The most frequent words first; until then the others count by their form.
+    form = np.zeros(len(inner), np.int64)
+    at = _find(inner, value)
+    form[at[at >= 0]] = top["form"].to_numpy(np.int64)[at >= 0]
+    seeds = np.union1d(at[:clustered][at[:clustered] >= 0], [end])
+    group = len(seeds) + np.concatenate([form, np.arange(OPEN_CLASSES)])
+    group[seeds] = np.arange(len(seeds))
+    pairs = pair_counts(numbered, group, end).toArrow()  # at most (clustered + open classes) squared rows
+    left, right = np.divmod(pairs["pair"].to_numpy(), int(group.max()) + 1)
+    fixed = np.full(len(seeds) + OPEN_CLASSES, -1)
+    fixed[len(seeds) :] = classes + np.arange(OPEN_CLASSES)
+    fixed[np.searchsorted(seeds, end)] = total - 1
+    member = exchange_clusters(left, right, pairs["n"].to_numpy().astype(float), fixed, classes)[group]
+
+    grid = class_grid(numbered, member, end, total)
+    free = np.arange(len(member)) < len(inner)
+    free[end] = False
+    if len(inner) > len(seeds):
+        for sweep in range(sweeps):
+            moved = exchange_sweep(numbered, member, free, grid, classes, end)
+            after = class_grid(numbered, moved, end, total)
+            if sweep and likelihood(after) <= likelihood(grid):  # the first sweep gives every word a class
+                break
+            member, grid = moved, after
     share = (grid.sum(0) + 1) / (grid.sum() + total)
     prior = 20.0
     transitions = np.log10((grid + prior * share) / (grid.sum(1, keepdims=True) + prior))
 
-    order = np.argsort(top["word"].to_numpy(np.int64))
-    words, amount = top["word"].to_numpy(np.int64)[order], top["c"].to_numpy(np.int64)[order]
+    order = np.argsort(value)
+    words, amount = value[order], top["c"].to_numpy(np.int64)[order]
     at = _find(inner, words)
     state = np.where(at >= 0, member[np.maximum(at, 0)], -1)
     totals = grid.sum(0)

@@ -62,6 +62,19 @@ def test_exchange_separates_two_languages():
     assert len(set(member[:10])) == len(set(member[10:])) == 1 and member[0] != member[10]
 
 
+def test_every_word_but_the_rarest_gets_a_class(spark):
+    random = np.random.default_rng(3)
+    texts = [(" ".join(f"{'xy'[i % 2]}{k}" for k in random.integers(0, 30, 40)),) for i in range(200)] + [("seldom",)]
+    training = spark.createDataFrame(texts, "text string")
+    counts = lm.token_counts(training).checkpoint()
+    model = lm.fit_classes(counts, training, classes=4, clustered=8)
+    reader = lm.WordReader(lm.WHITE_SPACE)
+    state = {w: model.state[lm._find(model.words, lm._tokens(reader.read(lm.pa.array([w])))[0][:1])[0]] for w in ["seldom", *(f"{c}{k}" for c in "xy" for k in range(30))]}
+    assert state.pop("seldom") == -1
+    assert all(0 <= s < 4 for s in state.values())
+    assert not {s for w, s in state.items() if w[0] == "x"} & {s for w, s in state.items() if w[0] == "y"}
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (2, "", 5), (None, "x " * 30000, 5)], "doc_id long, text string, n_tokens int")
     for training in (docs, docs.limit(0)):
