@@ -40,23 +40,34 @@ ASIDE_WORDS = set(
     " search popup modal widget pagination pager disqus complementary contentinfo".split()
 )
 BODY = {"article", "main"}
+#: Words that mark lists of other texts, which may be articles themselves.
+OTHER_TEXTS = set("comment comments respond related".split())
 
 
-def _tags(page: str) -> list[tuple[int, int, str, bool, bool]]:
-    """Start, end, name, whether closing, and whether it opens something beside the main text."""
+def _tags(page: str) -> list[tuple[int, int, str, bool, bool, bool]]:
+    """Start, end, name, whether closing, and whether it opens something beside the main text or other texts."""
     found = []
     for m in TAG.finditer(page):
         name = (m["name"] or "").lower()
-        beside = False
+        beside = others = False
         if name and not m["close"] and name not in VOID:
             beside = name in ASIDE
             if not beside and m["more"] and name not in BODY and name not in ("body", "html"):
                 words = " ".join(filter(None, (x for n in NAMED.findall(m["more"]) for x in n)))
-                beside = not ASIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower()))
-        found.append((m.start(), m.end(), name, bool(m["close"]), beside))
+                marks = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())
+                beside, others = not ASIDE_WORDS.isdisjoint(marks), not OTHER_TEXTS.isdisjoint(marks)
+        found.append((m.start(), m.end(), name, bool(m["close"]), beside, others))
     return found
 
 
+def _holds_text(tags: list, at: int, end: int, read: bool) -> bool:
+    """Whether an element holds an article of the page, so that only its other parts may be skipped.
+
+    Once an article has been ``read``, those among comments and related pages are other texts.
+    """
+    return not (read and tags[at][5]) and any(t[2] in BODY and not t[3] for t in tags[at + 1 : end])
+
+
 def _end(tags: list, at: int) -> int:
     """The place of the tag that closes the one at ``at``, or ``at`` if none does."""
     name, depth = tags[at][2], 0
@@ -74,6 +85,7 @@ def text_lines(page: str) -> tuple[list[str], list[bool]]:
     """A page's blocks of text with gaps as empty lines, and which lie in its article."""
     tags, lines, inside, parts = _tags(page), [], [], []
     depth = at = k = 0
+    read = False
 
     def flush(gap: int = 0) -> None:
         if text := " ".join(unescape("".join(parts)).split()):
@@ -84,7 +96,7 @@ def text_lines(page: str) -> tuple[list[str], list[bool]]:
         inside.extend([depth > 0] * gap)
 
     while k < len(tags):
-        start, end, name, close, beside = tags[k]
+        start, end, name, close, beside, _ = tags[k]
         parts.append(page[at:start])
         at = end
         if name == "header" and not close and not depth:
@@ -92,10 +104,15 @@ def text_lines(page: str) -> tuple[list[str], list[bool]]:
         if name in BODY:
             flush(WINDOW)
             depth = max(0, depth + (-1 if close else 1))
+            read = read or close
         elif beside:
-            flush(0 if depth else WINDOW)
-            k = _end(tags, k)
-            at = tags[k][1]
+            last = _end(tags, k)
+            if _holds_text(tags, k, last, read):
+                flush()
+            else:
+                flush(0 if depth else WINDOW)
+                k = last
+                at = tags[k][1]
         elif name == "br":
             parts.append(" ")
         elif name and name not in INLINE:

@@ -24,6 +24,13 @@ def test_unmarked_page_keeps_the_dense_stretch():
     assert text.count("Short") == 5 and "Contact" not in text and "Imprint" not in text
 
 
+def test_article_within_an_element_beside_the_text():
+    for wrapper in ("form", 'div class="has-sidebar"', 'div id="search-page"', "aside"):
+        page = f"<{wrapper}><nav>Menu</nav><div class=ad>Advert</div><article><p>The text.</article><p>Around</p></{wrapper.split()[0]}>"
+        assert main_text(page) == "The text."
+    assert main_text("<article>The text.</article><div id=comments><article>A comment.</article></div>") == "The text."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain words"), (4, "u", "<p"), (5, "u", "<nav>open <article>text"), (6, "u", '<a b="' * 3000), (1, "u", None), (7, "u", "<p>" * 20000 + "end")]
     out = extract_text(spark.createDataFrame([(*r, 9) for r in rows], "page_id long, url string, html string, n_chars int")).collect()
