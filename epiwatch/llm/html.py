@@ -2,9 +2,11 @@
 
 A page without its markup becomes lines, one per block of text. The text
 length summed over a sliding window of lines surges where the main text begins
-and dives where it ends; everything between is kept, short lines included.
-Elements that never hold main text leave empty lines, which a window sees as a
-gap.
+and dives where it ends; everything between is kept, short lines included, and
+so are the few lines before a surge. Elements that surround main text, such as
+menus and footers, leave empty lines, which a window sees as a gap; those that
+also stand within it, such as adverts, leave none. Where an article is marked,
+its own bounds are used: windows would cut its short first and last lines.
 """
 
 from __future__ import annotations
@@ -39,24 +41,28 @@ ASIDE_WORDS = set(
     " sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead related share sharing social newsletter subscribe signup login"
     " search popup modal widget pagination pager disqus complementary contentinfo".split()
 )
+#: Names and words of the elements that lie around main text, never within it.
+AROUND = set("nav header footer head masthead menu navbar navigation sidebar comments respond contentinfo complementary".split())
 BODY = {"article", "main"}
 #: Words that mark lists of other texts, which may be articles themselves.
 OTHER_TEXTS = set("comment comments respond related".split())
 
 
-def _tags(page: str) -> list[tuple[int, int, str, bool, bool, bool]]:
-    """Start, end, name, whether closing, and whether it opens something beside the main text or other texts."""
+def _tags(page: str) -> list[tuple[int, int, str, bool, bool, bool, bool]]:
+    """Start, end, name, whether closing, and whether it opens something beside the main text, other texts, or something around it."""
     found = []
     for m in TAG.finditer(page):
         name = (m["name"] or "").lower()
         beside = others = False
+        around = name in AROUND
         if name and not m["close"] and name not in VOID:
             beside = name in ASIDE
             if not beside and m["more"] and name not in BODY and name not in ("body", "html"):
                 words = " ".join(filter(None, (x for n in NAMED.findall(m["more"]) for x in n)))
                 marks = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())
                 beside, others = not ASIDE_WORDS.isdisjoint(marks), not OTHER_TEXTS.isdisjoint(marks)
-        found.append((m.start(), m.end(), name, bool(m["close"]), beside, others))
+                around = around or not AROUND.isdisjoint(marks)
+        found.append((m.start(), m.end(), name, bool(m["close"]), beside, others, around))
     return found
 
 
@@ -96,7 +102,7 @@ def text_lines(page: str) -> tuple[list[str], list[bool]]:
         inside.extend([depth > 0] * gap)
 
     while k < len(tags):
-        start, end, name, close, beside, _ = tags[k]
+        start, end, name, close, beside, _, around = tags[k]
         parts.append(page[at:start])
         at = end
         if name == "header" and not close and not depth:
@@ -110,7 +116,7 @@ def text_lines(page: str) -> tuple[list[str], list[bool]]:
             if _holds_text(tags, k, last, read):
                 flush()
             else:
-                flush(0 if depth else WINDOW)
+                flush(WINDOW if around and not depth else 0)
                 k = last
                 at = tags[k][1]
         elif name == "br":
@@ -130,15 +136,19 @@ def main_text(page: str | None) -> str:
         lines, least = [t if i else "" for i, t in zip(inside, lines, strict=True)], 1
     else:
         least = min(SURGE, max((sum(map(len, lines[i : i + WINDOW])) for i in range(len(lines))), default=1)) or 1
-    kept, pending = [], False
+    kept, pending, lead = [], False, []
     for i, line in enumerate(lines):
         ahead = sum(map(len, lines[i : i + WINDOW]))
         if ahead >= least and line:
             pending = True  # surge
+            kept += lead
+            lead = []
         elif ahead == 0:
-            pending = False  # dive
+            pending, lead = False, []  # dive
         if pending and line:
             kept.append(line)
+        elif line:
+            lead = [*lead, line][-WINDOW:]
     return " ".join(kept)
 
 

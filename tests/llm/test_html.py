@@ -24,6 +24,13 @@ def test_unmarked_page_keeps_the_dense_stretch():
     assert text.count("Short") == 5 and "Contact" not in text and "Imprint" not in text
 
 
+def test_unmarked_page_keeps_short_parts_around_an_advert():
+    dense = f"<p>{'words of the main text ' * 8}</p>"
+    page = f"<body><nav>Menu</nav><h1>Title</h1><p>By A.</p><p>May</p><p>Lead</p>{dense}<div class=ad>Advert</div><p>The end.</p><footer>Contact</footer><p>Imprint</p>"
+    text = main_text(page)
+    assert text.startswith("Title By A. May Lead words") and text.endswith("text The end.")
+
+
 def test_article_within_an_element_beside_the_text():
     for wrapper in ("form", 'div class="has-sidebar"', 'div id="search-page"', "aside"):
         page = f"<{wrapper}><nav>Menu</nav><div class=ad>Advert</div><article><p>The text.</article><p>Around</p></{wrapper.split()[0]}>"
