@@ -26,11 +26,13 @@ HINT = re.compile(r"""[dtny]["']?\x20*[:=]""", re.I | re.A)  # how a keyword and
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 DIGIT = re.compile(r"[0-9]")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
+TOKEN = re.compile(r"[A-Za-z0-9+/_=.@-]+")
+MAIL = re.compile(r"[A-Za-z0-9._+=/-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
+HOST = re.compile(r"(?:[a-z0-9-]+\.)+[a-z]{2,}(?=/|\Z)")
 SHORTEST = 16
 
 #: Character classes of the automata, and how many characters each holds.
-CLASSES = {"0-9": 10, "a-f": 6, "g-z": 20, "A-F": 6, "G-Z": 20, "other": 5}
+CLASSES = {"0-9": 10, "a-f": 6, "g-z": 20, "A-F": 6, "G-Z": 20, "other": 6}
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -47,7 +49,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 def candidate_spans(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
     """Tokens of at least 16 characters with digits and letters, outside the spans taken.
 
-    Parts of addresses and of dotted names are no candidates.
+    A dotted token is one candidate, without a full stop that ends it. Mail
+    addresses and host names are none; what follows a host name may be one.
     """
     found, at = [], 0
     while m := DIGIT.search(text, at):
@@ -55,13 +58,20 @@ def candidate_spans(text: str, taken: list[tuple[int, int, int, str]]) -> list[t
         while start > at and TOKEN.match(text[start - 1]):
             start -= 1
         at = TOKEN.match(text, start).end()
-        value = text[start:at]
-        if (
-            at - start >= SHORTEST and re.search("[A-Za-z]", value)
-            and text[at : at + 1] not in ("@", ".") and text[start - 1 : start] not in ("@", ".")
-            and not any(a < at and start < b for a, _, b, _ in taken)
-        ):
-            found.append((start, 3, at, value))
+        if at - start < SHORTEST or MAIL.fullmatch(text[start:at].strip(".")):
+            continue
+        for part in re.finditer("[^@]+", text[start:at]):
+            value = part[0].lstrip(".")
+            first = start + part.end() - len(value)
+            value = value.rstrip(".")
+            if host := HOST.match(value):
+                first, value = first + host.end(), value[host.end() :]
+            end = first + len(value)
+            if (
+                len(value) >= SHORTEST and DIGIT.search(value) and re.search("[A-Za-z]", value)
+                and not any(a < end and first < b for a, _, b, _ in taken)
+            ):
+                found.append((first, 3, end, value))
     return found
 
 
