@@ -4,7 +4,7 @@ The values that the patterns find are labelled credentials. Their character
 classes form a prefix tree with counts, whose statistically compatible states
 are merged into a probabilistic automaton for each kind. Every other token
 that could be a credential is then scored by its likelihood under the
-automata, compared with that of an arbitrary token.
+automata, compared with that under a model of the ordinary long tokens.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,10 @@ DIGIT = re.compile(r"[0-9]")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=.@-]+")
 MAIL = re.compile(r"[A-Za-z0-9._+=/-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 HOST = re.compile(r"(?:[a-z0-9-]+\.)+[a-z]{2,}(?=/|\Z)")
+CHANGE = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])")
 SHORTEST = 16
+#: Bits by which a token must be likelier as a credential, as credentials are rare.
+EVIDENCE = 10
 
 #: Character classes of the automata, and how many characters each holds.
 CLASSES = {"0-9": 10, "a-f": 6, "g-z": 20, "A-F": 6, "G-Z": 20, "other": 6}
@@ -105,6 +109,10 @@ class Automaton:
                 state = self.next[state][c]
             self.passed[state] += 1
             self.ended[state] += 1
+        sizes, size = list(CLASSES.values()), sum(CLASSES.values())
+        seen = [sum(t.get(c, 0) for t in self.taken) for c in range(len(sizes))]
+        #: Share of each class over all places; where examples are few, it stands in for a state's own counts.
+        self.share = [(n + w / size) / (sum(seen) + 1) for n, w in zip(seen, sizes, strict=True)]
         self.bound = math.sqrt(0.5 * math.log(2 / alpha))
         self._merge()
 
@@ -163,7 +171,7 @@ class Automaton:
         for c in char_classes(value):
             seen = self.taken[state].get(c, 0) if state >= 0 else 0
             passed = self.passed[state] if state >= 0 else 0
-            total += math.log2((seen + 0.01) / (passed + 0.06) * size / widths[c])
+            total += math.log2((seen + 2 * self.share[c]) / (passed + 2) * size / widths[c])
             state = self.next[state].get(c, -1) if state >= 0 else -1
         return total / max(len(value), 1)
 
@@ -185,32 +193,73 @@ def scan_spans(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, found {spans}, candidates {spans}")
 
 
-def learn_formats(spans: DataFrame, sample: int = 300) -> dict[str, Automaton]:
-    """An automaton for each kind of secret, from at most ``sample`` of its distinct values."""
+@dataclass
+class Format:
+    """Credentials of one kind against the ordinary long tokens of the corpus."""
+
+    automaton: Automaton
+    ordinary: Automaton
+    least: float = 0.0
+
+    def score(self, value: str) -> float:
+        """Bits a character by which the value is likelier as a credential."""
+        return self.automaton.likelihood(value) - self.ordinary.likelihood(value)
+
+    def accepts(self, value: str) -> bool:
+        return self.score(value) >= max(self.least, EVIDENCE / len(value))
+
+
+def ordinary_tokens(docs: DataFrame, texts: int = 1000, size: int = 4000) -> list[str]:
+    """Distinct long tokens that no pattern takes, from the starts of some texts chosen by their hash.
+
+    Tokens that change between digits, capitals and small letters at more than
+    a fourth of their places are left out: they may be credentials themselves.
+    """
+    start = F.substring("text", 1, size).alias("text")
+    found = set()
+    for row in docs.where("text is not null").select(start).orderBy(F.xxhash64("text"), "text").limit(texts).collect():
+        taken = pattern_spans(row.text)
+        for m in TOKEN.finditer(row.text):
+            if len(m[0]) >= SHORTEST and m.end() < size and not any(a < m.end() and m.start() < b for a, _, b, _ in taken):
+                if 4 * len(CHANGE.findall(m[0])) <= len(m[0]):
+                    found.add(m[0].strip("."))
+    return sorted(found)
+
+
+def learn_formats(spans: DataFrame, docs: DataFrame, sample: int = 300) -> dict[str, Format]:
+    """What tells each kind of secret, from at most ``sample`` of its distinct values.
+
+    Every fourth value is held out. The least score to accept lies halfway
+    between even odds and the score that nearly all held-out values reach.
+    """
     values = spans.select(F.explode("found").alias("s")).select("s.kind", "s.value").where(F.length("value") >= SHORTEST).distinct()
-    formats = {}
+    formats, ordinary = {}, None
     for k, kind in enumerate(KINDS[:3]):
         examples = [r.value for r in values.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(sample).collect()]
-        if len(examples) >= 20:
-            formats[kind] = Automaton(examples)
+        if examples:
+            ordinary = ordinary or Automaton(ordinary_tokens(docs))
+            held_out = examples[3::4] or examples
+            learned = Format(Automaton([x for i, x in enumerate(examples) if i % 4 != 3]), ordinary)
+            scores = sorted(map(learned.score, held_out))
+            learned.least = scores[len(scores) // 20] / 2
+            formats[kind] = learned
     return formats
 
 
-def scan_secrets(docs: DataFrame, threshold: float = 1.0) -> DataFrame:
+def scan_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (start, kind, end) of the secrets in every whole text.
 
     Positions count code points; kinds are places in ``KINDS``, the last for
-    tokens whose likelihood under some learned format is at least
-    ``threshold`` bits a character above that of an arbitrary token. A NULL or
-    empty text has no spans; repeated rows are kept.
+    tokens that some learned format accepts. A NULL or empty text has no spans;
+    repeated rows are kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     spans = scan_spans(docs).checkpoint()
-    formats = list(learn_formats(spans).values())
+    formats = list(learn_formats(spans, docs).values())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            likely = [[x for x in row if max((f.likelihood(x["value"]) for f in formats), default=-9) >= threshold] for row in batch["candidates"].to_pylist()]
+            likely = [[x for x in row if any(f.accepts(x["value"]) for f in formats)] for row in batch["candidates"].to_pylist()]
             rows = [sorted((x["start"], x["kind"], x["end"]) for x in a + b) for a, b in zip(batch["found"].to_pylist(), likely, strict=True)]
             kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
             packed = pa.array([[{"start": s, "kind": k, "end": e} for s, k, e in r] for r in rows], kind)
@@ -220,7 +269,7 @@ def scan_secrets(docs: DataFrame, threshold: float = 1.0) -> DataFrame:
     return spans.mapInArrow(run, f"doc_id {kind}, spans array<struct<start: long, kind: int, end: long>>")
 
 
-def redact_secrets(docs: DataFrame, threshold: float = 1.0, mark: str = "[secret]") -> DataFrame:
+def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """All rows of ``docs`` with every secret in ``text`` replaced by ``mark``.
 
     Secrets are those of ``scan_secrets``; ``n_chars``, where there is such a
@@ -229,11 +278,11 @@ def redact_secrets(docs: DataFrame, threshold: float = 1.0, mark: str = "[secret
     """
     ensure_checkpoint_dir(docs.sparkSession)
     found = scan_spans(docs).where(F.size("found") > 0).select("found").checkpoint()
-    formats = list(learn_formats(found).values())
+    formats = list(learn_formats(found, docs).values())
 
     def clean(text: str) -> str:
         spans = pattern_spans(text)
-        spans += [x for x in candidate_spans(text, spans) if max((f.likelihood(x[3]) for f in formats), default=-9) >= threshold]
+        spans += [x for x in candidate_spans(text, spans) if any(f.accepts(x[3]) for f in formats)]
         out, at = [], 0
         for start, _, end, _ in sorted(spans):
             if start >= at:
