@@ -21,7 +21,7 @@ from epiwatch.llm.quality import fit_quality, score_quality
 from epiwatch.llm.repetition import repetition_rules, repetition_statistics
 from epiwatch.llm.secrets import redact_secrets
 from epiwatch.llm.tokens import tokenizer_path
-from epiwatch.session import new_work_dir
+from epiwatch.session import ensure_checkpoint_dir, new_work_dir
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -39,8 +39,12 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Ids may repeat or be missing, so each row gets a number; stored once, as both sides below must see the same ones.
+    ensure_checkpoint_dir(spark)
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    keyed = rows.select(F.col("row").alias("doc_id"), "doc.text")
+    copies = near_duplicates(keyed).where("not kept").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

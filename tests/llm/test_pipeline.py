@@ -36,3 +36,11 @@ def test_redaction_leaves_other_text(spark):
     # Credentials made up for this test.
     docs = spark.createDataFrame([(1, 'a token = "abcdef123" b', 23), (2, "é plain", 7), (3, None, None)], "doc_id long, text string, n_chars long")
     assert [tuple(r) for r in redact_secrets(docs).orderBy("doc_id").collect()] == [(1, 'a [secret]" b', 13), (2, "é plain", 7), (3, None, None)]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    copied, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("copied", "other"))
+    rows = [(1, copied), (2, copied), (2, other), (None, copied), (None, copied), (1, copied), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(str(t) for _, t in left) == sorted(["None", copied, other])
