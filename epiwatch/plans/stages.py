@@ -139,6 +139,7 @@ def ingest_csv_sources(
     files: Mapping[str, str],
     out_dir: str,
     headers: Mapping[str, Mapping[str, str]] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Convert CSV exports into a data folder the jobs read.
 
@@ -148,27 +149,28 @@ def ingest_csv_sources(
     names). Each source is read by header name under its declared schema
     and written to ``{out_dir}/{name}.parquet``; a missing column fails the
     job before anything is written. Returns the row count of each stored
-    source.
+    source. With ``multiline=False``, for files without line breaks within
+    values, Spark splits large files.
     """
-    return profile.row_counts(_store_csv(spark, files, out_dir, CSV_HEADERS if headers is None else headers))
+    return profile.row_counts(_store_csv(spark, files, out_dir, CSV_HEADERS if headers is None else headers, multiline))
 
 
-def import_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def import_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None, multiline: bool = True) -> DataFrame:
     """Store the six published CSV files of a folder as typed tables; returns control totals.
 
     Reads ``{folder}/{name}.csv`` for each source, as ``ingest_csv_sources``
     does, and writes a data folder that every report reads.
     """
     files = {name: f"{folder.rstrip('/')}/{name}.csv" for name in SOURCE_NAMES}
-    return profile.control_totals(_store_csv(spark, files, _out(spark, out_dir, "import"), CSV_HEADERS))
+    return profile.control_totals(_store_csv(spark, files, _out(spark, out_dir, "import"), CSV_HEADERS, multiline))
 
 
 def _store_csv(
-    spark: SparkSession, files: Mapping[str, str], out_dir: str, layouts: Mapping[str, Mapping[str, str]]
+    spark: SparkSession, files: Mapping[str, str], out_dir: str, layouts: Mapping[str, Mapping[str, str]], multiline: bool
 ) -> dict[str, DataFrame]:
     rows = {
         name: scan_csv(
-            spark, path, SOURCE_SCHEMAS[name], headers=layouts.get(name), optional=OPTIONAL_COLUMNS.get(name, ())
+            spark, path, SOURCE_SCHEMAS[name], multiline, headers=layouts.get(name), optional=OPTIONAL_COLUMNS.get(name, ())
         )
         for name, path in files.items()
     }

@@ -264,3 +264,15 @@ def test_csv_dates_columns_in_any_order_and_optional_columns(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(day, 1, None), (day, 2, None), (day, 3, None), (None, 4, None)]
     with pytest.raises(ValueError, match="note"):
         scan_csv(spark, path, schema, headers={"Date": "date"})
+
+
+def test_large_csv_files_are_split_where_values_hold_no_line_breaks(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/world_daily.parquet")
+    rows.coalesce(1).write.option("header", True).csv(f"{scratch}/csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        stages.ingest_csv_sources(spark, {"world_daily": f"{scratch}/csv"}, f"{scratch}/out", headers={}, multiline=False)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    stored = spark.read.parquet(f"{scratch}/out/world_daily.parquet")
+    assert len(stored.inputFiles()) > 1 and stored.count() == rows.count()
