@@ -203,6 +203,28 @@ WHERE date = (SELECT max(date) FROM province_daily)
   AND lat IS NOT NULL AND lon IS NOT NULL AND confirmed > 0
 GROUP BY 1, 2"""
 
+CASE_TOTALS_ALL_LEVELS_SQL = with_ctes(
+    CLEAN_PANEL_CTE,
+    """
+periods AS (
+    SELECT entity, region, new_cases, new_deaths, 'week' AS period,
+           DATE '2023-03-01' + CAST(7 * floor((date - DATE '2023-03-01') / 7) AS INTEGER) AS period_start
+    FROM clean_panel
+    UNION ALL
+    SELECT entity, region, new_cases, new_deaths, 'month', CAST(date_trunc('month', date) AS DATE) FROM clean_panel
+),
+levels AS (
+    SELECT 'place' AS level, entity AS name, * FROM periods
+    UNION ALL SELECT 'region', region, * FROM periods
+    UNION ALL SELECT 'world', NULL, * FROM periods
+)""",
+    body="""SELECT level, name, period, period_start, CAST(sum(new_cases) AS BIGINT) AS new_cases,
+       CAST(sum(new_deaths) AS BIGINT) AS new_deaths,
+       count(DISTINCT entity) FILTER (WHERE new_cases > 0) AS affected_places
+FROM levels GROUP BY level, name, period, period_start""",
+)
+
+
 def _share(df: DataFrame, count_col: str, share_col: str = "share_pct") -> DataFrame:
     """Add each row's percentage of the column total.
 
@@ -471,3 +493,37 @@ def geo_density_grid(locations: DataFrame, on_date: dt.date | None = None) -> Da
     return points.groupBy(
         F.floor("lat").cast("int").alias("cell_lat"), F.floor("lon").cast("int").alias("cell_lon")
     ).agg(F.count(F.lit(1)).alias("point_count"), F.sum("confirmed").alias("confirmed"))
+
+
+def case_totals_all_levels(panel: DataFrame, origin: dt.date = WEEK_ORIGIN) -> DataFrame:
+    """New cases and deaths of places, regions and the world, by week and by month, in one table.
+
+    ``level`` is ``place``, ``region`` or ``world`` and ``name`` the place or
+    region (NULL for the world and for rows without a region). A row belongs
+    to the region it names, also if its place has changed region.
+    ``affected_places`` counts the distinct places with a day of new cases.
+    The panel is read once: its days are first summed into cells that lie in
+    one week and one month, and grouping sets add up the cells.
+    """
+    month = F.trunc("date", "month")
+    cells = panel.groupBy("entity", "region", week_start("date", origin).alias("week"), month.alias("month")).agg(
+        F.sum("new_cases").alias("new_cases"),
+        F.sum("new_deaths").alias("new_deaths"),
+        F.max(F.when(F.col("new_cases") > 0, F.col("entity"))).alias("affected"),
+    )
+    period = lambda name: F.struct(F.lit(name).alias("period"), F.col(name).alias("period_start"))
+    rows = cells.select("*", F.inline(F.array(period("week"), period("month"))))
+    time = [F.col("period"), F.col("period_start")]
+    place, region = F.col("entity"), F.col("region")
+    totals = rows.groupingSets([[*time, place], [*time, region], time], *time, place, region).agg(
+        F.grouping("entity").alias("no_place"),
+        F.grouping("region").alias("no_region"),
+        F.sum("new_cases").alias("new_cases"),
+        F.sum("new_deaths").alias("new_deaths"),
+        F.countDistinct("affected").alias("affected_places"),
+    )
+    level = F.when(F.col("no_place") == 0, "place").when(F.col("no_region") == 0, "region").otherwise("world")
+    name = F.when(F.col("no_place") == 0, place).when(F.col("no_region") == 0, region)
+    return totals.select(
+        level.alias("level"), name.alias("name"), "period", "period_start", "new_cases", "new_deaths", "affected_places"
+    )

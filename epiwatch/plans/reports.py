@@ -30,9 +30,12 @@ from epiwatch.operators import (
     geo,
     metrics,
     models,
+    nearby,
     ranking,
     reconcile as rec,
+    revisions,
     snapshot as snap,
+    spread,
     summaries,
     timeseries,
 )
@@ -226,6 +229,11 @@ def region_monthly_new_cases(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.region_monthly_new_cases(cleaned_panel(spark, folder, columns=["region", "new_cases", "new_deaths"]))
 
 
+def case_totals_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases and deaths of places, regions and the world, by week and by month, in one table."""
+    return summaries.case_totals_all_levels(cleaned_panel(spark, folder, columns=["region", "new_cases", "new_deaths"]))
+
+
 def region_weekly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly new cases per region of the cleaned panel, compared with the week before in percent."""
     return summaries.region_weekly_growth(cleaned_panel(spark, folder, columns=["region", "new_cases"]))
@@ -432,6 +440,26 @@ def county_correction_days(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.county_correction_days(counties(spark, folder))
 
 
+def reproduction_number(spark: SparkSession, folder: str) -> DataFrame:
+    """How many further cases each case causes, for every place and day."""
+    return spread.reproduction_number(raw_panel(spark, folder))
+
+
+def place_growth_outliers(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """Places whose latest week grew far faster than is usual in their region."""
+    return spread.place_growth_outliers(raw_panel(spark, folder), factor)
+
+
+def place_wave_breaks(spark: SparkSession, folder: str, penalty: float = 0.5) -> DataFrame:
+    """Each place's phases of steady growth or decline, with the days they turn."""
+    return spread.place_wave_breaks(raw_panel(spark, folder), penalty)
+
+
+def region_totals_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's total cases as they were known on every publication day."""
+    return revisions.region_totals_as_published(locations(spark, folder))
+
+
 def province_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each province's most recent report with its position."""
     return timeseries.province_latest(locations(spark, folder))
@@ -510,3 +538,13 @@ def growth_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
 def case_forecast(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
     """Each place's new cases for the next days from a linear trend over its recent history."""
     return models.case_forecast(cleaned_panel(spark, folder, columns=["new_cases"]), horizon)
+
+
+def county_surrounding_cases(spark: SparkSession, folder: str, radius_km: float = 100.0) -> DataFrame:
+    """The latest week's new cases in each county and in the counties around it."""
+    return nearby.county_surrounding_cases(counties(spark, folder), radius_km)
+
+
+def county_outbreaks(spark: SparkSession, folder: str, radius_km: float = 100.0) -> DataFrame:
+    """Surging counties joined into outbreaks, with their start, duration and extent."""
+    return nearby.county_outbreaks(counties(spark, folder), radius_km)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from epiwatch.operators import cleaning, metrics, profile, ranking, summaries, timeseries
+from epiwatch.operators import cleaning, directory, metrics, profile, ranking, summaries, timeseries
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, CLEAN_SNAPSHOT_CTE, with_ctes
 from epiwatch.plans import reports
 from epiwatch.session import new_work_dir
@@ -199,6 +199,20 @@ def clean_sources(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.schema(COUNTRY_DAILY).parquet(path)
 
 
+def place_directory(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One directory of places over the four place tables, uniting different spellings.
+
+    Writes ``{out_dir}/place_crosswalk``, one row per raw name with the key of
+    its place, for joining any of the tables, and returns the directory read
+    from it.
+    """
+    out = _out(spark, out_dir, "place_directory")
+    tables = {"panel": "country_daily", "province": "province_daily", "snapshot": "country_latest", "census": "country_census"}
+    names = directory.place_crosswalk({label: read_source(spark, folder, name) for label, name in tables.items()})
+    path = write_parquet(names, f"{out}/place_crosswalk")
+    return directory.place_directory(spark.read.schema(names.schema).parquet(path))
+
+
 def severity_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Snapshot with severity classes, written as a Parquet folder and read back."""
     out = _out(spark, out_dir, "severity_export")

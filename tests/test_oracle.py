@@ -12,10 +12,14 @@ from epiwatch import streaming
 from epiwatch.operators import (
     approx,
     cleaning,
+    directory,
     metrics,
+    nearby,
     ranking,
     reconcile,
+    revisions,
     snapshot,
+    spread,
     summaries,
     timeseries,
 )
@@ -116,6 +120,14 @@ CASES = {
     "region_testing_coverage": (reports.region_testing_coverage, summaries.REGION_TESTING_COVERAGE_SQL, False),
     "county_complete_series": (reports.county_complete_series, timeseries.COUNTY_COMPLETE_SERIES_SQL, False),
     "county_correction_days": (reports.county_correction_days, timeseries.COUNTY_CORRECTION_DAYS_SQL, False),
+    "reproduction_number": (reports.reproduction_number, spread.REPRODUCTION_NUMBER_SQL, False),
+    "place_growth_outliers": (reports.place_growth_outliers, spread.PLACE_GROWTH_OUTLIERS_SQL, False),
+    "region_totals_as_published": (
+        reports.region_totals_as_published, revisions.REGION_TOTALS_AS_PUBLISHED_SQL, False),
+    "county_surrounding_cases": (reports.county_surrounding_cases, nearby.COUNTY_SURROUNDING_CASES_SQL, False),
+    "county_outbreaks": (reports.county_outbreaks, nearby.COUNTY_OUTBREAKS_SQL, False),
+    "place_directory": (stages.place_directory, directory.PLACE_DIRECTORY_SQL, False),
+    "case_totals_all_levels": (reports.case_totals_all_levels, summaries.CASE_TOTALS_ALL_LEVELS_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]

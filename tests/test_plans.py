@@ -29,6 +29,8 @@ JVM_ONLY = [
     "best_recovery", "worst_recovery", "daily_increase_all", "province_coordinate_drift",
     "county_hotspots", "doubling_time", "reporting_lag", "state_weekly_growth", "region_weekly_fatality",
     "recovery_lag", "county_reporting_gaps", "late_report_share", "county_correction_days",
+    "reproduction_number", "place_growth_outliers", "region_totals_as_published", "county_surrounding_cases",
+    "case_totals_all_levels",
 ]
 
 
