@@ -25,6 +25,7 @@ from epiwatch.operators import (
 )
 from epiwatch.plans import reports, stages
 from epiwatch.streaming import jobs as stream_jobs
+from epiwatch.streaming import silence
 from tests.oracle import assert_same, duck
 
 # (job, reference SQL, result order is part of the answer)
@@ -97,6 +98,7 @@ CASES = {
         streaming.stream_state_weekly_counts, stream_jobs.STREAM_STATE_WEEKLY_COUNTS_SQL, False),
     "stream_latest_per_place": (
         streaming.stream_latest_per_place, stream_jobs.STREAM_LATEST_PER_PLACE_SQL, False),
+    "stream_silent_places": (streaming.stream_silent_places, silence.STREAM_SILENT_PLACES_SQL, False),
     "approx_heavy_states": (reports.approx_heavy_states, approx.APPROX_HEAVY_STATES_SQL, False),
     "death_growth": (reports.death_growth, timeseries.DEATH_GROWTH_SQL, True),
     "daily_increase": (reports.daily_increase, timeseries.DAILY_INCREASE_SQL, True),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from epiwatch import streaming
 from epiwatch.sources.catalog import read_source
 from epiwatch.streaming import jobs as stream_jobs
+from epiwatch.streaming import silence
 from epiwatch.streaming.sources import stream_source
 from tests.oracle import assert_same, duck
 
@@ -39,6 +40,7 @@ JOBS = {
         (streaming.stream_panel_upsert, stream_jobs.STREAM_PANEL_UPSERT_SQL),
         (streaming.stream_region_totals, stream_jobs.STREAM_REGION_TOTALS_SQL),
         (streaming.stream_latest_per_place, stream_jobs.STREAM_LATEST_PER_PLACE_SQL),
+        (streaming.stream_silent_places, silence.STREAM_SILENT_PLACES_SQL),
     ],
     "county_daily": [
         (streaming.stream_state_weekly_counts, stream_jobs.STREAM_STATE_WEEKLY_COUNTS_SQL),
@@ -135,3 +137,33 @@ def test_late_province_reports_newest_first(spark, sf001, scratch):
     stream = stream_source(spark, feed, "province_daily", max_files_per_trigger=1)
     result = streaming.stream_late_province_reports(spark, feed, work_dir=f"{scratch}/work", stream=stream)
     assert_same(result, duck(sf001), stream_jobs.STREAM_LATE_PROVINCE_REPORTS_SQL)
+
+
+def test_silence_is_raised_changed_ended_and_withdrawn_once(spark, scratch):
+    """Place names and counts are made up for the test."""
+    first = dt.date(2023, 3, 1)
+    path = f"{scratch}/feed/country_daily.parquet"
+
+    def arrive(*reports):
+        rows = [(entity, first + dt.timedelta(days=n - 1), 1) for entity, *days in reports for n in days]
+        df = spark.createDataFrame(rows, "entity string, date date, confirmed long")
+        df.coalesce(1).write.mode("append").parquet(path)
+        stream = stream_source(spark, f"{scratch}/feed", "country_daily", max_files_per_trigger=1)
+        out = streaming.stream_silent_places(spark, scratch, work_dir=f"{scratch}/work", stream=stream)
+        return sorted(((r.entity, r.last_report.day, r.next_report and r.next_report.day, r.silent_days) for r in out.collect()), key=str)
+
+    assert arrive(("Korea", 1, 2), ("Avaria", 1, 2, 3)) == []
+    # The feed moves on without one place, and reaches the day on which another falls silent.
+    assert arrive(("Avaria", 9, 10), ("Bostia", 2)) == [("Bostia", 2, None, 8), ("South Korea", 2, None, 8)]
+    assert arrive(("Korea", 20)) == [
+        ("Avaria", 10, None, 10), ("Bostia", 2, None, 18), ("South Korea", 2, 20, 17),
+    ]
+    # Late rows shorten one gap, fill another, and end a silence earlier than was known.
+    assert arrive(("South Korea", 7, 12), ("Avaria", 15), ("Bostia", 11)) == [("Bostia", 11, None, 9), ("Bostia", 2, 11, 8), ("South Korea", 12, 20, 7)]
+    log = spark.read.parquet(f"{scratch}/work/alerts").collect()
+    assert sorted((r.batch, r.entity, r.last_report.day, r.event) for r in log) == [
+        (1, "Bostia", 2, "raised"), (1, "South Korea", 2, "raised"),
+        (2, "Avaria", 10, "raised"), (2, "South Korea", 2, "ended"),
+        (3, "Avaria", 10, "withdrawn"), (3, "Bostia", 2, "ended"), (3, "Bostia", 11, "raised"),
+        (3, "South Korea", 2, "withdrawn"), (3, "South Korea", 12, "raised"),
+    ]
