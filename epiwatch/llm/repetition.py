@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwatch.llm.words import WHITE_SPACE, WordReader, blocks, byte_set, per_text
+from epiwatch.llm.words import WHITE_SPACE, WordReader, blocks, byte_set, mixed, per_text
 
 SYMBOLS = byte_set(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 
@@ -40,7 +40,7 @@ def longest_repeats(words: np.ndarray, text: np.ndarray) -> np.ndarray:
     rank = np.empty(n + 1, np.int64)  # the place of a suffix's group in the order
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     rank[n] = -1
-    levels, step = [rank.copy()], 1
+    step = 1
     alone = new & np.append(new[1:], True)
     active = order[~alone]
     while len(active):
@@ -56,16 +56,22 @@ def longest_repeats(words: np.ndarray, text: np.ndarray) -> np.ndarray:
         rank[active] = first + np.maximum.accumulate(np.where(new, place, 0)) - np.maximum.accumulate(np.where(start, place, 0))
         alone = new & np.append(new[1:], True)
         active = active[~alone]
-        if len(active):
-            levels.append(rank.copy())
         step *= 2
     order = np.empty(n, np.int64)
     order[rank[:n]] = np.arange(n)
     left, right = order[:-1], order[1:]
     common = np.zeros(n - 1, np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        a, b = left + common, right + common
-        common += (levels[k][np.minimum(a, n)] == levels[k][np.minimum(b, n)]) * (1 << k)
+    # Doubling steps back down find how far neighbours agree; running sums give the value of any stretch of words.
+    base = 0x9E3779B97F4A7C15
+    powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(n, b, np.uint64)), dtype=np.uint64) for b in (base, pow(base, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(mixed(words.astype(np.uint64) + np.uint64(1)) * powers[:n], dtype=np.uint64))
+    room = np.where(text[left] == text[right], last[left] - np.maximum(left, right), 0)
+    while step:
+        at = np.flatnonzero(common + step <= room)
+        a, b = left[at] + common[at], right[at] + common[at]
+        same = (sums[a + step] - sums[a]) * inverses[a] == (sums[b + step] - sums[b]) * inverses[b]
+        common[at[same]] += step
+        step //= 2
     best = np.zeros(n, np.int64)
     best[left] = common
     best[right] = np.maximum(best[right], common)
@@ -134,19 +140,17 @@ def repetition_statistics(docs: DataFrame, min_repeat: int = 10, id_column: str
     return rows.withColumnRenamed("id", id_column)
 
 
-def repetition_rules(statistics: DataFrame, max_covered: float = 0.5, max_longest: int = 50) -> DataFrame:
+def repetition_rules(statistics: DataFrame, max_covered: float = 0.3, max_longest: int = 30) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to the rows of ``repetition_statistics``.
 
     The base rule rejects texts under 50 words and those of which more than
     half the words lie in repeated three-word windows. Beyond it a text is
     rejected if long repeats cover more than ``max_covered`` of its words, or
-    if one of more than ``max_longest`` words makes up at least a tenth of it.
+    if it repeats a passage of more than ``max_longest`` words.
     """
     n = F.col("n_words")
     failed = (n < 50) | (100 * F.col("n_repeat_words") > 50 * n)
-    repetitive = (F.col("n_covered_words") > max_covered * n) | (
-        (F.col("longest_repeat") > max_longest) & (10 * F.col("longest_repeat") >= n)
-    )
+    repetitive = (F.col("n_covered_words") > max_covered * n) | (F.col("longest_repeat") > max_longest)
     return statistics.withColumn("base_failed", failed).withColumn("kept", ~failed & ~repetitive)
 
 

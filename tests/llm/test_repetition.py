@@ -46,6 +46,20 @@ def test_rules_keep_varied_text_and_reject_repetition(spark):
     assert sorted((str(r.doc_id), r.kept) for r in out) == [("1", True), ("1", True), ("2", False), ("3", False), ("4", False), ("None", True)]
 
 
+def test_each_limit_rejects_a_text_that_passes_the_base_rule(spark):
+    pick = random.Random(7)
+    words = lambda n: [str(pick.randrange(10**6)) for _ in range(n)]
+    passages = [words(13) for _ in range(3)]
+    covered = sum((p + words(20) for p in passages + passages), words(10))
+    passage = words(35)
+    long = words(400) + passage + words(400) + passage
+    docs = spark.createDataFrame([(1, " ".join(covered)), (2, " ".join(long)), (3, " ".join(words(800)))], "doc_id long, text string")
+    rows = {r.doc_id: r for r in repetition_rules(repetition_statistics(docs)).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert [rows[i].kept for i in (1, 2, 3)] == [False, False, True]
+    assert rows[1].longest_repeat == 13 and rows[2].n_covered_words == 70
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repetition_rules(repetition_statistics(docs)).count() == 0
