@@ -2,18 +2,21 @@
 
 The values that the patterns find are labelled credentials. Their character
 classes form a prefix tree with counts, whose statistically compatible states
-are merged into a probabilistic automaton for each kind. Every other token
-that could be a credential is then scored by its likelihood under the
-automata, compared with that under a model of the ordinary long tokens.
+are merged into a probabilistic automaton for each kind. Every other token of
+``SHORTEST`` characters or more is then scored by its likelihood under the
+automata, its length included, compared with that under a model of the
+ordinary tokens of all texts.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +29,22 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 HINT = re.compile(r"""[dtny]["']?\x20*[:=]""", re.I | re.A)  # how a keyword and its sign meet
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-DIGIT = re.compile(r"[0-9]")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=.@-]+")
+SHORTEST = 8
+TOKEN = re.compile(f"[A-Za-z0-9+/_=.@-]{{{SHORTEST},}}")
 MAIL = re.compile(r"[A-Za-z0-9._+=/-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 HOST = re.compile(r"(?:[a-z0-9-]+\.)+[a-z]{2,}(?=/|\Z)")
-CHANGE = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])")
-SHORTEST = 16
-#: Bits by which a token must be likelier as a credential, as credentials are rare.
+#: Least bits by which a token must be likelier as a credential, as credentials are rare.
 EVIDENCE = 10
 
 #: Character classes of the automata, and how many characters each holds.
 CLASSES = {"0-9": 10, "a-f": 6, "g-z": 20, "A-F": 6, "G-Z": 20, "other": 6}
+#: Stands for the place before the first character and after the last.
+EDGE = len(CLASSES)
+_CODES = np.full(256, 5, np.uint8)
+for _code, _letters in enumerate((b"0123456789", b"abcdef", b"ghijklmnopqrstuvwxyz", b"ABCDEF", b"GHIJKLMNOPQRSTUVWXYZ")):
+    _CODES[list(_letters)] = _code
+#: Digits, small letters and capitals; other characters belong to none.
+_CASES = np.array([0, 1, 1, 2, 2, 3], np.uint8)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -51,30 +59,34 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def candidate_spans(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Tokens of at least 16 characters with digits and letters, outside the spans taken.
+    """Tokens of at least ``SHORTEST`` characters outside the spans taken.
 
     A dotted token is one candidate, without a full stop that ends it. Mail
     addresses and host names are none; what follows a host name may be one.
     """
-    found, at = [], 0
-    while m := DIGIT.search(text, at):
-        start = m.start()
-        while start > at and TOKEN.match(text[start - 1]):
-            start -= 1
-        at = TOKEN.match(text, start).end()
-        if at - start < SHORTEST or MAIL.fullmatch(text[start:at].strip(".")):
+    found, starts, reach = [], [], []
+    for start, _, end, _ in taken:  # ascending; reach is the furthest end so far
+        starts.append(start)
+        reach.append(max(end, reach[-1]) if reach else end)
+    for m in TOKEN.finditer(text):
+        token, at = m[0], m.start()
+        if "@" not in token and "." not in token:
+            parts = [(at, token)]
+        elif MAIL.fullmatch(token.strip(".")):
             continue
-        for part in re.finditer("[^@]+", text[start:at]):
-            value = part[0].lstrip(".")
-            first = start + part.end() - len(value)
-            value = value.rstrip(".")
-            if host := HOST.match(value):
-                first, value = first + host.end(), value[host.end() :]
+        else:
+            parts = []
+            for part in re.finditer("[^@]+", token):
+                value = part[0].lstrip(".")
+                first = at + part.end() - len(value)
+                value = value.rstrip(".")
+                if host := HOST.match(value):
+                    first, value = first + host.end(), value[host.end() :]
+                parts.append((first, value))
+        for first, value in parts:
             end = first + len(value)
-            if (
-                len(value) >= SHORTEST and DIGIT.search(value) and re.search("[A-Za-z]", value)
-                and not any(a < end and first < b for a, _, b, _ in taken)
-            ):
+            before = bisect_right(starts, end - 1) - 1 if starts else -1
+            if len(value) >= SHORTEST and (before < 0 or reach[before] <= first):
                 found.append((first, 3, end, value))
     return found
 
@@ -176,73 +188,148 @@ class Automaton:
         return total / max(len(value), 1)
 
 
-def scan_spans(docs: DataFrame) -> DataFrame:
-    """Pattern matches and further candidates of every whole text, as lists of structs."""
-    span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.string())])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = lambda rows: pa.array([[dict(zip(("start", "kind", "end", "value"), x, strict=True)) for x in r] for r in rows], pa.list_(span))
-        for block in blocks(batches):
-            texts = [t or "" for t in block["text"].to_pylist()]
-            found = [pattern_spans(t) for t in texts]
-            more = [candidate_spans(t, f) for t, f in zip(texts, found, strict=True)]
-            yield pa.RecordBatch.from_arrays([block["doc_id"], pack(found), pack(more)], ["doc_id", "found", "candidates"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    spans = "array<struct<start: long, kind: int, end: long, value: string>>"
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, found {spans}, candidates {spans}")
+@dataclass
+class Tokens:
+    """Many tokens as one array of character classes."""
+
+    codes: np.ndarray
+    bounds: np.ndarray
+
+    @staticmethod
+    def of(values: list[str]) -> Tokens:
+        data = np.frombuffer("".join(values).encode("ascii"), np.uint8)
+        return Tokens(_CODES[data], np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int64))
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's neighbouring classes as ``before * (EDGE + 1) + after``, its edges included, and the tokens' bounds in them."""
+        ends = self.bounds + np.arange(len(self.bounds))
+        padded = np.full(len(self.codes) + len(ends), EDGE, np.int64)  # an edge before each token and after the last
+        inside = np.ones(len(padded), bool)
+        inside[ends] = False
+        padded[inside] = self.codes
+        return padded[:-1] * (EDGE + 1) + padded[1:], ends
+
+    def ordinary_pairs(self) -> np.ndarray:
+        """How often each pair of classes occurs in tokens that look ordinary.
+
+        Tokens that change between digits, capitals and small letters at more
+        than a fourth of their places are left out: they may be credentials.
+        """
+        case = _CASES[self.codes]
+        change = np.zeros(len(case) + 1, np.int64)
+        change[1:-1] = (case[1:] != case[:-1]) & (case[1:] < 3) & (case[:-1] < 3)
+        change[self.bounds] = 0
+        total = np.concatenate([[0], np.cumsum(change)])
+        calm = 4 * (total[self.bounds[1:]] - total[self.bounds[:-1]]) <= np.diff(self.bounds)
+        pairs, ends = self.pairs()
+        return np.bincount(pairs[np.repeat(calm, np.diff(ends))], minlength=(EDGE + 1) ** 2)
 
 
 @dataclass
 class Format:
-    """Credentials of one kind against the ordinary long tokens of the corpus."""
+    """Credentials of one kind against the ordinary tokens of the corpus."""
 
-    automaton: Automaton
-    ordinary: Automaton
+    following: np.ndarray  # state by state and class; the last state is that of unknown beginnings
+    bits: np.ndarray  # log2 of each class's probability by state, the end included
+    ordinary: np.ndarray  # log2 of the probability of each pair of classes
+    evidence: float = EVIDENCE
     least: float = 0.0
 
-    def score(self, value: str) -> float:
-        """Bits a character by which the value is likelier as a credential."""
-        return self.automaton.likelihood(value) - self.ordinary.likelihood(value)
-
-    def accepts(self, value: str) -> bool:
-        return self.score(value) >= max(self.least, EVIDENCE / len(value))
-
-
-def ordinary_tokens(docs: DataFrame, texts: int = 1000, size: int = 4000) -> list[str]:
-    """Distinct long tokens that no pattern takes, from the starts of some texts chosen by their hash.
-
-    Tokens that change between digits, capitals and small letters at more than
-    a fourth of their places are left out: they may be credentials themselves.
+    @staticmethod
+    def learned(examples: list[str], pairs: np.ndarray, evidence: float) -> Format:
+        automaton = Automaton(examples)
+        lost, share = len(automaton.next), np.array([*automaton.share, 1 / 20])
+        following, bits = np.full((lost + 1, EDGE), lost), np.tile(np.log2(share), (lost + 1, 1))
+        for state in range(lost):
+            seen = np.array([*(automaton.taken[state].get(c, 0) for c in range(EDGE)), automaton.ended[state]])
+            bits[state] = np.log2((seen + 2 * share) / (automaton.passed[state] + 2))
+            for c, after in automaton.next[state].items():
+                following[state, c] = after
+        counts = pairs.reshape(EDGE + 1, EDGE + 1) + 0.5
+        return Format(following, bits, np.log2(counts / counts.sum(1, keepdims=True)).ravel(), evidence)
+
+    def scores(self, tokens: Tokens) -> np.ndarray:
+        """Bits by which each token is likelier as a credential."""
+        pairs, ends = tokens.pairs()
+        total = np.concatenate([[0], np.cumsum(self.ordinary[pairs])])
+        sizes = np.diff(tokens.bounds)
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = tokens.bounds[:-1][order], sizes[order]
+        state, score = np.zeros(len(order), np.int64), np.zeros(len(order))
+        left = np.searchsorted(-sizes, -np.arange(int(sizes[0]) if len(sizes) else 0), "left")
+        for k, n in enumerate(left.tolist()):  # the n longest tokens have a character at k
+            c = tokens.codes[starts[:n] + k]
+            score[:n] += self.bits[state[:n], c]
+            state[:n] = self.following[state[:n], c]
+        out = np.empty(len(order))
+        out[order] = score + self.bits[state, EDGE]
+        return out - (total[ends[1:]] - total[ends[:-1]])
+
+    def accepts(self, tokens: Tokens) -> np.ndarray:
+        scores = self.scores(tokens)
+        return (scores >= self.evidence) & (scores >= self.least * np.diff(tokens.bounds))
+
+
+def secret_spans(texts: list[str], formats: list[Format]) -> list[list[tuple[int, int, int]]]:
+    """Start, kind and end of all secrets in each text, in ascending order."""
+    found = [pattern_spans(t) for t in texts]
+    spans = [[x[:3] for x in row] for row in found]
+    if formats:
+        more = [(i, x) for i, (t, f) in enumerate(zip(texts, found, strict=True)) for x in candidate_spans(t, f)]
+        tokens = Tokens.of([x[3] for _, x in more])
+        for k in np.flatnonzero(np.any([f.accepts(tokens) for f in formats], 0)).tolist():
+            spans[more[k][0]].append(more[k][1][:3])
+    return [sorted(row) for row in spans]
+
+
+def learn_formats(docs: DataFrame, sample: int = 300) -> list[Format]:
+    """What tells each kind of secret, learned from one scan of all whole texts.
+
+    The scan gives the values that the patterns find and counts neighbouring
+    character classes in all other tokens. About ``sample`` distinct values of a
+    kind, chosen by their hash, train its automaton; every fourth is held out.
+    A token must be likelier as a credential by the odds against one in this
+    corpus, and by half of what nearly all held-out values reach a character.
     """
-    start = F.substring("text", 1, size).alias("text")
-    found = set()
-    for row in docs.where("text is not null").select(start).orderBy(F.xxhash64("text"), "text").limit(texts).collect():
-        taken = pattern_spans(row.text)
-        for m in TOKEN.finditer(row.text):
-            if len(m[0]) >= SHORTEST and m.end() < size and not any(a < m.end() and m.start() < b for a, _, b, _ in taken):
-                if 4 * len(CHANGE.findall(m[0])) <= len(m[0]):
-                    found.add(m[0].strip("."))
-    return sorted(found)
-
 
-def learn_formats(spans: DataFrame, docs: DataFrame, sample: int = 300) -> dict[str, Format]:
-    """What tells each kind of secret, from at most ``sample`` of its distinct values.
-
-    Every fourth value is held out. The least score to accept lies halfway
-    between even odds and the score that nearly all held-out values reach.
-    """
-    values = spans.select(F.explode("found").alias("s")).select("s.kind", "s.value").where(F.length("value") >= SHORTEST).distinct()
-    formats, ordinary = {}, None
-    for k, kind in enumerate(KINDS[:3]):
-        examples = [r.value for r in values.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(sample).collect()]
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            texts = [t or "" for t in block["text"].to_pylist()]
+            found = [pattern_spans(t) for t in texts]
+            tokens = Tokens.of([x[3] for t, f in zip(texts, found, strict=True) for x in candidate_spans(t, f)])
+            values = [(k, v) for f in found for _, k, _, v in f if len(v) >= SHORTEST]
+            counts = tokens.ordinary_pairs()
+            pairs = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([k for k, _ in values] + [-1] * len(pairs), pa.int32()),
+                    pa.array([v for _, v in values] + [str(p) for p in pairs]),
+                    pa.array([1] * len(values) + counts[pairs].tolist(), pa.int64()),
+                ],
+                ["kind", "value", "n"],
+            )
+
+    seen = docs.select("text").mapInArrow(run, "kind int, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
+    seen = seen.checkpoint()
+    sizes = {r.kind: r for r in seen.groupBy("kind").agg(F.count("*").alias("values"), F.sum("n").alias("n")).collect()}
+    pairs, formats = np.zeros((EDGE + 1) ** 2, np.int64), []
+    for r in seen.where("kind = -1").collect():  # at most one row for each pair of classes
+        pairs[int(r.value)] = r.n
+    labelled = sum(r.n for kind, r in sizes.items() if kind >= 0)
+    tokens = int(pairs.reshape(EDGE + 1, -1)[EDGE].sum())
+    evidence = max(EVIDENCE, math.log2((tokens + 1) / (labelled + 1)))
+    for kind in sorted(k for k in sizes if k >= 0):
+        chosen = seen.where(F.col("kind") == kind)
+        if sizes[kind].values > sample:
+            chosen = chosen.where(F.pmod(F.xxhash64("value"), F.lit(sizes[kind].values)) < sample)
+        examples = sorted(r.value for r in chosen.select("value").collect())
         if examples:
-            ordinary = ordinary or Automaton(ordinary_tokens(docs))
-            held_out = examples[3::4] or examples
-            learned = Format(Automaton([x for i, x in enumerate(examples) if i % 4 != 3]), ordinary)
-            scores = sorted(map(learned.score, held_out))
-            learned.least = scores[len(scores) // 20] / 2
-            formats[kind] = learned
+            training = [x for i, x in enumerate(examples) if i % 4 != 3]
+            learned = Format.learned(training, pairs, evidence)
+            held_out = Tokens.of(examples[3::4] or examples)
+            each = np.sort(learned.scores(held_out) / np.diff(held_out.bounds))
+            learned.least = each[len(each) // 20] / 2
+            formats.append(learned)
     return formats
 
 
@@ -254,19 +341,17 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     repeated rows are kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    spans = scan_spans(docs).checkpoint()
-    formats = list(learn_formats(spans, docs).values())
+    formats = learn_formats(docs)
+    span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            likely = [[x for x in row if any(f.accepts(x["value"]) for f in formats)] for row in batch["candidates"].to_pylist()]
-            rows = [sorted((x["start"], x["kind"], x["end"]) for x in a + b) for a, b in zip(batch["found"].to_pylist(), likely, strict=True)]
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-            packed = pa.array([[{"start": s, "kind": k, "end": e} for s, k, e in r] for r in rows], kind)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], packed], ["doc_id", "spans"])
+        for block in blocks(batches):
+            rows = secret_spans([t or "" for t in block["text"].to_pylist()], formats)
+            packed = pa.array([[{"start": s, "kind": k, "end": e} for s, k, e in row] for row in rows], span)
+            yield pa.RecordBatch.from_arrays([block["doc_id"], packed], ["doc_id", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return spans.mapInArrow(run, f"doc_id {kind}, spans array<struct<start: long, kind: int, end: long>>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, spans array<struct<start: long, kind: int, end: long>>")
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
@@ -277,22 +362,20 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     all other columns stay as they are.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    found = scan_spans(docs).where(F.size("found") > 0).select("found").checkpoint()
-    formats = list(learn_formats(found, docs).values())
+    formats = learn_formats(docs)
 
-    def clean(text: str) -> str:
-        spans = pattern_spans(text)
-        spans += [x for x in candidate_spans(text, spans) if any(f.accepts(x[3]) for f in formats)]
+    def clean(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
         out, at = [], 0
-        for start, _, end, _ in sorted(spans):
+        for start, _, end in spans:
             if start >= at:
                 out += [text[at:start], mark]
             at = max(at, end)
-        return "".join(out) + text[at:]
+        return "".join(out) + text[at:] if spans else text
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            texts = [t and clean(t) for t in block["text"].to_pylist()]
+            texts = block["text"].to_pylist()
+            texts = [clean(t, spans) for t, spans in zip(texts, secret_spans([t or "" for t in texts], formats), strict=True)]
             at = block.schema.get_field_index("text")
             yield block.set_column(at, block.schema.field(at), pa.array(texts, block.schema.field(at).type))
 
