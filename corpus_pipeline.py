@@ -12,7 +12,8 @@ columns of ``documents``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiwatch.llm.minhash import near_duplicates
@@ -21,7 +22,7 @@ from epiwatch.llm.quality import fit_quality, score_quality
 from epiwatch.llm.repetition import repetition_rules, repetition_statistics
 from epiwatch.llm.secrets import redact_secrets
 from epiwatch.llm.tokens import tokenizer_path
-from epiwatch.session import ensure_checkpoint_dir, new_work_dir
+from epiwatch.session import new_work_dir
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -38,12 +39,28 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return score_quality(_whole_rows(docs), model).where("score >= 0.3").select("doc_id.*")
 
 
+def _stored_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a number of each row's own that stays the same whenever it is read.
+
+    Ids may repeat or be missing, so a row is known by its file and its place
+    there. Documents that do not come straight from Parquet files are stored first.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index")]
+    try:
+        rows = docs.select(F.struct("*").alias("doc"), *place)
+    except AnalysisException:
+        folder = new_work_dir(spark, "documents")
+        docs.write.parquet(folder)
+        rows = spark.read.schema(docs.schema).parquet(folder).select(F.struct("*").alias("doc"), *place)
+    files = rows.select("file").distinct().withColumn("n", F.row_number().over(Window.orderBy("file")).cast("long"))
+    # One short row a file, fewer than the list of files that Spark's driver holds anyway.
+    return rows.join(F.broadcast(files), "file").select("doc", (F.shiftleft("n", 40) + F.col("index")).alias("row"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    # Ids may repeat or be missing, so each row gets a number; stored once, as both sides below must see the same ones.
-    ensure_checkpoint_dir(spark)
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).checkpoint()
-    keyed = rows.select(F.col("row").alias("doc_id"), "doc.text")
-    copies = near_duplicates(keyed).where("not kept").select(F.col("doc_id").alias("row"))
+    # Texts meet ids in sorted order at every size, never by a broadcast that only small tables allow.
+    rows = _stored_rows(spark, docs).hint("merge")
+    copies = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("not kept").select(F.col("doc_id").alias("row"))
     return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
