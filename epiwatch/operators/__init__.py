@@ -12,6 +12,7 @@
 * ``geo``        weighted geographic clustering
 * ``models``     growth-curve fits and short-term forecasts
 * ``spread``     reproduction numbers, outliers in growth, phases of an epidemic
+* ``curves``     the nearest case curve of every place under time warping
 * ``nearby``     cases around a county, outbreaks across neighbouring counties
 * ``revisions``  totals as they were known on each publication day
 * ``directory``  one identity for places that sources spell differently

@@ -27,6 +27,7 @@ from epiwatch.functions.names import DEFAULT_ALIASES, raw_names_for, standardize
 from epiwatch.operators import (
     approx,
     cleaning,
+    curves,
     geo,
     metrics,
     models,
@@ -455,6 +456,11 @@ def place_wave_breaks(spark: SparkSession, folder: str, penalty: float = 0.5) ->
     return spread.place_wave_breaks(raw_panel(spark, folder), penalty)
 
 
+def similar_case_curves(spark: SparkSession, folder: str, band: int = 4) -> DataFrame:
+    """For each place the one whose epidemic ran most alike, even if earlier, later, faster or slower."""
+    return curves.similar_case_curves(raw_panel(spark, folder), band)
+
+
 def region_totals_as_published(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's total cases as they were known on every publication day."""
     return revisions.region_totals_as_published(locations(spark, folder))
