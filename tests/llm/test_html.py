@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from epiwatch.llm.html import extract_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -38,6 +40,26 @@ def test_article_within_an_element_beside_the_text():
     assert main_text("<article>The text.</article><div id=comments><article>A comment.</article></div>") == "The text."
 
 
+def test_headings_and_paragraphs_of_the_article_stay():
+    page = """<article><h2 id="related-work">Related work</h2><p>One.</p><h2 id="search">Search</h2><p class="share-price">Shares fell.</p>
+    <section id="comment-on-method"><p>Two.</p></section><div class="share-buttons">Share this</div><p class="lead advert">Buy</p></article>"""
+    assert main_text(page) == "Related work One. Search Shares fell. Two."
+
+
+def test_unmarked_text_within_a_page_wide_element():
+    dense = f"<p>{'words of the main text ' * 8}</p>" * 3
+    for wrapper in ('div id="page" class="has-sidebar"', "form action=/x"):
+        text = main_text(f"<body><{wrapper}><ul class=menu><li>Home</ul>{dense}<div class=footer>Contact</div></{wrapper.split()[0]}></body>")
+        assert text.count("main text") == 24 and "Home" not in text and "Contact" not in text
+
+
+def test_elements_without_a_closing_tag():
+    assert main_text('<article><p class="advert">BUY NOW<p>The <b>text</b>.<p class=ad>MORE<h2>End</h2></article>') == "The text. End"
+    started = time.process_time()
+    assert main_text("<article>" + "<div class=ad>x" * 50_000 + "</article>").count("x") == 50_000
+    assert time.process_time() - started < 20
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain words"), (4, "u", "<p"), (5, "u", "<nav>open <article>text"), (6, "u", '<a b="' * 3000), (1, "u", None), (7, "u", "<p>" * 20000 + "end")]
     out = extract_text(spark.createDataFrame([(*r, 9) for r in rows], "page_id long, url string, html string, n_chars int")).collect()
