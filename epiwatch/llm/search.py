@@ -1,8 +1,8 @@
 """Exact nearest vectors by inner product, through a vector-approximation file.
 
-Every vector is also stored as coarse cells. A scan of the cells bounds each
-score from both sides; exact vectors are then read from the highest bound down,
-until no vector left could still enter a query's result.
+Each task reduces its vectors to coarse cells. A scan of the cells bounds each
+score from both sides; exact products are then computed from the highest bound
+down, until no vector left could still enter a query's result.
 """
 
 from __future__ import annotations
@@ -66,7 +66,8 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
 
 def _nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: DataFrame, k: int) -> DataFrame:
     """The ``k`` best vectors for one batch of queries within each partition of ``vectors``."""
-    shared = vectors.sparkSession.sparkContext.broadcast((queries.astype(np.int32), query_ids))  # at most QUERY_BATCH rows
+    kind = np.int32 if np.abs(queries).max(initial=0) < 1 << 31 else np.int64
+    shared = vectors.sparkSession.sparkContext.broadcast((queries.astype(kind), query_ids))  # at most QUERY_BATCH rows
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries, query_ids = shared.value

@@ -39,3 +39,9 @@ def test_few_vectors_and_empty_table(spark):
     vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (None, [3.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in search.exact_search(vectors, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 64 * 128)]
     assert search.exact_search(vectors.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_very_large_components(spark):
+    vectors = spark.createDataFrame([(0, [4e7, 1.0]), (1, [1.0, 0.0]), (2, [0.0, 5.0])], "vec_id long, embedding array<double>")
+    found = [tuple(r) for r in search.exact_search(vectors, F.col("vec_id") == 0).orderBy("rank").collect()]
+    assert found == [(0, 1, 1, 64 * 64 * 40_000_000), (0, 2, 2, 64 * 320)]
