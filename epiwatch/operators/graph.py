@@ -24,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         """Each node ``a`` with all its partners ``b`` and the least of them."""
         return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
 
+    edges = edges.select("a", "b").checkpoint()  # read twice, worked out once
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before = links.checkpoint(), None

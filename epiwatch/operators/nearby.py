@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from epiwatch.operators.graph import connected_components
 from epiwatch.operators.summaries import WEEK_ORIGIN
+from epiwatch.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -192,9 +193,10 @@ def county_outbreaks(
     week, its counties and their new cases. Counties without a position take
     no part.
     """
-    places = county_positions(counties)
+    ensure_checkpoint_dir(counties.sparkSession)
+    places = county_positions(counties).checkpoint()
     surges = county_surges(counties, min_cases, min_growth, origin).join(places, "uid")
-    surges = surges.select("uid", "week", "cases", F.struct("week", "site").alias("node"))
+    surges = surges.select("uid", "week", "cases", F.struct("week", "site").alias("node")).checkpoint()
     # Surges at one position in one week are one node of the graph.
     active = surges.select("node").distinct()
     points = places.groupBy(F.col("site").alias("id")).agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"))
