@@ -21,6 +21,7 @@ from epiwatch.operators import cleaning, directory, metrics, profile, ranking, s
 from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, CLEAN_SNAPSHOT_CTE, with_ctes
 from epiwatch.plans import reports
 from epiwatch.session import new_work_dir
+from epiwatch.sources.batches import read_batches, write_batch
 from epiwatch.sources.catalog import check_every_part, read_source, source_path
 from epiwatch.sources.csv_headers import CSV_HEADERS, OPTIONAL_COLUMNS
 from epiwatch.sources.files import scan_csv, write_csv, write_parquet
@@ -30,7 +31,6 @@ from epiwatch.sources.schemas import (
     SOURCE_NAMES,
     SOURCE_SCHEMAS,
 )
-from epiwatch.sources.tables import StoredTable, month_partition
 
 
 def _with_field(schema: StructType, name: str, dtype) -> StructType:
@@ -292,24 +292,16 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str, out_dir: str | Non
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
-def merge_into_panel(store: StoredTable, batch: DataFrame, version: int | None = None) -> int:
-    """Merge raw panel rows into a stored cleaned panel by (place, day).
+def merge_into_panel(rows: DataFrame, path: str, batch: int) -> None:
+    """Merge raw panel rows into the stored cleaned panel at ``path`` by (place, day).
 
-    Only the months the batch touches are read and rewritten: their stored
-    rows and the batch are renamed, reduced with the panel's preference rule
-    and committed as a new version holding those months. Rerunning a batch,
-    splitting it, or resuming after an interrupted write gives the same
-    table, since the rule keeps the greatest row per key.
+    The rows are cleaned and stored as batch ``batch``; ``stored_panel`` gives the
+    merged panel. Rerunning a batch, splitting it, or resuming after an
+    interrupted write gives the same panel, since the greatest row of a key stays.
     """
-    if version is not None and store.is_committed(version):
-        return version
-    rows = batch.select(*COUNTRY_DAILY.fieldNames())
-    as_of = None if version is None else version - 1
-    touched = store.partitions_of(rows) if store.partition else None
-    current = store.read(touched, as_of=as_of)
-    return store.write(cleaning.clean_panel(current.unionByName(rows)), version)
-
-
-def panel_store(spark: SparkSession, path: str) -> StoredTable:
-    """The stored cleaned panel at ``path``, partitioned by month of the report day."""
-    return StoredTable(spark, path, COUNTRY_DAILY, month_partition("date"))
+    write_batch(cleaning.clean_panel(rows.select(*COUNTRY_DAILY.fieldNames())), path, batch)
+
+
+def stored_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned panel merged from all batches at ``path``."""
+    return cleaning.clean_panel(read_batches(spark, path, COUNTRY_DAILY).drop("batch"))

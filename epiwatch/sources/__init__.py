@@ -1,5 +1,6 @@
-"""Declared schemas, table readers, file exports and stored tables."""
+"""Declared schemas, table readers, file exports and tables stored by batches."""
 
+from epiwatch.sources.batches import read_batches, write_batch
 from epiwatch.sources.catalog import (
     SchemaMismatch,
     check_schema,
@@ -11,20 +12,20 @@ from epiwatch.sources.catalog import (
 from epiwatch.sources.csv_headers import CSV_HEADERS
 from epiwatch.sources.files import scan_csv, write_csv, write_parquet
 from epiwatch.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
-from epiwatch.sources.tables import StoredTable
 
 __all__ = [
     "CSV_HEADERS",
     "SOURCE_NAMES",
     "SOURCE_SCHEMAS",
     "SchemaMismatch",
-    "StoredTable",
     "check_schema",
+    "read_batches",
     "read_source",
     "read_sources",
     "read_table",
     "scan_csv",
     "source_path",
+    "write_batch",
     "write_csv",
     "write_parquet",
 ]

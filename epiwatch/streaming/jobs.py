@@ -1,41 +1,31 @@
 """Structured Streaming jobs over the daily feeds.
 
-Every job runs a streaming query with a checkpoint and writes each
-micro-batch into a ``StoredTable`` versioned by batch id. A replayed batch
-(after a failure between the sink write and the checkpoint commit) finds
-its version already committed and changes nothing; a restart with the same
-``work_dir`` resumes from the checkpoint. By default the query runs with an
-``availableNow`` trigger, processing everything present and stopping, and
-the job returns the stored result table.
-
-State is kept where Spark keeps it best:
-
-* per-key "best row" upserts merge each batch into the stored table (the
-  stored table is the state, one row per key); stored tables keyed by day
-  are partitioned by month, so a batch rewrites only the months it touches;
-* additive partials (rows, maxima per county and week; signed regional
-  sums) are added into stored tables, so arrival order does not matter;
-* distinct province reports are stored by month as well, so no report is ever
-  too late to count.
+Every job runs a streaming query with a checkpoint and stores what each
+micro-batch brings in a folder named by the batch number (``sources.batches``).
+A batch that is replayed after a failure replaces its own folder, and a restart
+with the same ``work_dir`` resumes from the checkpoint. By default the query runs
+with an ``availableNow`` trigger, processing everything present and stopping.
+
+A micro-batch is reduced before it is stored: to the best row per key, the
+distinct rows, or counts and maxima per county and week. These combine in any
+order, so the returned table is the same however the feed was split and however
+late a row came.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epiwatch.functions.names import standard_name
-from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, with_ctes
+from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, PANEL_KEYS, PANEL_PREFERENCE, clean_panel, with_ctes
 from epiwatch.operators.summaries import REGION_SUMMARY_SQL, WEEK_ORIGIN, week_start
-from epiwatch.plans.stages import merge_into_panel, panel_store
+from epiwatch.plans.stages import merge_into_panel, stored_panel
 from epiwatch.session import new_work_dir
-from epiwatch.sources.tables import StoredTable, month_partition
+from epiwatch.sources.batches import read_batches, write_batch
 from epiwatch.streaming.sources import stream_source
 
 REGION_SUMS_SCHEMA = (
@@ -44,11 +34,7 @@ REGION_SUMS_SCHEMA = (
 )
 LATEST_SCHEMA = "entity string, latest_date date, confirmed bigint, deaths bigint, recovered bigint"
 COUNTY_WEEK_SCHEMA = (
-    "state string, window_start date, uid bigint, row_count bigint, max_confirmed bigint"
-)
-COMPLETE_WINDOW_SCHEMA = (
-    "state string, window_start date, window_end date, row_count bigint, county_count bigint, "
-    "max_confirmed bigint"
+    "state string, window_start date, uid bigint, row_count bigint, max_confirmed bigint, newest_day date"
 )
 
 
@@ -83,24 +69,6 @@ FROM (SELECT *, CAST(DATE '2023-03-01' + CAST(7 * floor((date - DATE '2023-03-01
 GROUP BY state, window_start"""
 
 
-def _store(spark: SparkSession, path: str, ddl: str, partition=None) -> StoredTable:
-    return StoredTable(spark, path, spark.createDataFrame([], ddl).schema, partition)
-
-
-@contextmanager
-def persisted(df: DataFrame):
-    """Keep a micro-batch cached while a sink reads it more than once.
-
-    A lost cached block is recomputed from the batch's source files, so
-    this is only a speed-up, never a point of failure.
-    """
-    cached = df.persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Run a streaming write over all data available now, then stop.
 
@@ -111,52 +79,47 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def replace_rows(store: StoredTable, updates: DataFrame, keys: Sequence[str], version: int) -> int:
-    """Commit ``store`` with the rows of ``updates`` replacing those with equal ``keys``.
-
-    Only the partitions the updates touch are read and rewritten.
-    """
-    if store.is_committed(version):
-        return version
-    touched = store.partitions_of(updates) if store.partition else None
-    current = store.read(touched, as_of=version - 1)
-    kept = current.join(updates.select(*keys), _null_safe_keys(current, updates, keys), "left_anti")
-    return store.write(kept.unionByName(updates.select(*current.columns)), version)
-
-
 def stream_panel_upsert(
     spark: SparkSession, folder: str, work_dir: str | None = None, stream: DataFrame | None = None
 ) -> DataFrame:
     """Keep a cleaned panel current by merging arriving rows by (place, day).
 
     ``stream`` defaults to the ``country_daily`` feed of ``folder``. Each
-    micro-batch is renamed and merged with the panel's preference rule, so
-    the stored table equals the cleaned panel of everything received.
+    micro-batch is merged with the panel's preference rule, so the panel
+    equals the cleaned panel of everything received.
     """
     work = work_dir or new_work_dir(spark, "stream_panel_upsert")
-    store = panel_store(spark, f"{work}/panel")
     rows = stream if stream is not None else stream_source(spark, folder, "country_daily")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as batch_rows:
-            merge_into_panel(store, batch_rows, version=batch_id + 1)
+        merge_into_panel(batch, f"{work}/panel", batch_id)
 
     run_available(rows.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
-    return store.read()
+    return stored_panel(spark, f"{work}/panel")
+
 
+def _region_changes(known: DataFrame, batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` adds to the sums of each region.
 
-def _signed_region_sums(panel_rows: DataFrame, sign: int) -> DataFrame:
-    """Per-row contributions to the regional sums, negated for rows being replaced."""
-    s = F.lit(sign).cast("long")
-    parts = [F.col("region"), s.alias("n_rows")]
+    ``known`` holds the stored panel rows of all keys in the batch. The best
+    row of each key counts as plus, the one that was best before as minus;
+    keys that the batch left alone cancel out.
+    """
+    best = F.struct(*PANEL_PREFERENCE[:4])  # confirmed, deaths, recovered and region decide in this order
+    keyed = known.groupBy(*PANEL_KEYS).agg(
+        F.max(best).alias("now"), F.max(F.when(F.col("batch") < batch_id, best)).alias("before")
+    )
+    signed = keyed.where(~F.col("now").eqNullSafe(F.col("before"))).select(
+        F.inline(F.array(
+            F.struct(F.lit(1).cast("long").alias("sign"), F.col("now").alias("row")),
+            F.struct(F.lit(-1).cast("long").alias("sign"), F.col("before").alias("row")),
+        ))
+    ).where("row is not null").select("sign", "row.*")
+    sums = [F.sum("sign").alias("n_rows")]
     for column in ("confirmed", "deaths", "recovered"):
-        parts.append((s * F.coalesce(F.col(column), F.lit(0))).alias(f"sum_{column}"))
-        parts.append((s * F.col(column).isNotNull().cast("long")).alias(f"n_{column}"))
-    return panel_rows.select(*parts)
+        sums.append(F.coalesce(F.sum(F.col("sign") * F.col(column)), F.lit(0)).alias(f"sum_{column}"))
+        sums.append(F.sum(F.col("sign") * F.col(column).isNotNull().cast("long")).alias(f"n_{column}"))
+    return signed.groupBy("region").agg(*sums)
 
 
 def stream_region_totals(
@@ -164,40 +127,27 @@ def stream_region_totals(
 ) -> DataFrame:
     """Per-region summed counts of the cleaned panel, maintained as the panel streams in.
 
-    The per-key state is the stored cleaned panel: a later copy of a key
-    with greater counts replaces the earlier one's contribution, an equal or
-    smaller one changes nothing. The regional sums are maintained
-    incrementally: each batch adds the rows of the months it rewrote and
-    subtracts the rows they replaced, with counts of non-NULL values so a
-    region whose values are all NULL reports NULL.
+    A later copy of a key with greater counts replaces the earlier one's
+    contribution; an equal or smaller one changes nothing. Each batch stores
+    its panel rows and what it changes in every region's sums, for which it
+    reads the stored rows of its own range of days. The totals are then sums
+    over one small row per region and batch. Values that are not NULL are
+    counted too, so a region whose values are all NULL reports NULL.
     """
     work = work_dir or new_work_dir(spark, "stream_region_totals")
-    panel = panel_store(spark, f"{work}/panel")
-    sums = _store(spark, f"{work}/region_sums", REGION_SUMS_SCHEMA)
     rows = stream if stream is not None else stream_source(spark, folder, "country_daily")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if sums.is_committed(version):
-            return
-        with persisted(batch) as batch_rows:
-            touched = panel.partitions_of(batch_rows)
-            merge_into_panel(panel, batch_rows, version=version)
-        before = panel.read(touched, as_of=version - 1)
-        after = panel.read(touched, as_of=version)
-        delta = _signed_region_sums(after, 1).unionByName(_signed_region_sums(before, -1))
-        numeric = [c for c in delta.columns if c != "region"]
-        merged = (
-            sums.read(as_of=version - 1)
-            .unionByName(delta)
-            .groupBy("region")
-            .agg(*[F.sum(c).alias(c) for c in numeric])
-            .where(F.col("n_rows") != 0)
-        )
-        sums.write(merged, version)
+        write_batch(clean_panel(batch), f"{work}/panel", batch_id)
+        panel = read_batches(spark, f"{work}/panel", batch.schema).where(F.col("batch") <= batch_id)
+        first, last = panel.where(F.col("batch") == batch_id).agg(F.min("date"), F.max("date")).first()
+        known = panel.where(F.col("date").between(F.lit(first), F.lit(last)) | F.col("date").isNull())
+        write_batch(_region_changes(known, batch_id), f"{work}/region_changes", batch_id)
 
     run_available(rows.writeStream.foreachBatch(update), f"{work}/checkpoint")
-    return sums.read().select(
+    changes = read_batches(spark, f"{work}/region_changes", REGION_SUMS_SCHEMA)
+    totals = changes.groupBy("region").agg(*[F.sum(c).alias(c) for c in changes.columns if c not in ("region", "batch")])
+    return totals.where("n_rows != 0").select(
         "region",
         *[
             F.when(F.col(f"n_{c}") > 0, F.col(f"sum_{c}")).alias(name)
@@ -215,31 +165,21 @@ def stream_latest_per_place(
 
     A streaming aggregate keeps, per renamed place, the greatest
     ``(date, confirmed, deaths, recovered)``; a late row for an older date
-    never wins. Updated places are merged into the stored table with the
-    same rule, so replays are harmless.
+    never wins. Each batch stores the places it updated, and the greatest
+    stored report of a place is its latest.
     """
     work = work_dir or new_work_dir(spark, "stream_latest_per_place")
-    store = _store(spark, f"{work}/latest", LATEST_SCHEMA)
     rows = stream if stream is not None else stream_source(spark, folder, "country_daily")
-    latest = rows.select(
-        standard_name("entity").alias("entity"),
-        F.struct(
-            F.col("date").alias("latest_date"), "confirmed", "deaths", "recovered"
-        ).alias("report"),
-    ).groupBy("entity").agg(F.max("report").alias("report"))
+    report = F.struct(F.col("date").alias("latest_date"), "confirmed", "deaths", "recovered")
+    latest = rows.groupBy(standard_name("entity").alias("entity")).agg(F.max(report).alias("report"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.is_committed(version):
-            return
-        current = store.read().select(
-            "entity", F.struct("latest_date", "confirmed", "deaths", "recovered").alias("report")
-        )
-        merged = current.unionByName(batch).groupBy("entity").agg(F.max("report").alias("report"))
-        store.write(merged.select("entity", "report.*"), version)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("entity", "report.*"), f"{work}/latest", batch_id)
 
-    run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
-    return store.read()
+    run_available(latest.writeStream.outputMode("update").foreachBatch(keep), f"{work}/checkpoint")
+    stored = read_batches(spark, f"{work}/latest", LATEST_SCHEMA)
+    newest = F.max(F.struct("latest_date", "confirmed", "deaths", "recovered")).alias("report")
+    return stored.groupBy("entity").agg(newest).select("entity", "report.*")
 
 
 def stream_late_province_reports(
@@ -252,27 +192,21 @@ def stream_late_province_reports(
     """Province reports per region and day, on-time rows summed, late rows counted.
 
     A row is on time when published before midnight UTC ``on_time_days``
-    after its day. Identical rows count once. The distinct rows are stored by
-    month of the report day, and a micro-batch reads and rewrites only the
-    months it holds, so its work is bounded by event time while no row is ever
-    too late to count: the result is exact for any arrival order.
+    after its day. Identical rows count once, also across batches. Each batch
+    stores its distinct rows and nothing stays in memory between batches, so no
+    row is ever too late to count: the result is exact for any arrival order.
     """
     work = work_dir or new_work_dir(spark, "stream_late_province_reports")
     rows = stream if stream is not None else stream_source(spark, folder, "province_daily")
-    store = StoredTable(spark, f"{work}/rows", rows.schema, month_partition("date"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.is_committed(version):
-            return
-        with persisted(batch) as batch_rows:
-            known = store.read(store.partitions_of(batch_rows), as_of=version - 1)
-            store.write(known.unionByName(batch_rows).distinct(), version)
+        write_batch(batch.distinct(), f"{work}/rows", batch_id)
 
     run_available(rows.writeStream.foreachBatch(add), f"{work}/checkpoint")
+    reports = read_batches(spark, f"{work}/rows", rows.schema).drop("batch").distinct()
     deadline = F.timestamp_seconds((F.unix_date("date").cast("long") + on_time_days) * 86400)
     on_time = F.col("last_update") < deadline
-    return store.read().groupBy("region", "date").agg(
+    return reports.groupBy("region", "date").agg(
         F.sum(F.when(on_time, F.col("confirmed")).otherwise(F.lit(0))).alias("confirmed"),
         F.sum(F.when(on_time, F.col("deaths")).otherwise(F.lit(0))).alias("deaths"),
         F.count(F.when(~on_time, F.lit(1))).alias("late_rows"),
@@ -280,12 +214,15 @@ def stream_late_province_reports(
 
 
 def _weekly_windows(partials: DataFrame) -> DataFrame:
-    """Windows from per-county partials: rows summed, counties counted, maxima combined."""
+    """Windows from stored partials: rows summed, counties counted, maxima combined."""
+    counties = partials.groupBy("state", "window_start", "uid").agg(
+        F.sum("row_count").alias("row_count"), F.max("max_confirmed").alias("max_confirmed")
+    )
     return (
-        partials.groupBy("state", "window_start")
+        counties.groupBy("state", "window_start")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.count(F.lit(1)).alias("county_count"),
+            F.count("uid").alias("county_count"),
             F.max("max_confirmed").alias("max_confirmed"),
         )
         .select(
@@ -299,35 +236,6 @@ def _weekly_windows(partials: DataFrame) -> DataFrame:
     )
 
 
-def _newly_complete(
-    store: StoredTable, version: int, prev_day: dt.date | None, newest_day: dt.date | None,
-    complete_after_days: int,
-) -> DataFrame:
-    """Windows whose end passed the completion horizon with this version.
-
-    The horizon is the newest report day minus ``complete_after_days``; it
-    only moves forward, so each window completes exactly once. Only the
-    month partitions that can hold such windows are read.
-    """
-    if newest_day is None or newest_day == prev_day:
-        return store.spark.createDataFrame([], COMPLETE_WINDOW_SCHEMA)
-    horizon = newest_day - dt.timedelta(days=complete_after_days)
-    prev_horizon = prev_day - dt.timedelta(days=complete_after_days) if prev_day else None
-    # window_end = window_start + 6 must lie in [prev_horizon, horizon)
-    last_start = horizon - dt.timedelta(days=7)
-    first_start = prev_horizon - dt.timedelta(days=6) if prev_horizon else None
-    months = [
-        m for m in store.partition_values(as_of=version)
-        if m <= last_start.strftime("%Y-%m")
-        and (first_start is None or m >= first_start.strftime("%Y-%m"))
-    ]
-    window_end = F.date_add(F.col("window_start"), 6)
-    newly = window_end < F.lit(horizon)
-    if prev_horizon is not None:
-        newly = newly & (window_end >= F.lit(prev_horizon))
-    return _weekly_windows(store.read(months, as_of=version)).where(newly)
-
-
 def stream_state_weekly_counts(
     spark: SparkSession,
     folder: str,
@@ -339,55 +247,36 @@ def stream_state_weekly_counts(
     """County reports per state in 7-day windows starting at ``origin``.
 
     Each micro-batch is reduced to one partial per (state, window, county):
-    its rows and greatest confirmed count. The partials are added into a
-    stored table (exactly once per batch id), and the windows are read from
-    it: rows summed, counties counted as keys, maxima combined. Distinct
-    counts need no per-window set of ids, and since the partials are stored
-    rather than held in the state store until a watermark, a report arriving
-    in any order, however late, still lands in its window.
+    its rows and greatest confirmed count. The windows are derived from the
+    partials of all batches, so a report arriving in any order, however late,
+    still lands in its window, and no set of county ids is held per window.
 
     A window is complete once the newest report day seen is more than
-    ``complete_after_days`` past its end. Each batch publishes the windows it
+    ``complete_after_days`` past its end. Each batch writes the windows it
     completed to ``{work_dir}/complete_windows``, so every window is emitted
     there exactly once; the returned table holds all windows, complete or
     not.
     """
     work = work_dir or new_work_dir(spark, "stream_state_weekly_counts")
-    store = _store(spark, f"{work}/county_weeks", COUNTY_WEEK_SCHEMA, month_partition("window_start"))
-    newest = _store(spark, f"{work}/newest_day", "newest_day date")
-    complete = _store(
-        spark, f"{work}/complete_windows", COMPLETE_WINDOW_SCHEMA, month_partition("window_start")
-    )
     rows = stream if stream is not None else stream_source(spark, folder, "county_daily")
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if complete.is_committed(version):
-            return
-        partial = batch.groupBy(
-            "state", week_start("date", origin).alias("window_start"), "uid"
-        ).agg(
+    def add(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("state", week_start("date", origin).alias("window_start"), "uid").agg(
             F.count(F.lit(1)).alias("row_count"),
             F.max("confirmed").alias("max_confirmed"),
             F.max("date").alias("newest_day"),
         )
-        with persisted(partial) as partial_rows:
-            touched = store.partitions_of(partial_rows)
-            merged = (
-                store.read(touched, as_of=version - 1)
-                .unionByName(partial_rows.drop("newest_day"))
-                .groupBy("state", "window_start", "uid")
-                .agg(F.sum("row_count").alias("row_count"), F.max("max_confirmed").alias("max_confirmed"))
-            )
-            store.write(merged, version)
-            batch_day = partial_rows.agg(F.max("newest_day")).first()[0]
-        prev_row = newest.read(as_of=version - 1).first()
-        prev_day = prev_row[0] if prev_row else None
-        newest_day = max((d for d in (prev_day, batch_day) if d is not None), default=None)
-        newest.write(spark.createDataFrame([(newest_day,)], "newest_day date"), version)
-        with persisted(_newly_complete(store, version, prev_day, newest_day, complete_after_days)) as windows:
-            published = complete.read(complete.partitions_of(windows), as_of=version - 1)
-            complete.write(published.unionByName(windows), version)
-
-    run_available(rows.writeStream.foreachBatch(add_batch), f"{work}/checkpoint")
-    return _weekly_windows(store.read())
+        write_batch(partial, f"{work}/county_weeks", batch_id)
+        stored = read_batches(spark, f"{work}/county_weeks", COUNTY_WEEK_SCHEMA).where(F.col("batch") <= batch_id)
+        newest, newest_before = stored.agg(
+            F.max("newest_day"), F.max(F.when(F.col("batch") < batch_id, F.col("newest_day")))
+        ).first()
+        # A window is complete when its first day lies before the newest day less this many days.
+        age = dt.timedelta(days=complete_after_days + 6)
+        complete = F.lit(False) if newest is None else F.col("window_start") < F.lit(newest - age)
+        if newest_before is not None:
+            complete &= F.col("window_start") >= F.lit(newest_before - age)
+        write_batch(_weekly_windows(stored.where(complete)), f"{work}/complete_windows", batch_id)
+
+    run_available(rows.writeStream.foreachBatch(add), f"{work}/checkpoint")
+    return _weekly_windows(read_batches(spark, f"{work}/county_weeks", COUNTY_WEEK_SCHEMA))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epiwatch.functions.names import standard_name
 from epiwatch.session import new_work_dir
+from epiwatch.sources.batches import read_batches, write_batch
 from epiwatch.streaming.jobs import run_available
 from epiwatch.streaming.sources import stream_source
 
@@ -71,8 +72,8 @@ def stream_silent_places(
     places = reported.select("entity", F.element_at("dates", -1).alias("last_day"), steps.alias("steps"))
 
     def tell(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/places/batch={batch_id}")
-        known = spark.read.schema(f"{_ddl(batch)}, batch long").parquet(f"{work}/places")
+        write_batch(batch, f"{work}/places", batch_id)
+        known = read_batches(spark, f"{work}/places", batch.schema)
         now, before = (silences(known.where(seen), days) for seen in (F.col("batch") <= batch_id, F.col("batch") < batch_id))
         key = ["entity", "last_report"]
         both = now.select(*key, F.struct("next_report").alias("now")).join(
@@ -85,11 +86,7 @@ def stream_silent_places(
             .when(~F.col("now.next_report").eqNullSafe(F.col("before.next_report")), "changed")
         )
         told = both.select(*key, "now.next_report", event.alias("event")).where("event is not null")
-        told.write.mode("overwrite").parquet(f"{work}/alerts/batch={batch_id}")
+        write_batch(told, f"{work}/alerts", batch_id)
 
     run_available(places.writeStream.outputMode("update").foreachBatch(tell), f"{work}/checkpoint")
-    return silences(spark.read.schema(f"{_ddl(places)}, batch long").parquet(f"{work}/places"), days)
-
-
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+    return silences(read_batches(spark, f"{work}/places", places.schema), days)

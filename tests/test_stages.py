@@ -7,18 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, clean_panel, with_ctes
+from epiwatch.operators.cleaning import CLEAN_PANEL_CTE, with_ctes
 from epiwatch.plans import stages
 from epiwatch.sources.catalog import SchemaMismatch, read_source
 from epiwatch.sources.files import scan_csv, write_csv
 from epiwatch.sources.schemas import COUNTRY_LATEST, SOURCE_NAMES
-from epiwatch.sources.tables import StoredTable
 from tests.oracle import assert_same, duck, spark_rows
 
 CLEAN_PANEL_SQL = with_ctes(CLEAN_PANEL_CTE, body="SELECT * FROM clean_panel")
@@ -103,35 +101,17 @@ def test_scan_csv_binds_by_header_name(spark, scratch):
 
 def test_panel_merge_is_idempotent_and_split_invariant(spark, sf001, scratch):
     raw = read_source(spark, sf001, "country_daily")
-    target = stages.panel_store(spark, f"{scratch}/panel")
-    target.write(clean_panel(raw.where(F.col("date") < F.lit(dt.date(2023, 7, 1)))))
+    panel = f"{scratch}/panel"
+    stages.merge_into_panel(raw.where(F.col("date") < F.lit(dt.date(2023, 7, 1))), panel, 0)
     batch = raw.where(F.col("date") >= F.lit(dt.date(2023, 6, 24)))
     early = batch.where(F.col("date") < F.lit(dt.date(2023, 8, 1)))
     late = batch.where(F.col("date") >= F.lit(dt.date(2023, 8, 1)))
-    stages.merge_into_panel(target, late)
-    stages.merge_into_panel(target, early)
-    stages.merge_into_panel(target, batch)
-    assert_same(target.read(), duck(sf001), CLEAN_PANEL_SQL)
-
-
-def test_stored_table_ignores_interrupted_versions(spark, scratch):
-    schema = spark.createDataFrame([], "k bigint, v string").schema
-    table = StoredTable(spark, f"{scratch}/t", schema)
-    assert table.read().count() == 0
-    first = table.write(spark.createDataFrame([(1, "a")], schema))
-    # A data folder that no commit lists, as a stopped job leaves it.
-    stopped = f"{scratch}/t/data/{first + 1:08d}-stopped"
-    os.makedirs(stopped)
-    with open(f"{stopped}/part-00000.parquet", "w") as handle:
-        handle.write("half written")
-    assert table.current_version() == first
-    assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
-    second = table.write(spark.createDataFrame([(2, "b")], schema))
-    assert second == first + 1
-    assert [tuple(r) for r in table.read().collect()] == [(2, "b")]
-    # Writing an already committed version again is a no-op (replayed batch).
-    table.write(spark.createDataFrame([(3, "c")], schema), version=second)
-    assert [tuple(r) for r in table.read().collect()] == [(2, "b")]
+    stages.merge_into_panel(late, panel, 1)
+    stages.merge_into_panel(early, panel, 2)
+    assert_same(stages.stored_panel(spark, panel), duck(sf001), CLEAN_PANEL_SQL)
+    stages.merge_into_panel(early, panel, 2)
+    stages.merge_into_panel(batch, panel, 3)
+    assert_same(stages.stored_panel(spark, panel), duck(sf001), CLEAN_PANEL_SQL)
 
 
 def test_final_report_has_five_answers_and_writes_exports(spark, sf001, scratch):
@@ -203,27 +183,6 @@ def test_csv_exports_convert_to_a_data_folder(spark, sf001, scratch):
         assert spark_rows(job(spark, converted)) == spark_rows(job(spark, sf001))
 
 
-def test_many_merges_never_rewrite_an_untouched_partition(spark, scratch):
-    schema = spark.createDataFrame([], "k bigint, m string, v bigint").schema
-    table = StoredTable(spark, f"{scratch}/p", schema, ("month", F.col("m")))
-    table.write(spark.createDataFrame([(0, "a", 0), (0, "b", 0), (0, None, 0)], schema))
-    untouched = table.folders()["a"]
-    for version in range(2, 202):
-        table.write(spark.range(1).select(F.lit(version).alias("k"), F.lit("b").alias("m"), F.lit(1).alias("v")))
-    assert table.current_version() == 201
-    assert table.folders()["a"] == untouched
-    expected = {(0, "a", 0), (0, None, 0), (201, "b", 1)}
-    assert {tuple(r) for r in table.read().collect()} == expected
-    assert [tuple(r) for r in table.read(["b"], as_of=100).collect()] == [(100, "b", 1)]
-    assert [tuple(r) for r in table.read(table.partitions_of(table.read(["a"]))).collect()] == [(0, "a", 0)]
-    # What only old versions read may go; the table stays whole without it.
-    old = table.unlisted_folders(keep_versions=1)
-    assert len(old) == 200 and f"{scratch}/p/{untouched}" not in old
-    for folder in old:
-        shutil.rmtree(folder)
-    assert {tuple(r) for r in table.read().collect()} == expected
-
-
 def test_cleaning_its_own_output_changes_nothing(spark, root, scratch):
     first = stages.clean_sources(spark, f"{root}/odd", out_dir=f"{scratch}/once")
     second = stages.clean_sources(spark, f"{scratch}/once", out_dir=f"{scratch}/twice")

@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from epiwatch import streaming
+from epiwatch.sources.batches import read_batches
 from epiwatch.sources.catalog import read_source
 from epiwatch.streaming import jobs as stream_jobs
 from epiwatch.streaming import silence
@@ -70,6 +71,26 @@ def test_stream_resumes_to_the_full_answer(spark, sf001, scratch, name, job, sql
     assert_same(run(), duck(sf001), sql)
 
 
+def test_region_totals_follow_revisions(spark, scratch):
+    """Places, regions and counts are made up for the test."""
+    schema = "entity string, date date, confirmed long, deaths long, recovered long, active long, new_cases long, new_deaths long, new_recovered long, region string"
+    day = dt.date(2023, 3, 1)
+
+    def arrive(*reports):
+        rows = [(entity, date, cases, None, 0, 0, 0, 0, 0, region) for entity, date, cases, region in reports]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/feed/country_daily.parquet")
+        stream = stream_source(spark, f"{scratch}/feed", "country_daily", max_files_per_trigger=1)
+        out = streaming.stream_region_totals(spark, scratch, work_dir=f"{scratch}/work", stream=stream)
+        return sorted((tuple(r)[:3] for r in out.collect()), key=str)
+
+    assert arrive(("US", day, 5, "A"), ("Bostia", day, 3, None)) == [("A", 5, None), (None, 3, None)]
+    # An alias of a stored place with more cases moves to another region; a smaller copy changes nothing.
+    assert arrive(("USA", day, 9, "B"), ("Bostia", day, 2, "A")) == [("B", 9, None), (None, 3, None)]
+    assert arrive(("Bostia", None, 4, "B"), ("Avaria", day, None, "C")) == [("B", 13, None), ("C", None, None), (None, 3, None)]
+    # A late row for a day without a date, again greater.
+    assert arrive(("Bostia", None, 6, "B")) == [("B", 15, None), ("C", None, None), (None, 3, None)]
+
+
 def test_late_province_reports_in_publish_order(spark, sf001, scratch):
     feed = f"{scratch}/feed"
     path = f"{feed}/province_daily.parquet"
@@ -100,8 +121,6 @@ def test_late_province_reports_resume_in_any_order(spark, sf001, scratch):
 
 
 def test_weekly_windows_are_published_once_when_complete(spark, sf001, scratch):
-    from epiwatch.sources.tables import StoredTable, month_partition
-
     feed = f"{scratch}/feed"
     path = f"{feed}/county_daily.parquet"
     rows = read_source(spark, sf001, "county_daily")
@@ -111,10 +130,7 @@ def test_weekly_windows_are_published_once_when_complete(spark, sf001, scratch):
     work = f"{scratch}/work"
     stream = stream_source(spark, feed, "county_daily", max_files_per_trigger=1)
     final = streaming.stream_state_weekly_counts(spark, feed, work_dir=work, stream=stream)
-    schema = spark.createDataFrame([], stream_jobs.COMPLETE_WINDOW_SCHEMA).schema
-    published = StoredTable(
-        spark, f"{work}/complete_windows", schema, month_partition("window_start")
-    ).read()
+    published = read_batches(spark, f"{work}/complete_windows", final.schema).drop("batch")
     keys = published.groupBy("state", "window_start").count()
     assert keys.where(F.col("count") > 1).count() == 0
     published_rows = sorted(tuple(r) for r in published.collect())
