@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 import re
 
-from epiwatch.llm.licenses import NAMES, NOTICES, scan_licenses
+from epiwatch.llm.licenses import MENTION_SCORE, NAMES, scan_licenses
+from epiwatch.llm.notices import MIT, NOTICES
 
 
 def _expected(text: str | None) -> tuple:
@@ -32,7 +33,33 @@ def test_notices_add_labels(spark):
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, (label, _, _) in enumerate(NOTICES):
         assert label in got[i].labels.split(",") and got[i].score == 1
-    assert got[100].labels == "cc-by-nc" and got[101].labels == got[102].labels == ""
+    assert got[100].labels == "cc-by-nc" and got[100].score == MENTION_SCORE
+    assert got[101].labels == got[102].labels == ""
+
+
+def test_altered_notices_score_less(spark):
+    """The changes to the notice are made up for the test."""
+    words = MIT.split()
+    texts = {
+        "whole": words,
+        "one word changed": [*words[:60], "rent", *words[61:]],
+        "one word added": [*words[:60], "rent", *words[60:]],
+        "five words left out": words[:60] + words[65:],
+        "first sentence": words[:61],
+        "no key phrase": words[10:],
+        "other words after the key phrase": [*words[:7], *["word"] * 150],
+        "key phrase repeated before the whole": words[:7] * 3 + words,
+    }
+    rows = [(i, "Notice. " + " ".join(text)) for i, text in enumerate(texts.values())]
+    got = {name: scores for name, scores in zip(texts, sorted(tuple(r) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "labels", "score").collect()), strict=True)}
+    score = {name: row[2] for name, row in got.items()}
+    n = len(re.findall("[a-z0-9]+", MIT.lower()))
+    assert score["whole"] == score["key phrase repeated before the whole"] == 1
+    assert score["one word changed"] == (n - 1) / n
+    for name in ("one word added", "five words left out"):
+        assert 1 - 20 / n < score[name] < 1
+    assert 0.3 < score["first sentence"] < 0.5 and got["first sentence"][1] == "mit"
+    assert score["no key phrase"] == score["other words after the key phrase"] == 0 and got["no key phrase"][1] == ""
 
 
 def test_empty_table(spark):
