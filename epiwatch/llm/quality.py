@@ -104,27 +104,34 @@ def fit(bounds, index, value, labels, rank=8, epochs=5, rate=0.1, penalty=1e-4,
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8192) -> FactorisationMachine:
-    """Fit on at most ``sample`` labelled texts, chosen by a hash of their id.
+    """Fit on at most ``sample`` labelled texts, those with the least hashes of their id.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; NULL is left out).
-    Without any labelled text every text scores the same.
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; NULL is left out). Of
+    documents that share an id, one is learned from. Without any labelled text
+    every text scores the same.
     """
-    marked = (
-        labels.select("doc_id", "quality").where("quality is not null and doc_id is not null").dropDuplicates(["doc_id"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    )
+    marked = labels.select("doc_id", "quality").where("quality is not null and doc_id is not null")
+    marked = marked.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    share = 1.2 * sample / max(marked.count(), 1)
+    if share < 1:  # spares the sort below all rows that cannot be among the least
+        marked = marked.where(F.xxhash64("doc_id") < int((2 * share - 1) * 2**63))
+    marked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(WHITE_SPACE)
         for block in blocks(batches):
             bounds, index, value = features(block["text"], reader)
             cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
-            yield pa.RecordBatch.from_arrays([block["quality"], cut(index.astype(np.int32)), cut(value)], ["quality", "features", "amounts"])
+            yield pa.RecordBatch.from_arrays(
+                [block["place"], block["quality"], cut(index.astype(np.int32)), cut(value)], ["place", "quality", "features", "amounts"]
+            )
 
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")  # at most ``sample`` short rows
-        .select(F.col("quality").cast("int"), "text")
-        .mapInArrow(run, "quality int, features binary, amounts binary").toArrow().to_pandas()
+        .select(F.xxhash64("doc_id").alias("place"), F.col("quality").cast("int"), "text")
+        .mapInArrow(run, "place long, quality int, features binary, amounts binary")
+        .groupBy("place").agg(F.min(F.struct("quality", "features", "amounts")).alias("row"))
+        .select("place", "row.*").toArrow().to_pandas().sort_values("place")  # the same order, and model, on every run
     )
     index = [np.frombuffer(x, np.int32) for x in rows["features"]]
     value = [np.frombuffer(x, np.float32) for x in rows["amounts"]]

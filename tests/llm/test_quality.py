@@ -28,6 +28,17 @@ def test_held_out_accuracy(spark, sf001):
     assert all(r.predicted == (r.score >= 0.3) for r in rows)
 
 
+def test_the_sample_is_bounded_and_the_same_in_any_order(spark, monkeypatch):
+    sizes = []
+    fit = quality.fit
+    monkeypatch.setattr(quality, "fit", lambda bounds, index, value, labels: sizes.append(len(labels)) or fit(bounds, index, value, labels))
+    docs = spark.createDataFrame([(i % 300, f"text {i % 7} of {i}") for i in range(900)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 300, i % 2) for i in range(600)], "doc_id long, quality int")
+    models = [quality.fit_quality(docs.repartition(n), labels.repartition(n), 100) for n in (1, 5)]
+    assert sizes == [100, 100]
+    assert np.array_equal(models[0].linear, models[1].linear) and np.array_equal(models[0].factors, models[1].factors)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (2, "", 0), (None, "x " * 30000, 1)], "doc_id long, text string, quality int")
     none = spark.createDataFrame([], "doc_id long, quality int")
