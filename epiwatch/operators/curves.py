@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiwatch.functions.names import standardize
@@ -25,8 +25,8 @@ from epiwatch.session import ensure_checkpoint_dir
 # executors by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Curves in a block, and the pairs of curves that are warped at once.
-BLOCK, CHUNK = 1024, 1 << 16
+#: Curves in a block, rows of a block that are bounded at once, and pairs of curves that are warped at once.
+BLOCK, ROWS, CHUNK = 2048, 32, 1 << 13
 
 
 def case_curves(panel: DataFrame) -> DataFrame:
@@ -55,15 +55,19 @@ def warped_distance(a: np.ndarray, b: np.ndarray, band: int) -> np.ndarray:
     lie at most ``band`` apart.
     """
     n, weeks = a.shape
-    far = np.iinfo(np.int64).max // 4
-    above = np.full((weeks + 1, n), far)
+    a, b = (np.ascontiguousarray(x.T, np.int32) for x in (a, b))
+    far = np.iinfo(np.int32).max // 2
+    above = np.full((weeks + 1, n), far, np.int32)
     above[0] = 0
     for i in range(weeks):
-        row = np.full((weeks + 1, n), far)
+        row = np.full((weeks + 1, n), far, np.int32)
         for j in range(max(0, i - band), min(weeks, i + band + 1)):
-            row[j + 1] = np.abs(a[:, i] - b[:, j]) + np.minimum(np.minimum(above[j], above[j + 1]), row[j])
+            cell = np.minimum(above[j], above[j + 1], out=row[j + 1])
+            np.minimum(cell, row[j], out=cell)
+            step = a[i] - b[j]
+            cell += np.abs(step, out=step)
         above = row
-    return above[weeks]
+    return above[weeks].astype(np.int64)
 
 
 def outlines(curves: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,42 +78,68 @@ def outlines(curves: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([x.min(1) for x in near], 1), np.stack([x.max(1) for x in near], 1)
 
 
-def nearest(queries: np.ndarray, curves: np.ndarray, own: np.ndarray, best: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray, int]:
+def bounds(a: np.ndarray, b: np.ndarray, band: int) -> np.ndarray:
+    """How far each curve of ``a`` and each of ``b`` leave each other's outline: never more than their distance."""
+    kind = np.int16 if 1000 * a.shape[1] <= np.iinfo(np.int16).max else np.int32  # small numbers are compared faster
+    (a, a_low, a_high), (b, b_low, b_high) = (
+        [np.ascontiguousarray(x.T, kind) for x in (curves, *outlines(curves, band))] for curves in (a, b)
+    )
+    found = np.empty((a.shape[1], b.shape[1]), kind)
+    for at in range(0, len(found), ROWS):
+        rows = slice(at, at + ROWS)
+        one, other, over, under, none = (np.zeros_like(found[rows]) for _ in range(5))
+        for week in range(len(a)):
+            for total, high, low in (
+                (one, (a[week, rows, None], b_high[week]), (b_low[week], a[week, rows, None])),
+                (other, (b[week], a_high[week, rows, None]), (a_low[week, rows, None], b[week])),
+            ):
+                np.maximum(np.subtract(*high, out=over), np.subtract(*low, out=under), out=over)
+                total += np.maximum(over, none, out=over)
+        np.maximum(one, other, out=found[rows])
+    return found
+
+
+def nearest(
+    queries: np.ndarray, curves: np.ndarray, own: np.ndarray, best: np.ndarray, band: int, bound: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, int]:
     """The nearest of ``curves`` to each query, as far as it can compete with the distance ``best``.
 
     ``own`` is each query's own place among the curves, or -1; of equal ones
-    the first wins. Returns the distances, the places (-1: none) and how many pairs
-    were warped.
+    the first wins. ``bound`` holds their ``bounds`` if known. Returns the
+    distances, the places (-1: none) and how many pairs were warped.
     """
-
-    def outside(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """How far each curve leaves the outline of each other one: never more than their distance."""
-        low, high = outlines(others, band)
-        total = np.zeros((len(values), len(others)), np.int64)
-        for week in range(values.shape[1]):
-            value = values[:, week, None]
-            total += np.maximum(value - high[:, week], 0) + np.maximum(low[:, week] - value, 0)
-        return total
-
-    bound = np.maximum(outside(queries, curves), outside(curves, queries).T)
-    mine = np.flatnonzero(own >= 0)
-    bound[mine, own[mine]] = np.iinfo(np.int64).max // 2
+    bound = bounds(queries, curves, band) if bound is None else bound
     best, place, warped = best.copy(), np.full(len(queries), -1), 0
+
+    def warp(q: np.ndarray, c: np.ndarray) -> None:
+        nonlocal warped
+        rival = (bound[q, c] <= best[q]) & (c != own[q])
+        q, c = q[rival], c[rival]
+        if not len(q):
+            return
+        warped += len(q)
+        distance = np.concatenate([
+            warped_distance(queries[q[at : at + CHUNK]], curves[c[at : at + CHUNK]], band) for at in range(0, len(q), CHUNK)
+        ])
+        order = np.lexsort((c, distance, q))
+        order = order[np.diff(q[order], prepend=-1) > 0]  # the best of each query
+        q, c, distance = q[order], c[order], distance[order]
+        won = (distance < best[q]) | ((distance == best[q]) & ((place[q] < 0) | (c < place[q])))
+        best[q[won]], place[q[won]] = distance[won], c[won]
+
     # The most promising curves first: they rule out most others.
-    order = np.argsort(bound, axis=1, kind="stable")
-    done = 0
-    while done < len(curves):
-        some = order[:, done : 5 * done + 1]
-        done = 5 * done + 1
-        row, column = np.nonzero(np.take_along_axis(bound, some, 1) <= best[:, None])
-        pairs = np.stack([row, some[row, column]], 1)
-        for at in range(0, len(pairs), CHUNK):
-            q, c = pairs[at : at + CHUNK].T
-            distance = warped_distance(queries[q], curves[c], band)
-            warped += len(q)
-            for k in np.lexsort((-c, -distance)):  # the best is written last
-                if distance[k] < best[q[k]] or (distance[k] == best[q[k]] and (place[q[k]] < 0 or c[k] < place[q[k]])):
-                    best[q[k]], place[q[k]] = distance[k], c[k]
+    some = min(4, len(curves))
+    first = np.argpartition(bound, some - 1, axis=1)[:, :some]
+    warp(np.repeat(np.arange(len(queries)), some), first.ravel())
+    rival = bound <= best[:, None]
+    np.put_along_axis(rival, first, False, 1)
+    q, c = np.nonzero(rival)
+    order = np.argsort(q * (1 << 32) + bound[q, c])
+    q, c = q[order], c[order]
+    rank = np.arange(len(q)) - np.searchsorted(q, np.arange(len(queries)))[q]
+    for least, most in ((0, 8), (8, 40), (40, len(curves))):
+        turn = (rank >= least) & (rank < most)
+        warp(q[turn], c[turn])
     return best, place, warped
 
 
@@ -118,10 +148,15 @@ def similar_case_curves(panel: DataFrame, band: int = 4) -> DataFrame:
 
     ``distance`` is that of ``warped_distance`` between their ``case_curves``;
     of equally near places the least name wins. Both are NULL if there is no
-    other place.
+    other place. Places with the same curve are compared with others once.
     """
     ensure_checkpoint_dir(panel.sparkSession)
-    curves = case_curves(panel).checkpoint()
+    alike = Window.partitionBy("curve").orderBy(F.asc_nulls_last("entity"))
+    first, following = F.first("entity").over(alike), F.lead("entity").over(alike)
+    places = case_curves(panel).select("entity", "curve", first.alias("first"), following.alias("following"))
+    twin = F.when(F.col("entity").eqNullSafe(F.col("first")), F.col("following")).otherwise(F.col("first"))
+    places = places.select("entity", "curve", "first", twin.alias("twin")).checkpoint()
+    curves = places.where("entity <=> first").select("entity", "curve", F.col("twin").isNotNull().alias("shared"))
     number = max(1, -(-curves.count() // BLOCK))
     # Similar curves share a block: those that reach half of their cases, and then a quarter, at the same time.
     done = "size(filter(transform(curve, (_, i) -> aggregate(slice(curve, 1, i + 1), 0, (s, c) -> s + c)), s -> {n} * s < aggregate(curve, 0, (s, c) -> s + c)))"
@@ -140,7 +175,8 @@ def similar_case_curves(panel: DataFrame, band: int = 4) -> DataFrame:
     def packed(rows: pd.DataFrame, count: int) -> pd.DataFrame:
         rows = rows.sort_values("entity")
         values = np.stack(rows["curve"].to_numpy()).astype(np.int64)
-        best, place, _ = nearest(values, values, np.arange(len(values)), np.full(len(values), np.iinfo(np.int64).max // 4), band)
+        start = np.where(rows["shared"], 0, np.iinfo(np.int64).max // 4)  # places that share a curve are 0 apart
+        best, place, _ = nearest(values, values, np.arange(len(values)), start, band)
         names = rows["entity"].tolist()
         low, high = outlines(values, band)
         return pd.DataFrame({
@@ -153,30 +189,34 @@ def similar_case_curves(panel: DataFrame, band: int = 4) -> DataFrame:
               "low array<long>, high array<long>, low_near array<long>, high_near array<long>")
     blocks = dealt.mapInPandas(fill, schema).checkpoint()
     # Outlines alone tell which blocks may hold a nearer curve.
-    a, b = (blocks.select(*[F.col(c).alias(f"{c}_{side}") for c in columns]) for side, columns in
-            (("a", ["block", "low", "high", "best"]), ("b", ["block", "low_near", "high_near"])))
-    apart = ("aggregate(transform(low_a, (v, i) -> greatest(v - high_near_b[i], low_near_b[i] - high_a[i], 0L)), 0L, (s, d) -> s + d)")
-    pairs = a.join(b, F.expr(f"block_a <> block_b AND {apart} <= array_max(best_a)")).select("block_a", "block_b")
-    queries = blocks.select(F.col("block").alias("block_a"), "names", "curves", "best")
-    others = blocks.select(F.col("block").alias("block_b"), F.col("names").alias("other_names"), F.col("curves").alias("other_curves"))
+    outline = ["block", "low", "high", "low_near", "high_near", F.array_max("best").alias("worst")]
+    a, b = (blocks.select(*outline).toDF(*[f"{c}_{side}" for c in ("block", "low", "high", "low_near", "high_near", "worst")]) for side in "ab")
+    apart = "aggregate(transform(low_{0}, (v, i) -> greatest(v - high_near_{1}[i], low_near_{1}[i] - high_{0}[i], 0L)), 0L, (s, d) -> s + d)"
+    near = f"greatest({apart.format('a', 'b')}, {apart.format('b', 'a')}) <= greatest(worst_a, worst_b)"
+    pairs = a.join(b, F.expr(f"block_a < block_b AND {near}")).select("block_a", "block_b")
+    sides = [blocks.select(*[F.col(c).alias(f"{c}_{side}") for c in ("block", "names", "curves", "best")]) for side in "ab"]
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                mine, theirs = (
-                    np.frombuffer(data, np.int16).reshape(len(names), -1).astype(np.int64)
-                    for data, names in ((row.curves, row.names), (row.other_curves, row.other_names))
+                a, b = (
+                    (np.asarray(names, object), np.frombuffer(data, np.int16).reshape(len(names), -1).astype(np.int64), np.asarray(best))
+                    for names, data, best in ((row.names_a, row.curves_a, row.best_a), (row.names_b, row.curves_b, row.best_b))
                 )
-                best, place, _ = nearest(mine, theirs, np.full(len(mine), -1), np.asarray(row.best), band)
-                hit = np.flatnonzero(place >= 0)
-                if len(hit):
-                    yield pd.DataFrame({
-                        "entity": np.asarray(row.names, object)[hit], "similar_entity": np.asarray(row.other_names, object)[place[hit]],
-                        "distance": best[hit],
-                    })
+                bound = bounds(a[1], b[1], band)
+                for (names, mine, known), (others, theirs, _), least in ((a, b, bound), (b, a, np.ascontiguousarray(bound.T))):
+                    best, place, _ = nearest(mine, theirs, np.full(len(mine), -1), known, band, least)
+                    hit = np.flatnonzero(place >= 0)
+                    if len(hit):
+                        yield pd.DataFrame({"entity": names[hit], "similar_entity": others[place[hit]], "distance": best[hit]})
 
     found = "entity string, similar_entity string, distance long"
-    across = pairs.join(queries, "block_a").join(others, "block_b").drop("block_a", "block_b").mapInPandas(compare, found)
+    # Comparing takes far longer than moving, so the pairs are dealt over many tasks.
+    both = pairs.join(sides[0], "block_a").join(sides[1], "block_b").repartition(8 * number, "block_a", "block_b")
+    across = both.drop("block_a", "block_b").mapInPandas(compare, found)
     within = blocks.select(F.inline(F.arrays_zip("names", "found", "best"))).toDF("entity", "similar_entity", "distance")
     best = F.min(F.when(F.col("similar_entity").isNotNull(), F.struct("distance", "similar_entity")))
-    return across.unionByName(within).groupBy("entity").agg(best.alias("best")).select("entity", "best.similar_entity", "best.distance")
+    others = across.unionByName(within).groupBy(F.col("entity").alias("leader")).agg(best.alias("other"))
+    same = F.when(F.col("twin").isNotNull(), F.struct(F.lit(0).cast("long").alias("distance"), F.col("twin").alias("similar_entity")))
+    nearer = places.join(others, F.col("first").eqNullSafe(F.col("leader")))
+    return nearer.select("entity", F.least("other", same).alias("best")).select("entity", "best.similar_entity", "best.distance")

@@ -77,3 +77,29 @@ def test_bounds_rule_out_most_pairs():
     shapes = (1000 * np.exp(-(((weeks - peaks[:, None]) / widths[:, None]) ** 2))).astype(np.int64)
     warped = curves.nearest(shapes, shapes, np.arange(600), np.full(600, 10**9), 4)[2]
     assert warped < 0.25 * 600 * 599
+
+
+def test_places_that_share_a_curve_are_compared_with_others_once(spark, monkeypatch):
+    # Place names and counts are made up for the test.
+    plain = curves.nearest
+
+    def once(queries, others, *more):
+        assert len(np.unique(others, axis=0)) == len(others)
+        return plain(queries, others, *more)
+
+    monkeypatch.setattr(curves, "nearest", once)
+    shapes = {"Avaria": [5, 50, 20], "Bostia": [10, 100, 40], "Celoria": [1, 10, 4], "Dovia": [30, 20, 10], "Edonia": [40, 10, 10]}
+    rows = [(name, day(7 * k + 7), sum(cases[: k])) for name, cases in shapes.items() for k in range(4)]
+    out = curves.similar_case_curves(table(spark, COUNTRY_DAILY, "entity date confirmed", *rows), band=0).collect()
+    assert {r.entity: (r.similar_entity, r.distance) for r in out} == {
+        "Avaria": ("Bostia", 0), "Bostia": ("Avaria", 0), "Celoria": ("Avaria", 0), "Dovia": ("Edonia", 499), "Edonia": ("Dovia", 499),
+    }
+
+
+def test_bounds_never_exceed_distances():
+    pick = np.random.default_rng(3)
+    for weeks in (1, 9, 40):
+        a, b = (pick.integers(0, 1001, (50, weeks)) * pick.integers(0, 2, (50, weeks)) for _ in range(2))
+        bound = curves.bounds(a, b, 4)
+        for k in range(50):
+            assert (bound[k] <= curves.warped_distance(np.repeat(a[k : k + 1], 50, 0), b, 4)).all()
