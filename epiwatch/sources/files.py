@@ -48,9 +48,12 @@ def scan_csv(
     or commas are fine. Without ``schema`` types are inferred, which costs
     an extra pass over the data.
 
-    Values may hold line breaks, so each file is read by one task. Where it is
-    known that none do, ``multiline=False`` lets Spark split large files.
+    Values may hold line breaks. Only then is each file read by one task;
+    otherwise Spark splits large files. Telling this apart takes a pass over
+    the lines, which ``multiline=False`` saves where it is known that no value
+    holds any.
     """
+    multiline = multiline and _holds_open_lines(spark, path)
     reader = (
         spark.read.options(**CSV_TEXT_OPTIONS)
         .option("multiLine", str(multiline).lower())
@@ -82,6 +85,15 @@ def scan_csv(
     )
 
 
+def _holds_open_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some value goes on after the end of its line.
+
+    Quotes within values are doubled, so the first such line has an odd number of quotes.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _parsed(text: Column, dtype: DataType) -> Column:
     if not isinstance(dtype, DateType):
         return text.cast(dtype)

@@ -235,3 +235,17 @@ def test_large_csv_files_are_split_where_values_hold_no_line_breaks(spark, sf001
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     stored = spark.read.parquet(f"{scratch}/out/world_daily.parquet")
     assert len(stored.inputFiles()) > 1 and stored.count() == rows.count()
+
+
+def test_large_csv_is_split_unless_values_hold_line_breaks(spark, tmp_path):
+    schema = StructType([StructField("name", StringType()), StructField("n", LongType())])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for name, tasks in (('Alpha, "the" first', 4), ("Alpha\nBeta", 1), ("Alpha\r\nBeta", 1)):
+            path = write_csv(spark.range(200).select(F.lit(name).alias("name"), F.col("id").alias("n")).coalesce(1), f"{tmp_path}/{len(name)}.csv")
+            back = scan_csv(spark, path, schema)
+            assert sorted(tuple(r) for r in back.collect()) == [(name, n) for n in range(200)]
+            assert (back.rdd.getNumPartitions() >= tasks) if tasks > 1 else (back.rdd.getNumPartitions() == 1)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
