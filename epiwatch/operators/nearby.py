@@ -4,7 +4,9 @@ Nearby positions are found without comparing all of them: each is a point on
 the unit sphere, the sphere lies in a lattice of cubes whose edge is the
 search radius, and only points in neighbouring cubes are compared. Cubes have
 no seams, so the poles and the date line need no special care. Counties that
-share a position are merged before the comparison.
+share a position are merged before the comparison. Outbreaks need no pairs of
+counties at all: in cubes so small that all their points lie within the radius
+of each other, the cubes are linked instead.
 """
 
 from __future__ import annotations
@@ -91,37 +93,67 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
 
 
+def cubes(edge: float) -> dict[str, Column]:
+    """The cube of edge ``edge`` (Earth's radius is 1) that holds the position ``lat``, ``lon``, by axis."""
+    phi, lam = F.radians("lat"), F.radians("lon")
+    axes = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+    return {k: F.floor(v / edge) for k, v in axes.items()}
+
+
+def chord(radius_km: float) -> float:
+    """The straight line through the sphere between points ``radius_km`` apart (Earth's radius is 1)."""
+    return 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
 def pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
     """``(id, other)`` for all points at most ``radius_km`` apart, each with itself too.
 
-    ``points`` has unique ``id`` and ``lat``, ``lon`` in degrees. Two points
-    that close differ by no more than one cube along each axis.
+    ``points`` has unique ``id`` and ``lat``, ``lon`` in degrees; its further
+    columns come along for the other point, so that they can be summed
+    without moving the pairs. Two points that close differ by no more than
+    one cube along each axis.
     """
-    # A little more than the straight line through the sphere, so that rounding never loses a pair.
-    edge = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) * (1 + 1e-9) + 1e-12
-    phi, lam = F.radians("lat"), F.radians("lon")
-    axes = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
-    placed = points.select("id", "lat", "lon", *[F.floor(v / edge).alias(k) for k, v in axes.items()])
-    around = placed
+    # A little more than the straight line, so that rounding never loses a pair.
+    axes = cubes(chord(radius_km) * (1 + 1e-9) + 1e-12)
+    more = [c for c in points.columns if c not in ("id", "lat", "lon")]
+    placed = points.select("id", "lat", "lon", *more, *[v.alias(k) for k, v in axes.items()])
+    around = placed.drop(*more)
     for axis in axes:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    others = placed.select(F.col("id").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *axes)
+    others = placed.select(F.col("id").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *more, *axes)
     near = distance_km(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2")) <= radius_km
-    return around.join(others, [*axes]).where(near).select("id", "other")
+    return around.join(others, [*axes]).where(near).select("id", "other", *more)
+
+
+def linked_cubes(surges: DataFrame, radius_km: float) -> DataFrame:
+    """``(a, b)``: cubes of one week of which some points lie at most ``radius_km`` apart.
+
+    ``surges`` has ``node``, a week and a cube, and ``lat``, ``lon``. Cubes
+    are those of ``county_outbreaks``, so linked ones are at most two apart
+    along each axis.
+    """
+    point = F.struct("lat", "lon")
+    held = surges.groupBy("node").agg(F.collect_set(point).alias("points"))
+    around = held.select(F.col("node").alias("a"), "node.*")
+    for axis in "xyz":
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 2, F.col(axis) + 2)))
+    pairs = around.select("a", F.struct("week", "x", "y", "z").alias("b")).where("a < b")
+    pairs = pairs.join(held.select(F.col("node").alias("b"), F.col("points").alias("theirs")), "b")
+    pairs = pairs.join(held.select(F.col("node").alias("a"), F.col("points").alias("mine")), "a")
+    near = lambda p, q: distance_km(p["lat"], p["lon"], q["lat"], q["lon"]) <= radius_km
+    return pairs.where(F.exists("mine", lambda p: F.exists("theirs", lambda q: near(p, q)))).select("a", "b")
 
 
 def county_positions(counties: DataFrame) -> DataFrame:
-    """``(uid, lat, lon, site)`` of all counties with a position.
+    """``(uid, lat, lon)`` of all counties with a position.
 
     The position is that of the county's latest report, the greatest where
-    several differ. NULL or 0/0 coordinates stand for none. ``site`` is the
-    least uid at the position, so counties that share one have the same site.
+    several differ. NULL or 0/0 coordinates stand for none.
     """
-    latest = F.max(F.struct("date", "lat", "lon"))
-    at = counties.groupBy("uid").agg(latest.alias("at")).select("uid", "at.lat", "at.lon")
-    located = at.where("lat is not null and lon is not null and not (lat = 0 and lon = 0)")
-    sites = located.groupBy("lat", "lon").agg(F.min("uid").alias("site"))
-    return located.join(sites, ["lat", "lon"]).select("uid", "lat", "lon", "site")
+    # A county has few positions: their latest days are found by hash, without sorting all reports.
+    days = counties.groupBy("uid", "lat", "lon").agg(F.max("date").alias("date"))
+    at = days.groupBy("uid").agg(F.max(F.struct("date", "lat", "lon")).alias("at")).select("uid", "at.lat", "at.lon")
+    return at.where("lat is not null and lon is not null and not (lat = 0 and lon = 0)")
 
 
 def county_surrounding_cases(counties: DataFrame, radius_km: float = 100.0, days: int = 7) -> DataFrame:
@@ -136,14 +168,16 @@ def county_surrounding_cases(counties: DataFrame, radius_km: float = 100.0, days
     before = F.date_sub(counties.select(F.max("date")).scalar(), days)
     earlier = F.coalesce(F.max(F.when(F.col("date") <= before, F.col("confirmed"))), F.lit(0))
     cases = counties.groupBy("uid").agg((F.max("confirmed") - earlier).alias("week_cases"))
-    placed = county_positions(counties).join(cases, "uid")
+    located = county_positions(counties)
+    # Counties that share a position have the same site, the least of them.
+    sites = located.groupBy("lat", "lon").agg(F.min("uid").alias("site"))
+    placed = located.join(sites, ["lat", "lon"]).join(cases, "uid")
     sites = placed.groupBy(F.col("site").alias("id")).agg(
         F.first("lat").alias("lat"), F.first("lon").alias("lon"),
         F.count(F.lit(1)).alias("counties"), F.sum("week_cases").alias("cases"),
     )
     around = (
         pairs_within(sites, radius_km)
-        .join(sites.select(F.col("id").alias("other"), "counties", "cases"), "other")
         .groupBy(F.col("id").alias("site"))
         .agg(F.sum("counties").alias("counties"), F.sum("cases").alias("cases"))
     )
@@ -194,21 +228,15 @@ def county_outbreaks(
     no part.
     """
     ensure_checkpoint_dir(counties.sparkSession)
-    places = county_positions(counties).checkpoint()
+    # All points of a cube this small lie within the radius of each other, so surges in one cube and week are one node.
+    cube = cubes(chord(radius_km) * (1 - 1e-9) / math.sqrt(3))
+    places = county_positions(counties).select("uid", "lat", "lon", *[v.alias(k) for k, v in cube.items()])
     surges = county_surges(counties, min_cases, min_growth, origin).join(places, "uid")
-    surges = surges.select("uid", "week", "cases", F.struct("week", "site").alias("node")).checkpoint()
-    # Surges at one position in one week are one node of the graph.
-    active = surges.select("node").distinct()
-    points = places.groupBy(F.col("site").alias("id")).agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"))
-    near = pairs_within(points, radius_km).where("id < other")
-    reached = active.join(near, F.col("node.site") == F.col("id")).select(
-        F.col("node").alias("a"), F.struct(F.col("node.week").alias("week"), F.col("other").alias("site")).alias("b")
-    )
-    same_week = reached.join(active.withColumnRenamed("node", "b"), "b").select("a", "b")
-    later = F.lead(F.struct("week", "node")).over(Window.partitionBy("uid").orderBy("week"))
-    next_week = surges.select(F.col("node").alias("a"), "week", later.alias("later")).where("later.week = week + 1")
-    alone = active.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    found = connected_components(same_week.union(next_week.select("a", "later.node")).union(alone))
+    surges = surges.select("uid", "week", "cases", "lat", "lon", F.struct("week", *cube).alias("node")).checkpoint()
+    later = F.lead("node").over(Window.partitionBy("uid").orderBy("week"))
+    next_week = surges.select(F.col("node").alias("a"), later.alias("b")).where("b.week = a.week + 1").distinct()
+    alone = surges.select(F.col("node").alias("a"), F.col("node").alias("b")).distinct()
+    found = connected_components(linked_cubes(surges, radius_km).union(next_week).union(alone))
     start = lambda week: F.date_add(F.lit(origin), 7 * week)
     return (
         surges.join(found, "node")

@@ -163,3 +163,20 @@ def test_the_stored_crosswalk_has_each_raw_name_once(spark, root, scratch):
     total = places.agg({"panel_rows": "sum", "census_rows": "sum"}).first().asDict()
     assert total["sum(panel_rows)"] == reports.raw_panel(spark, folder).count()
     assert total["sum(census_rows)"] == reports.cleaned_census(spark, folder).count()
+
+
+def test_crowded_counties_need_few_links(spark, monkeypatch):
+    links = []
+
+    def counted(edges):
+        links.append(edges.count())
+        return graph.connected_components(edges)
+
+    monkeypatch.setattr(nearby, "connected_components", counted)
+    crowd = [(k, 40 + k % 20 / 50, -90 + k // 20 / 50) for k in range(1, 201)]
+    # One county 90 km north of the crowd, and one 150 km further.
+    places = [*crowd, (201, 40.38 + 0.81, -90.0), (202, 42.6, -90.0)]
+    rows = [(uid, lat, lon, day(n), cases) for uid, lat, lon in places for n, cases in ((1, 0), (8, 20))]
+    out = nearby.county_outbreaks(table(spark, COUNTY_DAILY, "uid lat lon date confirmed", *rows))
+    assert sorted(tuple(r) for r in out.collect()) == [(day(8), 1, day(8), 201, 4020), (day(8), 202, day(8), 1, 20)]
+    assert links[0] < 50
