@@ -161,7 +161,9 @@ def keep_preferred(
     if len(order) == 1:  # a plain value is aggregated by hash; a struct needs a sort
         return df.groupBy(*keys).agg(F.max(order[0]).alias(order[0])).select(*wanted)
     best = F.max(F.struct(*order)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*wanted)
+    # Copies are brought together first: a struct is aggregated by sorting, and sorting
+    # whole file splits before the shuffle as well would take memory for nothing.
+    return df.repartition(*keys).groupBy(*keys).agg(best).select(*keys, "_best.*").select(*wanted)
 
 
 def dedupe_by_key(
