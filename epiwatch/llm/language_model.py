@@ -49,6 +49,23 @@ def _find(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == values, at, -1)
 
 
+def _pack(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold the values, or rows of values, between consecutive cuts."""
+    step = values.itemsize * (values.shape[1] if values.ndim > 1 else 1)
+    buffers = [None, pa.py_buffer(step * cuts.astype(np.int64)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
+
+
+def _unpack(column: pa.Array, kind: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a packed column in order, and how many each row holds."""
+    if len(column) == 0:
+        return np.empty(0, kind), np.empty(0, np.int64)
+    column = column.cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(column.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(kind)
+    return values, np.diff(bounds) // values.itemsize
+
+
 def token_counts(docs: DataFrame) -> DataFrame:
     """``word`` (its 64-bit value), ``form`` and count ``c`` of every distinct token."""
 
@@ -72,10 +89,8 @@ def number_tokens(docs: DataFrame, words: np.ndarray) -> DataFrame:
             value, form, text = _tokens(reader.read(block["text"]))
             at = _find(shared.value, value)
             state = np.where(at >= 0, at, len(shared.value) + form).astype(np.int32)
-            cuts = 4 * np.searchsorted(text, np.arange(block.num_rows + 1))
-            buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(state)]
-            column = pa.Array.from_buffers(pa.large_binary(), block.num_rows, buffers)
-            yield pa.RecordBatch.from_arrays([column.cast(pa.binary())], ["states"])
+            cuts = np.searchsorted(text, np.arange(block.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([_pack(state, cuts)], ["states"])
 
     return docs.select("text").mapInArrow(run, "states binary")
 
@@ -83,11 +98,7 @@ def number_tokens(docs: DataFrame, words: np.ndarray) -> DataFrame:
 def _neighbours(batches: Iterable[pa.RecordBatch], end: int, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers of neighbouring tokens, at most ``size`` pairs at a time; each text follows an ``end``."""
     for batch in batches:
-        column = batch["states"].cast(pa.large_binary())
-        if len(column) == 0:
-            continue
-        bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-        state = np.frombuffer(column.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(np.int32)
+        state, _ = _unpack(batch["states"], np.int32)
         for at in range(0, len(state), size):
             right = state[at : at + size]
             yield np.concatenate([[state[at - 1] if at else end], right[:-1]]), right
@@ -148,24 +159,39 @@ def best_classes(row: np.ndarray, code: np.ndarray, n: np.ndarray, grid: np.ndar
     return (table @ weights).argmax(1)
 
 
-def exchange_sweep(numbered: DataFrame, member: np.ndarray, free: np.ndarray, grid: np.ndarray, classes: int, end: int) -> np.ndarray:
-    """Classes after every ``free`` word has moved to its best one, all at the same time."""
-    shared = numbered.sparkSession.sparkContext.broadcast((member, free, grid))
-    total = len(grid)
-    width = 2 * total + 1
+def small_numbers(total: int) -> np.dtype:
+    """The smallest type for the codes of neighbours of ``total`` classes."""
+    return np.min_scalar_type(2 * total)
+
+
+def word_neighbours(numbered: DataFrame, member: np.ndarray, free: np.ndarray, total: int, end: int) -> DataFrame:
+    """How often each ``free`` word has neighbours of each of the ``total`` classes.
+
+    A row holds all that a long stretch of text tells of one ``word``: in
+    ``near``, the code of each class (see ``best_classes``) and its count by
+    turns, as ``small_numbers``. That takes far less space than a row per code.
+    """
+    shared = numbered.sparkSession.sparkContext.broadcast((member, free))
+    width, kind = 2 * total + 1, small_numbers(total)
+    most = np.iinfo(kind).max
 
     def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         key, at = np.unique(np.concatenate(keys), return_inverse=True)
         return key, np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, moves, _ = shared.value
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, moves = shared.value
         keys, counts = [], []
 
         def flush() -> pa.RecordBatch:
             key, n = merged(keys, counts)
-            word, code = np.divmod(key, width)
-            return pa.RecordBatch.from_arrays([pa.array(word.astype(np.int32)), pa.array(code.astype(np.int16)), pa.array(n)], ["word", "code", "n"])
+            times = (n - 1) // most + 1  # a count too large for one entry takes several
+            part = np.full(times.sum(), most)
+            part[np.cumsum(times) - 1] = n - (times - 1) * most
+            word, code = np.divmod(np.repeat(key, times), width)
+            words, first = np.unique(word, return_index=True)
+            near = np.column_stack([code, part]).astype(kind)
+            return pa.RecordBatch.from_arrays([pa.array(words.astype(np.int32)), _pack(near, np.append(first, len(near)))], ["word", "near"])
 
         for left, right in _neighbours(batches, end):
             same = left == right
@@ -183,24 +209,33 @@ def exchange_sweep(numbered: DataFrame, member: np.ndarray, free: np.ndarray, gr
         if keys:
             yield flush()
 
+    return numbered.mapInArrow(run, "word int, near binary")
+
+
+def exchange_sweep(numbered: DataFrame, member: np.ndarray, free: np.ndarray, grid: np.ndarray, classes: int, end: int) -> np.ndarray:
+    """Classes after every ``free`` word has moved to its best one, all at the same time."""
+    shared, small = numbered.sparkSession.sparkContext.broadcast(grid), small_numbers(len(grid))
+
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = shared.value[2]
+        cells = shared.value
 
         def moved(word: np.ndarray, code: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             words, row = np.unique(word, return_inverse=True)
             best = best_classes(row, code.astype(np.int64), n, cells, classes)
             return pa.RecordBatch.from_arrays([pa.array(words), pa.array(best.astype(np.int32))], ["word", "class"])
 
-        rest = [np.empty(0, kind) for kind in (np.int32, np.int16, np.int64)]
+        rest = [np.empty(0, kind) for kind in (np.int32, small, small)]
         for batch in batches:
-            rest = [np.concatenate([a, b.to_numpy()]) for a, b in zip(rest, batch.columns, strict=True)]
+            near, length = _unpack(batch["near"], small)
+            found = np.repeat(batch["word"].to_numpy(), length // 2), near[::2], near[1::2]
+            rest = [np.concatenate(pair) for pair in zip(rest, found, strict=True)]
             if len(rest[0]) >= 1 << 15 and (cut := int(np.searchsorted(rest[0], rest[0][-1]))):  # the last word may go on
                 yield moved(*(x[:cut] for x in rest))
                 rest = [x[cut:] for x in rest]
         if len(rest[0]):
             yield moved(*rest)
 
-    near = numbered.mapInArrow(count, "word int, code short, n long").repartition("word").sortWithinPartitions("word")
+    near = word_neighbours(numbered, member, free, len(grid), end).repartition("word").sortWithinPartitions("word")
     moves = near.mapInArrow(choose, "word int, class int").toArrow()
     after = member.copy()
     after[moves["word"].to_numpy()] = moves["class"].to_numpy()

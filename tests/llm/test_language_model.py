@@ -75,6 +75,32 @@ def test_every_word_but_the_rarest_gets_a_class(spark):
     assert not {s for w, s in state.items() if w[0] == "x"} & {s for w, s in state.items() if w[0] == "y"}
 
 
+@pytest.mark.parametrize("classes", [3, 200])
+def test_neighbours_of_a_word_travel_in_one_row(spark, classes):
+    random = np.random.default_rng(5)
+    words, end, total = 40, 7, classes + 1
+    member = np.append(random.integers(0, classes, words), classes)
+    member[end] = classes
+    free = np.arange(words + 1) < words
+    free[end] = False
+    texts = [[*random.integers(8, words + 1, 300).tolist(), *[0, 1] * 400, *[2] * 700, end] for _ in range(5)]
+    expected = Counter()
+    for text in texts:
+        for left, right in zip([end, *text], text, strict=False):
+            if free[left]:
+                expected[left, 2 * total if left == right else int(member[right])] += 1
+            if free[right] and left != right:
+                expected[right, total + int(member[left])] += 1
+    numbered = spark.createDataFrame([(np.array(t, np.int32).tobytes(),) for t in texts], "states binary").coalesce(1)
+    rows = lm.word_neighbours(numbered, member, free, total, end).collect()
+    found = Counter()
+    for r in rows:
+        for code, n in np.frombuffer(r.near, lm.small_numbers(total)).reshape(-1, 2).tolist():
+            found[r.word, code] += n
+    assert found == expected and max(found.values()) > 255
+    assert len(rows) == len({word for word, _ in expected}) < len(expected) / 3
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (2, "", 5), (None, "x " * 30000, 5)], "doc_id long, text string, n_tokens int")
     for training in (docs, docs.limit(0)):
